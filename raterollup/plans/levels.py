@@ -9,6 +9,9 @@ district group never collides with the national row.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,8 +65,28 @@ ROLLUP_COLUMNS = (
 RECONCILED = ("n_schools", *ROLLUP_COLUMNS[1:13])
 
 
+_MATERIALIZED: contextvars.ContextVar[dict[str, DataFrame]] = contextvars.ContextVar("school_rows", default={})
+
+
+@contextlib.contextmanager
+def reuse_schools(data_dir: str, rows: DataFrame):
+    """Within the block, ``schools(spark, data_dir)`` returns ``rows`` (a written school table).
+
+    A run that answers many questions builds the school rows once, writes them,
+    and lets every roll-up and question read the written table.
+    """
+    token = _MATERIALIZED.set({**_MATERIALIZED.get(), data_dir: rows})
+    try:
+        yield rows
+    finally:
+        _MATERIALIZED.reset(token)
+
+
 def schools(spark: SparkSession, data_dir: str, plan: str = "spine") -> DataFrame:
     """The school rows every roll-up starts from: all eight sources, identity from enrollment."""
+    reused = _MATERIALIZED.get().get(data_dir)
+    if reused is not None:
+        return reused
     return school.school_metrics(spark, data_dir, school.ALL_SOURCES, plan=plan)
 
 
