@@ -27,12 +27,21 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NumericType)]
 
 
+def recode_sentinel_sql(col: str, to: float | None = 0.0) -> str:
+    """SQL text of ``recode_sentinel`` for a quoted column reference."""
+    target = f"CAST({to} AS DOUBLE)" if to is not None else "CAST(NULL AS DOUBLE)"
+    codes = ", ".join(str(c) for c in SENTINEL_CODES)
+    return f"(CASE WHEN {col} IN ({codes}) THEN {target} ELSE {col} END)"
+
+
 def recode_sentinels(df: DataFrame, to: float | None = 0.0, columns: Iterable[str] | None = None) -> DataFrame:
     """Recode reserved codes in every numeric column (or the given ones) in one projection."""
     targets = set(numeric_columns(df) if columns is None else columns)
-    return df.select(
-        *[recode_sentinel(F.col(c), to).alias(c) if c in targets else F.col(c) for c in df.columns]
-    )
+
+    def q(c: str) -> str:
+        return "`" + c.replace("`", "``") + "`"
+
+    return df.selectExpr(*[f"{recode_sentinel_sql(q(c), to)} AS {q(c)}" if c in targets else q(c) for c in df.columns])
 
 
 def yes_no_flag(c: Column) -> Column:

@@ -72,3 +72,39 @@ def sum0(c: Column) -> Column:
 def count_if(cond: Column) -> Column:
     """Rows where ``cond`` is true (NULL counts as false)."""
     return F.count(F.when(cond, F.lit(1)))
+
+
+# SQL-text twins of the expressions above. Plans that derive dozens of columns
+# pass these to ``selectExpr`` so a whole projection is built in one JVM call
+# instead of one call per operator node; the semantics are identical.
+
+INF_SQL = "CAST('Infinity' AS DOUBLE)"
+NULL_DOUBLE_SQL = "CAST(NULL AS DOUBLE)"
+
+
+def quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def no_nan_sql(x: str) -> str:
+    return f"nanvl(CAST({x} AS DOUBLE), {NULL_DOUBLE_SQL})"
+
+
+def ratio_sql(a: str, b: str) -> str:
+    a, b = no_nan_sql(a), no_nan_sql(b)
+    return (
+        f"(CASE WHEN {b} = 0 THEN (CASE WHEN {a} > 0 THEN {INF_SQL} WHEN {a} < 0 THEN -{INF_SQL} END) "
+        f"ELSE nanvl(try_divide({a}, {b}), {NULL_DOUBLE_SQL}) END)"
+    )
+
+
+def per_thousand_sql(a: str, b: str) -> str:
+    return f"({ratio_sql(a, b)} * 1000.0D)"
+
+
+def relative_gap_sql(x: str, base: str) -> str:
+    return ratio_sql(f"({no_nan_sql(x)} - {no_nan_sql(base)})", base)
+
+
+def sum0_sql(x: str) -> str:
+    return f"coalesce(sum({x}), 0.0D)"

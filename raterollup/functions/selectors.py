@@ -126,6 +126,14 @@ def family_sum(df: DataFrame, *fragments: str, allow_empty: bool = False) -> Col
     return total
 
 
+def family_sum_sql(target: DataFrame | StructType, *fragments: str) -> str:
+    """SQL text of ``family_sum``: the members of the families added, NULL if any is NULL."""
+    cols = resolve(target, *[contains(f) for f in fragments])
+    if not cols:
+        raise ValueError(f"no column matches any of {fragments}")
+    return "(" + " + ".join("CAST(`" + c.replace("`", "``") + "` AS DOUBLE)" for c in cols) + ")"
+
+
 def across(df: DataFrame, selector: Selector, fn: Callable[[Column], Column], names: str = "{col}") -> dict[str, Column]:
     """Map ``fn`` over selected columns; ``names`` is a template for the output names."""
     return {names.format(col=c): fn(F.col(c)) for c in selector.resolve(df)}

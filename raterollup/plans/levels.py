@@ -15,7 +15,7 @@ import contextvars
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raterollup.functions.ratios import ratio, sum0
+from raterollup.functions.ratios import ratio_sql, sum0, sum0_sql
 from raterollup.plans import school
 from raterollup.sources.survey import GROUPS, KEY, Tables
 
@@ -92,22 +92,21 @@ def schools(spark: SparkSession, data_dir: str, plan: str = "spine") -> DataFram
 
 def sum_aggregates() -> list[Column]:
     return [
-        F.count(F.lit(1)).alias("n_schools"),
-        *[sum0(F.col(c)).alias(c) for c in SUMMED],
-        sum0(F.when(F.col("ALT_SCH") == 1, F.col("ENROLLMENT_TOTAL"))).alias("ENROLLMENT_ALT_SCHOOLS"),
+        F.expr("count(1) AS n_schools"),
+        *[F.expr(f"{sum0_sql(c)} AS {c}") for c in SUMMED],
+        F.expr(f"{sum0_sql('CASE WHEN ALT_SCH = 1 THEN ENROLLMENT_TOTAL END')} AS ENROLLMENT_ALT_SCHOOLS"),
     ]
 
 
 def with_level_rates(sums: DataFrame) -> DataFrame:
     out = school.with_rates(sums)
-    nces = F.col("ENROLLMENT_TOTAL_NCES")
-    return out.select(
+    return out.selectExpr(
         "*",
-        ratio(F.col("ENROLLMENT_ALT_SCHOOLS"), F.col("ENROLLMENT_TOTAL")).alias("PCT_ENROLLMENT_ALT_SCHOOLS"),
-        ratio(F.col("FREE_AND_REDUCED_PRICE_LUNCH"), nces).alias("PCT_FREE_AND_REDUCED_PRICE_LUNCH"),
-        ratio(F.col("FREE_LUNCH"), nces).alias("PCT_FREE_LUNCH"),
-        ratio(F.col("REDUCED_PRICE_LUNCH"), nces).alias("PCT_REDUCED_PRICE_LUNCH"),
-        ratio(F.col("DIRECT_CERT_LUNCH"), nces).alias("PCT_DIRECT_CERT_LUNCH"),
+        f"{ratio_sql('ENROLLMENT_ALT_SCHOOLS', 'ENROLLMENT_TOTAL')} AS PCT_ENROLLMENT_ALT_SCHOOLS",
+        *[
+            f"{ratio_sql(c, 'ENROLLMENT_TOTAL_NCES')} AS PCT_{c}"
+            for c in ("FREE_AND_REDUCED_PRICE_LUNCH", "FREE_LUNCH", "REDUCED_PRICE_LUNCH", "DIRECT_CERT_LUNCH")
+        ],
     )
 
 

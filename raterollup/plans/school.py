@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raterollup.functions.cleaning import recode_sentinel, yes_no_flag
-from raterollup.functions.ratios import per_thousand, ratio, relative_gap
-from raterollup.functions.selectors import family_sum
+from raterollup.functions.ratios import per_thousand_sql, quote, ratio_sql, relative_gap_sql
+from raterollup.functions.selectors import family_sum_sql
 from raterollup.operators.joins import merge_on_key
 from raterollup.sources import meals
 from raterollup.sources.survey import GROUPS, KEY, Tables
@@ -56,41 +56,33 @@ LUNCH_SHARES = (
 
 
 def enrollment_counts(tables: Tables, sentinel_to: float | None = 0.0, identity: bool = True) -> DataFrame:
-    """Per enrollment row: identity and enrolment family sums (total, disabled, each group, 504)."""
+    """Per enrollment row: identity and enrolment family sums (total, disabled, each group, without 504)."""
     e = tables.survey("enrollment", sentinel_to)
-    cols: list[Column] = [F.col(KEY)]
+    exprs = [KEY]
     if identity:
-        cols += [F.col(c) for c in IDENTITY]
-    cols += [
-        family_sum(e, "TOT_ENR_").alias("ENROLLMENT_TOTAL"),
-        family_sum(e, "TOT_IDEAENR_", "TOT_504ENR_").alias("ENROLLMENT_DISABLED"),
+        exprs += list(IDENTITY)
+    exprs += [
+        f"{family_sum_sql(e, 'TOT_ENR_')} AS ENROLLMENT_TOTAL",
+        f"{family_sum_sql(e, 'TOT_IDEAENR_', 'TOT_504ENR_')} AS ENROLLMENT_DISABLED",
     ]
     for code, name in GROUPS:
-        cols.append(family_sum(e, f"SCH_ENR_{code}_").alias(f"ENROLLMENT_{name}"))
-        cols.append(family_sum(e, f"SCH_504ENR_{code}_").alias(f"ENROLLMENT_{name}_504"))
-    staged = e.select(*cols)
-    return staged.select(
-        *[c for c in staged.columns if not c.endswith("_504")],
-        *[
-            (F.col(f"ENROLLMENT_{name}") - F.col(f"ENROLLMENT_{name}_504")).alias(f"ENROLLMENT_{name}_EXCL_504")
-            for _, name in GROUPS
-        ],
-    )
+        enrolled = family_sum_sql(e, f"SCH_ENR_{code}_")
+        exprs.append(f"{enrolled} AS ENROLLMENT_{name}")
+        exprs.append(f"({enrolled} - {family_sum_sql(e, f'SCH_504ENR_{code}_')}) AS ENROLLMENT_{name}_EXCL_504")
+    return e.selectExpr(*exprs)
 
 
 def referral_counts(tables: Tables, sentinel_to: float | None = 0.0) -> DataFrame:
     """Per referrals row: total, disabled (IDEA + 504) and per-group referrals without 504."""
     r = tables.survey("referrals_arrests", sentinel_to)
-    cols = [
-        F.col(KEY),
-        family_sum(r, "TOT_DISCWODIS_REF_", "TOT_DISCWDIS_REF_IDEA_", "SCH_DISCWDIS_REF_504_").alias(
-            "REFERRALS_TOTAL"
-        ),
-        family_sum(r, "TOT_DISCWDIS_REF_IDEA_", "SCH_DISCWDIS_REF_504_").alias("REFERRALS_DISABLED"),
+    exprs = [
+        KEY,
+        f"{family_sum_sql(r, 'TOT_DISCWODIS_REF_', 'TOT_DISCWDIS_REF_IDEA_', 'SCH_DISCWDIS_REF_504_')} AS REFERRALS_TOTAL",
+        f"{family_sum_sql(r, 'TOT_DISCWDIS_REF_IDEA_', 'SCH_DISCWDIS_REF_504_')} AS REFERRALS_DISABLED",
     ]
     for code, name in GROUPS:
-        cols.append(family_sum(r, f"REF_{code}_", f"REF_IDEA_{code}_").alias(f"REFERRALS_{name}_EXCL_504"))
-    return r.select(*cols)
+        exprs.append(f"{family_sum_sql(r, f'REF_{code}_', f'REF_IDEA_{code}_')} AS REFERRALS_{name}_EXCL_504")
+    return r.selectExpr(*exprs)
 
 
 def characteristics_flags(tables: Tables) -> DataFrame:
@@ -130,13 +122,12 @@ def lunch_shares(tables: Tables) -> DataFrame:
         ),
         flag.alias("DIRECT_CERT_FLAG"),
     )
-    nces = F.col("ENROLLMENT_TOTAL_NCES")
-    return v.select(
+    return v.selectExpr(
         "*",
-        ratio(F.col("DIRECT_CERT_LUNCH"), nces).alias("PCT_DIRECT_CERT_LUNCH"),
-        ratio(F.col("FREE_LUNCH"), nces).alias("PCT_FREE_LUNCH"),
-        ratio(F.col("REDUCED_PRICE_LUNCH"), nces).alias("PCT_REDUCED_PRICE_LUNCH"),
-        ratio(F.col("FREE_AND_REDUCED_PRICE_LUNCH"), nces).alias("PCT_FREE_AND_REDUCED_PRICE_LUNCH"),
+        *[
+            f"{ratio_sql(count, 'ENROLLMENT_TOTAL_NCES')} AS PCT_{count}"
+            for count in ("DIRECT_CERT_LUNCH", "FREE_LUNCH", "REDUCED_PRICE_LUNCH", "FREE_AND_REDUCED_PRICE_LUNCH")
+        ],
     )
 
 
@@ -208,35 +199,29 @@ def school_rows(
 
 def with_rates(df: DataFrame) -> DataFrame:
     """Rates, shares and disparities from the count columns (schools or summed levels)."""
-    total = F.col("ENROLLMENT_TOTAL")
-    refs = F.col("REFERRALS_TOTAL")
     stage1 = [
-        per_thousand(refs, total).alias("REFERRALS_TOTAL_PER_THOUSAND"),
-        per_thousand(F.col("REFERRALS_DISABLED"), F.col("ENROLLMENT_DISABLED")).alias(
-            "REFERRALS_DISABLED_PER_THOUSAND"
-        ),
-        ratio(F.col("REFERRALS_DISABLED"), refs).alias("REFERRALS_DISABLED_PCT"),
-        ratio(F.col("ENROLLMENT_DISABLED"), total).alias("PCT_ENROLLMENT_DISABLED"),
-        per_thousand(F.col("FTE_LEO"), total).alias("FTE_LEO_PER_THOUSAND"),
+        f"{per_thousand_sql('REFERRALS_TOTAL', 'ENROLLMENT_TOTAL')} AS REFERRALS_TOTAL_PER_THOUSAND",
+        f"{per_thousand_sql('REFERRALS_DISABLED', 'ENROLLMENT_DISABLED')} AS REFERRALS_DISABLED_PER_THOUSAND",
+        f"{ratio_sql('REFERRALS_DISABLED', 'REFERRALS_TOTAL')} AS REFERRALS_DISABLED_PCT",
+        f"{ratio_sql('ENROLLMENT_DISABLED', 'ENROLLMENT_TOTAL')} AS PCT_ENROLLMENT_DISABLED",
+        f"{per_thousand_sql('FTE_LEO', 'ENROLLMENT_TOTAL')} AS FTE_LEO_PER_THOUSAND",
     ]
     for _, n in GROUPS:
         stage1 += [
-            per_thousand(F.col(f"REFERRALS_{n}_EXCL_504"), F.col(f"ENROLLMENT_{n}_EXCL_504")).alias(
-                f"REFERRALS_{n}_EXCL_504_PER_THOUSAND"
-            ),
-            ratio(F.col(f"REFERRALS_{n}_EXCL_504"), refs).alias(f"REFERRALS_{n}_EXCL_504_PCT"),
-            ratio(F.col(f"ENROLLMENT_{n}"), total).alias(f"PCT_ENROLLMENT_{n}"),
+            f"{per_thousand_sql(f'REFERRALS_{n}_EXCL_504', f'ENROLLMENT_{n}_EXCL_504')} AS REFERRALS_{n}_EXCL_504_PER_THOUSAND",
+            f"{ratio_sql(f'REFERRALS_{n}_EXCL_504', 'REFERRALS_TOTAL')} AS REFERRALS_{n}_EXCL_504_PCT",
+            f"{ratio_sql(f'ENROLLMENT_{n}', 'ENROLLMENT_TOTAL')} AS PCT_ENROLLMENT_{n}",
         ]
-    s1 = df.select("*", *stage1)
-    rate = F.col("REFERRALS_TOTAL_PER_THOUSAND")
-    stage2 = [relative_gap(F.col("REFERRALS_DISABLED_PER_THOUSAND"), rate).alias("PCT_DIFF_REFERRALS_DISABLED_PER_THOUSAND")]
+    s1 = df.selectExpr("*", *stage1)
+    stage2 = [
+        f"{relative_gap_sql('REFERRALS_DISABLED_PER_THOUSAND', 'REFERRALS_TOTAL_PER_THOUSAND')} AS PCT_DIFF_REFERRALS_DISABLED_PER_THOUSAND"
+    ]
     for _, n in GROUPS:
         stage2.append(
-            relative_gap(F.col(f"REFERRALS_{n}_EXCL_504_PER_THOUSAND"), rate).alias(
-                f"PCT_DIFF_REFERRALS_{n}_EXCL_504_PER_THOUSAND"
-            )
+            f"{relative_gap_sql(f'REFERRALS_{n}_EXCL_504_PER_THOUSAND', 'REFERRALS_TOTAL_PER_THOUSAND')} "
+            f"AS PCT_DIFF_REFERRALS_{n}_EXCL_504_PER_THOUSAND"
         )
-    return s1.select("*", *stage2)
+    return s1.selectExpr("*", *stage2)
 
 
 def school_metrics(
@@ -255,40 +240,28 @@ def group_rows(df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
 
     Race groups: referrals without 504, enrolment and enrolment without 504.
     DISABLED: disabled referrals, and disabled enrolment for both enrolment columns.
-    Built with an in-row explode, so no shuffle.
+    Built with an in-row ``stack``, so no shuffle.
     """
-    items = [
-        F.struct(
-            F.lit(n).alias("group_name"),
-            F.col(f"REFERRALS_{n}_EXCL_504").alias("referrals"),
-            F.col(f"ENROLLMENT_{n}").alias("enrollment"),
-            F.col(f"ENROLLMENT_{n}_EXCL_504").alias("enrollment_excl_504"),
-        )
-        for _, n in GROUPS
-    ]
-    items.append(
-        F.struct(
-            F.lit("DISABLED").alias("group_name"),
-            F.col("REFERRALS_DISABLED").alias("referrals"),
-            F.col("ENROLLMENT_DISABLED").alias("enrollment"),
-            F.col("ENROLLMENT_DISABLED").alias("enrollment_excl_504"),
-        )
+    items = []
+    for _, n in GROUPS:
+        items += [f"'{n}'", f"REFERRALS_{n}_EXCL_504", f"ENROLLMENT_{n}", f"ENROLLMENT_{n}_EXCL_504"]
+    items += ["'DISABLED'", "REFERRALS_DISABLED", "ENROLLMENT_DISABLED", "ENROLLMENT_DISABLED"]
+    kept = [quote(k) for k in keep]
+    exploded = df.selectExpr(
+        *kept,
+        "REFERRALS_TOTAL AS _refs",
+        "ENROLLMENT_TOTAL AS _enr",
+        f"stack({len(GROUPS) + 1}, {', '.join(items)}) AS (group_name, referrals, enrollment, enrollment_excl_504)",
     )
-    exploded = df.select(
-        *keep,
-        F.col("REFERRALS_TOTAL").alias("_refs"),
-        F.col("ENROLLMENT_TOTAL").alias("_enr"),
-        F.explode(F.array(*items)).alias("_g"),
-    ).select(*keep, "_refs", "_enr", "_g.*")
-    s1 = exploded.select(
+    s1 = exploded.selectExpr(
         "*",
-        per_thousand(F.col("referrals"), F.col("enrollment_excl_504")).alias("per_thousand"),
-        ratio(F.col("referrals"), F.col("_refs")).alias("referral_share"),
-        ratio(F.col("enrollment"), F.col("_enr")).alias("enrollment_share"),
-        per_thousand(F.col("_refs"), F.col("_enr")).alias("_total_rate"),
+        f"{per_thousand_sql('referrals', 'enrollment_excl_504')} AS per_thousand",
+        f"{ratio_sql('referrals', '_refs')} AS referral_share",
+        f"{ratio_sql('enrollment', '_enr')} AS enrollment_share",
+        f"{per_thousand_sql('_refs', '_enr')} AS _total_rate",
     )
-    return s1.select(
-        *keep,
+    return s1.selectExpr(
+        *kept,
         "group_name",
         "referrals",
         "enrollment",
@@ -296,5 +269,5 @@ def group_rows(df: DataFrame, keep: tuple[str, ...]) -> DataFrame:
         "per_thousand",
         "referral_share",
         "enrollment_share",
-        relative_gap(F.col("per_thousand"), F.col("_total_rate")).alias("pct_diff"),
+        f"{relative_gap_sql('per_thousand', '_total_rate')} AS pct_diff",
     )
