@@ -19,41 +19,53 @@ def _finite(name: str) -> Column:
 
 
 def correlation_matrix(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Long matrix (var_x, var_y, r, n): every ordered pair incl. the diagonal, in column order."""
-    aggs: list[Column] = []
-    pairs = []
-    for i, x in enumerate(columns):
-        for j in range(i, len(columns)):
-            y = columns[j]
-            fx, fy = _finite(x), _finite(y)
-            tag = f"{i}_{j}"
-            pairs.append((i, j, tag))
-            aggs += [
-                F.regr_count(fy, fx).alias(f"n_{tag}"),
-                F.regr_sxx(fy, fx).alias(f"sxx_{tag}"),
-                F.regr_syy(fy, fx).alias(f"syy_{tag}"),
-                F.regr_sxy(fy, fx).alias(f"sxy_{tag}"),
-            ]
-    stats = df.agg(*aggs)
-    cells = []
-    for i, j, tag in pairs:
-        n = F.coalesce(F.col(f"n_{tag}"), F.lit(0)).cast("bigint")
-        sxx, syy, sxy = F.col(f"sxx_{tag}"), F.col(f"syy_{tag}"), F.col(f"sxy_{tag}")
-        defined = (n >= 2) & (sxx > 0) & (syy > 0)
-        r = F.when(defined, F.lit(1.0) if i == j else sxy / F.sqrt(sxx * syy))
-        r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
-        for a, b in ((i, j), (j, i)) if i != j else ((i, j),):
-            cells.append(
-                F.struct(
-                    F.lit(columns[a]).alias("var_x"),
-                    F.lit(columns[b]).alias("var_y"),
-                    r.alias("r"),
-                    n.alias("n"),
-                    F.lit(a).alias("_xi"),
-                    F.lit(b).alias("_yi"),
-                )
+    """Long matrix (var_x, var_y, r, n): every ordered pair incl. the diagonal, in column order.
+
+    Each row is stacked in place into one (pair, x, y) row per unordered pair
+    and the co-moments are aggregated by pair: the partial aggregate holds one
+    small buffer per pair, so every task sends at most p(p+1)/2 rows to the
+    shuffle whatever the input size, and the generated code stays compact.
+    """
+    pairs = [(i, j) for i in range(len(columns)) for j in range(i, len(columns))]
+    finite = df.selectExpr(*[f"{_finite_sql(c)} AS _v{k}" for k, c in enumerate(columns)])
+    items = ", ".join(f"{i}, {j}, _v{i}, _v{j}" for i, j in pairs)
+    stacked = finite.selectExpr(f"stack({len(pairs)}, {items}) AS (_i, _j, _x, _y)")
+    moments = stacked.groupBy("_i", "_j").agg(
+        F.expr("regr_count(_y, _x) AS n"),
+        F.expr("regr_sxx(_y, _x) AS sxx"),
+        F.expr("regr_syy(_y, _x) AS syy"),
+        F.expr("regr_sxy(_y, _x) AS sxy"),
+    )
+    n = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    defined = (n >= 2) & (F.col("sxx") > 0) & (F.col("syy") > 0)
+    r = F.when(defined, F.when(F.col("_i") == F.col("_j"), F.lit(1.0)).otherwise(F.col("sxy") / F.sqrt(F.col("sxx") * F.col("syy"))))
+    r = F.when(r > 1.0, F.lit(1.0)).when(r < -1.0, F.lit(-1.0)).otherwise(r)
+    cells = moments.select("_i", "_j", r.alias("r"), n.alias("n"))
+    # Mirror the upper triangle (a one-row-per-pair table) into the full matrix.
+    mirrored = cells.select(
+        F.explode(
+            F.array(
+                F.struct(F.col("_i").alias("_xi"), F.col("_j").alias("_yi")),
+                F.struct(F.col("_j").alias("_xi"), F.col("_i").alias("_yi")),
             )
-    return stats.select(F.explode(F.array(*cells)).alias("_c")).select("_c.*")
+        ).alias("_p"),
+        "r",
+        "n",
+    ).select("_p._xi", "_p._yi", "r", "n").dropDuplicates(["_xi", "_yi"])
+    names = F.array(*[F.lit(c) for c in columns])
+    return mirrored.select(
+        F.element_at(names, F.col("_xi") + 1).alias("var_x"),
+        F.element_at(names, F.col("_yi") + 1).alias("var_y"),
+        "r",
+        "n",
+        "_xi",
+        "_yi",
+    )
+
+
+def _finite_sql(name: str) -> str:
+    v = f"nanvl(CAST(`{name}` AS DOUBLE), CAST(NULL AS DOUBLE))"
+    return f"(CASE WHEN abs({v}) = CAST('Infinity' AS DOUBLE) THEN CAST(NULL AS DOUBLE) ELSE {v} END)"
 
 
 def wide_matrix(long: DataFrame, columns: list[str]) -> DataFrame:
