@@ -7,8 +7,8 @@ leading zeros; numbers of 1,000 or more carry thousands commas; the tokens
 † – ‡ stand for missing values.
 
 Everything is column expressions on the line table: the field split is a
-regular expression that splits on commas outside double quotes, so a line is
-parsed inside whole-stage code without a Python round trip. The only
+regular expression matching one quoted or unquoted field after each comma, so
+a line is parsed inside whole-stage code without a Python round trip. The only
 cross-line information, where each file's data block ends, is one row per file
 and is joined back with a size-checked broadcast, so the largest file is never
 gathered into one task.
@@ -30,9 +30,10 @@ from raterollup.operators.joins import broadcast_if_small
 HEADER_LINE = 7
 N_FIELDS = 12
 
-# Comma followed by an even number of double quotes up to the end of the line,
-# i.e. a comma outside any quoted field.
-FIELD_SPLIT = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One CSV field after a comma: a double-quoted value (doubled quotes inside) or
+# anything up to the next comma. Matched over "," + line, every match starts at
+# its own comma, so empty fields are kept and the scan is linear in the line.
+FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
 
 # Output names of fields 3-12, in field order.
 TEXT_FIELDS = (("LEA_STATE_NAME", 3), ("SCH_NAME", 4), ("COMBOKEY", 5), ("LEA_NAME", 6), ("LEAID", 7))
@@ -60,7 +61,7 @@ def is_blank(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    return F.split(line, FIELD_SPLIT, -1)
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
 
 
 def unquote(field: Column) -> Column:

@@ -1,0 +1,8 @@
+"""Incremental use of the library.
+
+The analysis is a batch job over whole survey files: every rate at every level
+is re-derived from counts summed over all schools, so there is no late data,
+watermark or per-key state to keep. A new survey release is handled by
+running the batch queries over the new folder; each run writes to its own
+output folder (see ``operators.storage``). No streaming operator is provided.
+"""
