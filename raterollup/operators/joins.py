@@ -18,7 +18,9 @@ column per frame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -33,6 +35,20 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
     return F.broadcast(df) if n <= max_rows else df
 
 
+def key_table(spark: SparkSession, values: Iterable[str] | DataFrame, column: str) -> DataFrame:
+    """A one-column table of distinct key texts, from a Python list or a DataFrame.
+
+    A long list (say, every school of a state) should come as a DataFrame: it then
+    stays distributed and never passes through the Spark driver. A DataFrame's
+    first column is taken when it has no column named ``column``.
+    """
+    if isinstance(values, DataFrame):
+        source = F.col(column) if column in values.columns else F.col(values.columns[0])
+        return values.select(source.cast("string").alias(column)).where(F.col(column).isNotNull()).distinct()
+    rows = [(v,) for v in dict.fromkeys(values)]
+    return spark.createDataFrame(rows, f"{column} string").where(F.col(column).isNotNull()).distinct()
+
+
 def _presence(name: str) -> str:
     return f"in_{name}"
 

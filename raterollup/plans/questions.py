@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raterollup.functions.ratios import count_if, no_nan, per_thousand, ratio, sum0
-from raterollup.operators.joins import broadcast_if_small
+from raterollup.operators.joins import broadcast_if_small, key_table
 from raterollup.operators.ranking import global_row_number, ntile, rank_small
 from raterollup.plans import levels, school
 from raterollup.plans.schools import school_group_rows
@@ -273,9 +273,12 @@ def district_name_regex(spark: SparkSession, data_dir: str, pattern: str) -> Dat
     return d.select(DISTRICT, STATE, "LEA_NAME", "ENROLLMENT_TOTAL", "REFERRALS_TOTAL", "REFERRALS_TOTAL_PER_THOUSAND")
 
 
-def districts_by_ids(spark: SparkSession, data_dir: str, ids: Iterable[str]) -> DataFrame:
-    """Roll-up rows of the listed district ids (exact text match; repeats do not repeat rows)."""
-    wanted = spark.createDataFrame([(i,) for i in dict.fromkeys(ids)], f"{DISTRICT} string").distinct()
+def districts_by_ids(spark: SparkSession, data_dir: str, ids: Iterable[str] | DataFrame) -> DataFrame:
+    """Roll-up rows of the listed district ids (exact text match; repeats do not repeat rows).
+
+    ``ids`` is a list of texts or a DataFrame of ids; either way a semi join.
+    """
+    wanted = key_table(spark, ids, DISTRICT)
     d = _districts(spark, data_dir).join(broadcast_if_small(wanted), DISTRICT, "left_semi")
     return d.select(DISTRICT, STATE, "LEA_NAME", "ENROLLMENT_TOTAL", "REFERRALS_TOTAL", "REFERRALS_TOTAL_PER_THOUSAND", "FTE_LEO")
 

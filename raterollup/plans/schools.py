@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raterollup.operators.joins import broadcast_if_small, merge_on_key
+from raterollup.operators.joins import broadcast_if_small, key_table, merge_on_key
 from raterollup.plans import school
 from raterollup.sources.survey import KEY, SHARED_ATTRIBUTES, Tables
 
@@ -116,13 +116,14 @@ def school_lookup(spark: SparkSession, data_dir: str, key: str) -> DataFrame:
     return rows.where(F.col(KEY) == F.lit(key)).select(*LOOKUP_COLUMNS)
 
 
-def schools_in_key_list(spark: SparkSession, data_dir: str, keys: Iterable[str]) -> DataFrame:
+def schools_in_key_list(spark: SparkSession, data_dir: str, keys: Iterable[str] | DataFrame) -> DataFrame:
     """Look-up rows for every listed key that names a school; repeats in the list do not repeat rows.
 
-    The list becomes a one-column table joined as a semi join: broadcast when
-    its size is proven small, a shuffle join otherwise.
+    ``keys`` is a list of texts or, for a long list, a DataFrame of keys. It
+    becomes a one-column table joined as a semi join: broadcast when its size
+    is proven small, a shuffle join otherwise.
     """
-    wanted = spark.createDataFrame([(k,) for k in dict.fromkeys(keys)], f"{KEY} string").distinct()
+    wanted = key_table(spark, keys, KEY)
     rows = school.school_metrics(spark, data_dir)
     return rows.join(broadcast_if_small(wanted), KEY, "left_semi").select(*LOOKUP_COLUMNS)
 

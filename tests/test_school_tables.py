@@ -102,9 +102,20 @@ def test_lunch_fallback_and_lookup(spark, folder):
     assert s4["DIRECT_CERT_FLAG"] is True and s4["FREE_AND_REDUCED_PRICE_LUNCH"] == 30 and s4["PCT_FREE_AND_REDUCED_PRICE_LUNCH"] == 0.6
     got = schools.schools_in_key_list(spark, folder, ["030000300004", "030000300004", "999999999999"]).collect()
     assert [(r["COMBOKEY"], r["LEA_STATE_NAME"]) for r in got] == [("030000300004", None)]
+    keys = spark.createDataFrame([("030000300004",), ("030000300004",), ("010000100002",), (None,)], "k string")
+    got = schools.schools_in_key_list(spark, folder, keys).collect()
+    assert sorted(r["COMBOKEY"] for r in got) == ["010000100002", "030000300004"]
     assert schools.school_lookup(spark, folder, "10000100001").count() == 0  # leading zero matters
 
 
+def test_districts_by_ids_list_or_frame(spark, folder):
+    as_list = questions.districts_by_ids(spark, folder, ["0200002", "0200002", "200002", "9999999"]).collect()
+    assert [r["LEAID"] for r in as_list] == ["0200002"]
+    ids = spark.createDataFrame([("0100001",), ("0200002",), ("0100001",)], "LEAID string")
+    as_frame = questions.districts_by_ids(spark, folder, ids).collect()
+    assert sorted(r["LEAID"] for r in as_frame) == ["0100001", "0200002"]
+
+
 def test_questions(spark, folder):
     alt = {r["ALT_SCH"]: r for r in questions.alt_vs_regular_rates(spark, folder).collect()}
     assert alt[1.0]["n_schools"] == 1 and alt[1.0]["REFERRALS_TOTAL_PER_THOUSAND"] == 40
