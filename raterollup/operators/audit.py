@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from raterollup.functions.cleaning import SENTINEL_CODES
-from raterollup.functions.ratios import count_if
+from raterollup.functions.ratios import count_if, quote
 
 
 def key_audit(df: DataFrame, key: str, bad_row: Column, label: str) -> DataFrame:
@@ -33,36 +33,38 @@ def key_audit(df: DataFrame, key: str, bad_row: Column, label: str) -> DataFrame
 
 
 def code_audit(df: DataFrame, columns: list[str], label: str) -> DataFrame:
-    """Per column: rows, NULLs, reserved codes, other negatives, -9 cells (one scan, then melted)."""
-    aggs: list[Column] = [F.count(F.lit(1)).alias("_rows")]
+    """Per column: rows, NULLs, reserved codes, other negatives, -9 cells (one scan, then melted).
+
+    All counts are one global aggregate (each task sends one partial row to the
+    final aggregate), written as SQL text so a table of hundreds of columns is
+    planned in two JVM calls rather than thousands.
+    """
+    codes = ", ".join(f"{c}D" for c in SENTINEL_CODES)
+    aggs = ["count(1) AS _rows"]
     for i, c in enumerate(columns):
-        v = F.col(c)
+        v = quote(c)
         aggs += [
-            count_if(v.isNull()).alias(f"_null_{i}"),
-            count_if(v.isin(*SENTINEL_CODES)).alias(f"_sent_{i}"),
-            count_if((v < 0) & ~v.isin(*SENTINEL_CODES)).alias(f"_neg_{i}"),
-            count_if(v == -9.0).alias(f"_m9_{i}"),
+            f"count_if({v} IS NULL) AS _null_{i}",
+            f"count_if({v} IN ({codes})) AS _sent_{i}",
+            f"count_if({v} < 0 AND NOT {v} IN ({codes})) AS _neg_{i}",
+            f"count_if({v} = -9.0D) AS _m9_{i}",
         ]
-    wide = df.agg(*aggs)
-    cells = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_null_{i}").cast("bigint").alias("n_null"),
-            F.col(f"_sent_{i}").cast("bigint").alias("n_sentinel"),
-            F.col(f"_neg_{i}").cast("bigint").alias("n_other_negative"),
-            F.col(f"_m9_{i}").cast("bigint").alias("n_minus9"),
-        )
+    wide = df.selectExpr(*aggs)
+    cells = ", ".join(
+        f"named_struct('column_name', {sql_text(c)}, 'n_null', CAST(_null_{i} AS BIGINT), "
+        f"'n_sentinel', CAST(_sent_{i} AS BIGINT), 'n_other_negative', CAST(_neg_{i} AS BIGINT), "
+        f"'n_minus9', CAST(_m9_{i} AS BIGINT))"
         for i, c in enumerate(columns)
-    ]
-    return wide.select(F.col("_rows").cast("bigint").alias("n_rows"), F.explode(F.array(*cells)).alias("_c")).select(
-        F.lit(label).alias("table_name"),
-        "_c.column_name",
-        "n_rows",
-        "_c.n_null",
-        "_c.n_sentinel",
-        "_c.n_other_negative",
-        "_c.n_minus9",
     )
+    melted = wide.selectExpr("CAST(_rows AS BIGINT) AS n_rows", f"inline(array({cells}))")
+    return melted.selectExpr(
+        f"{sql_text(label)} AS table_name", "column_name", "n_rows", "n_null", "n_sentinel", "n_other_negative", "n_minus9"
+    )
+
+
+def sql_text(value: str) -> str:
+    """A SQL string literal holding ``value``."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def double_columns(df: DataFrame, skip: tuple[str, ...] = ()) -> list[str]:

@@ -110,8 +110,8 @@ def level_tables_export(spark: SparkSession, data_dir: str, out_dir: str | None
     folder = run_folder(spark, "level_tables_export", out_dir)
     rows = levels.schools(spark, data_dir)
     outputs = [("school", f"{folder}/school", _export(spark, school_layout(rows), folder, "school", [KEY]))]
-    national = levels.level_table(rows, ())
-    state = levels.level_table(rows, (levels.STATE,))
+    national = levels.levels_of(spark, data_dir, ())
+    state = levels.levels_of(spark, data_dir, (levels.STATE,))
     district = levels.district_table(spark, data_dir)
     outputs.append(("national", f"{folder}/national", _export(spark, level_layout(national, ()), folder, "national", [])))
     outputs.append(("state", f"{folder}/state", _export(spark, level_layout(state, (levels.STATE,)), folder, "state", [levels.STATE])))
@@ -133,7 +133,7 @@ def chart_export(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 def formatted_state_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """State table for display: grouped whole counts, rates with one decimal, shares as percent; CSV."""
-    s = levels.level_table(levels.schools(spark, data_dir), (levels.STATE,))
+    s = levels.levels_of(spark, data_dir, (levels.STATE,))
     shown = s.select(
         levels.STATE,
         thousands(F.col("ENROLLMENT_TOTAL"), 0).alias("ENROLLMENT_TOTAL"),

@@ -66,6 +66,7 @@ RECONCILED = ("n_schools", *ROLLUP_COLUMNS[1:13])
 
 
 _MATERIALIZED: contextvars.ContextVar[dict[str, DataFrame]] = contextvars.ContextVar("school_rows", default={})
+_LEVELS: contextvars.ContextVar[dict[str, DataFrame]] = contextvars.ContextVar("level_rows", default={})
 
 
 @contextlib.contextmanager
@@ -82,6 +83,20 @@ def reuse_schools(data_dir: str, rows: DataFrame):
         _MATERIALIZED.reset(token)
 
 
+@contextlib.contextmanager
+def reuse_levels(data_dir: str, table: DataFrame):
+    """Within the block, ``levels_of`` reads ``table`` (a written ``all_levels_table``).
+
+    State and district questions then scan a table of one row per state and
+    district instead of re-aggregating every school row for each question.
+    """
+    token = _LEVELS.set({**_LEVELS.get(), data_dir: table})
+    try:
+        yield table
+    finally:
+        _LEVELS.reset(token)
+
+
 def schools(spark: SparkSession, data_dir: str, plan: str = "spine") -> DataFrame:
     """The school rows every roll-up starts from: all eight sources, identity from enrollment."""
     reused = _MATERIALIZED.get().get(data_dir)
@@ -90,6 +105,28 @@ def schools(spark: SparkSession, data_dir: str, plan: str = "spine") -> DataFram
     return school.school_metrics(spark, data_dir, school.ALL_SOURCES, plan=plan)
 
 
+def all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``all_levels_table`` of the school rows, or the written one inside ``reuse_levels``."""
+    written = _LEVELS.get().get(data_dir)
+    return written if written is not None else all_levels_table(schools(spark, data_dir))
+
+
+LEVEL_OF_KEYS = {(): "national", (STATE,): "state", (DISTRICT,): "district"}
+
+
+def levels_of(spark: SparkSession, data_dir: str, keys: tuple[str, ...]) -> DataFrame:
+    """``level_table`` of the school rows for ``keys`` (national, state or district).
+
+    Inside ``reuse_levels`` the rows come from the written three-level table,
+    with the same columns in the same order.
+    """
+    written = _LEVELS.get().get(data_dir)
+    if written is None:
+        return level_table(schools(spark, data_dir), keys)
+    rest = [c for c in written.columns if c not in ("level", STATE, DISTRICT)]
+    return written.where(F.col("level") == F.lit(LEVEL_OF_KEYS[keys])).select(*keys, *rest)
+
+
 def sum_aggregates() -> list[Column]:
     return [
         F.expr("count(1) AS n_schools"),
@@ -155,17 +192,17 @@ def all_levels_table(rows: DataFrame) -> DataFrame:
 
 def national_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """National totals of counts with every rate re-derived from the summed counts."""
-    return level_table(schools(spark, data_dir), ()).select(*ROLLUP_COLUMNS)
+    return levels_of(spark, data_dir, ()).select(*ROLLUP_COLUMNS)
 
 
 def state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """State totals; schools absent from enrollment form the NULL state group."""
-    return level_table(schools(spark, data_dir), (STATE,)).select(STATE, *ROLLUP_COLUMNS)
+    return levels_of(spark, data_dir, (STATE,)).select(STATE, *ROLLUP_COLUMNS)
 
 
 def district_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full district roll-up (all count and rate columns) with district labels."""
-    sums = level_table(schools(spark, data_dir), (DISTRICT,))
+    sums = levels_of(spark, data_dir, (DISTRICT,))
     labels = district_labels_of(Tables(spark, data_dir).read("enrollment")).select(DISTRICT, STATE, "LEA_NAME")
     return sums.join(labels, on=DISTRICT, how="left")
 
@@ -177,12 +214,12 @@ def district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_levels_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """National, state and district roll-ups in one result, told apart by ``level``."""
-    return all_levels_table(schools(spark, data_dir)).select("level", STATE, DISTRICT, *ROLLUP_COLUMNS)
+    return all_levels(spark, data_dir).select("level", STATE, DISTRICT, *ROLLUP_COLUMNS)
 
 
 def level_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per level row and student group: summed referrals and enrolment, rate, shares, disparity."""
-    levels = all_levels_table(schools(spark, data_dir))
+    levels = all_levels(spark, data_dir)
     return school.group_rows(levels, ("level", STATE, DISTRICT))
 
 
@@ -202,7 +239,7 @@ def rollup_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     rows = schools(spark, data_dir)
     metrics = ("ENROLLMENT_TOTAL", "REFERRALS_TOTAL", "ALT_SCH", "ENROLLMENT_ALT_SCHOOLS")
-    levels = all_levels_table(rows).where(F.col("level") != "national")
+    levels = all_levels(spark, data_dir).where(F.col("level") != "national")
     level_long = levels.select(
         "level",
         F.when(F.col("level") == "state", F.col(STATE)).otherwise(F.col(DISTRICT)).alias("group_key"),
@@ -248,7 +285,7 @@ def rollup_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def level_consistency_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """State rows and district rows each add up to the national row, for every summed count."""
-    levels = all_levels_table(schools(spark, data_dir))
+    levels = all_levels(spark, data_dir)
     totals = levels.groupBy("level").agg(*[F.sum(F.col(m).cast("double")).alias(m) for m in RECONCILED])
     long = totals.select(
         "level",

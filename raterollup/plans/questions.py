@@ -33,7 +33,7 @@ SHARE_COLUMNS = (
 
 def _state_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """State-level group rows with the state's total rate."""
-    states = levels.level_table(levels.schools(spark, data_dir), (STATE,))
+    states = levels.levels_of(spark, data_dir, (STATE,))
     return school.group_rows(states, (STATE, "REFERRALS_TOTAL_PER_THOUSAND"))
 
 
@@ -78,7 +78,7 @@ def state_alt_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_group_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """National share of referrals against share of enrolment, per student group."""
-    national = levels.level_table(levels.schools(spark, data_dir), ())
+    national = levels.levels_of(spark, data_dir, ())
     g = school.group_rows(national, ())
     return g.select(
         "group_name",
@@ -195,7 +195,7 @@ def states_ranked_native_disparity(spark: SparkSession, data_dir: str) -> DataFr
 
 def states_ranked_disabled_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """States ranked by disabled pupils' share of referrals, beside their share of enrolment."""
-    s = levels.level_table(levels.schools(spark, data_dir), (STATE,)).select(
+    s = levels.levels_of(spark, data_dir, (STATE,)).select(
         STATE, "REFERRALS_DISABLED_PCT", "PCT_ENROLLMENT_DISABLED"
     )
     return rank_small(s, _desc_then_name("REFERRALS_DISABLED_PCT")).select("rank", *s.columns)
@@ -203,7 +203,7 @@ def states_ranked_disabled_share(spark: SparkSession, data_dir: str) -> DataFram
 
 def states_alt_share_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """States ranked by the share of pupils enrolled in alternative schools."""
-    s = levels.level_table(levels.schools(spark, data_dir), (STATE,)).select(
+    s = levels.levels_of(spark, data_dir, (STATE,)).select(
         STATE, "PCT_ENROLLMENT_ALT_SCHOOLS", "ENROLLMENT_ALT_SCHOOLS", "ENROLLMENT_TOTAL"
     )
     return rank_small(s, _desc_then_name("PCT_ENROLLMENT_ALT_SCHOOLS")).select("rank", *s.columns)
@@ -297,7 +297,7 @@ def district_group_outliers(
     spark: SparkSession, data_dir: str, factor: float = 2.0, min_enrolled: float = 10
 ) -> DataFrame:
     """District groups whose referral rate is more than ``factor`` times the district's total rate."""
-    d = levels.level_table(levels.schools(spark, data_dir), (DISTRICT,))
+    d = levels.levels_of(spark, data_dir, (DISTRICT,))
     g = school.group_rows(d, (DISTRICT, "REFERRALS_TOTAL_PER_THOUSAND"))
     g = g.where(
         (F.col("enrollment_excl_504") >= F.lit(float(min_enrolled)))

@@ -3,7 +3,10 @@
 The school rows are built once and written to the run folder; every roll-up,
 question and export of the run reads that written table, so the eight-source
 merge is computed once per run and a lost executor recomputes from the
-written table rather than from the raw files.
+written table rather than from the raw files. The national, state and
+district sums are likewise written once (one GROUPING SETS pass), and the
+state and district questions read that small table instead of aggregating
+every school row again.
 """
 
 from __future__ import annotations
@@ -34,7 +37,9 @@ def discipline_report_run(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     rows = write_parquet(levels.schools(spark, data_dir), f"{folder}/schools")
     outputs.append(("schools", f"{folder}/schools", rows))
-    with levels.reuse_schools(data_dir, rows):
+    table = write_parquet(levels.all_levels_table(rows), f"{folder}/levels")
+    outputs.append(("levels", f"{folder}/levels", table))
+    with levels.reuse_schools(data_dir, rows), levels.reuse_levels(data_dir, table):
         keep("all_levels_rollup", levels.all_levels_rollup(spark, data_dir))
         keep("level_group_rates", levels.level_group_rates(spark, data_dir))
         keep("rollup_reconcile", levels.rollup_reconcile(spark, data_dir))

@@ -122,3 +122,22 @@ def test_questions(spark, folder):
     assert alt[0.0]["n_schools"] == 2 and alt[0.0]["REFERRALS_TOTAL"] == 3
     d = questions.district_enrollment_decile(spark, folder).collect()
     assert {r["LEAID"]: r["decile"] for r in d} == {None: 1, "0100001": 2, "0200002": 3}
+
+
+def test_written_levels_give_the_same_rows(spark, folder, scratch):
+    rows = levels.schools(spark, folder)
+    direct = {
+        "national": levels.national_rollup(spark, folder).collect(),
+        "state": sorted(levels.state_rollup(spark, folder).collect(), key=str),
+        "district": sorted(levels.district_rollup(spark, folder).collect(), key=str),
+    }
+    table = levels.all_levels_table(rows)
+    table.write.parquet(f"{scratch}/levels")
+    written = spark.read.parquet(f"{scratch}/levels")
+    with levels.reuse_levels(folder, written):
+        assert levels.levels_of(spark, folder, ()).columns == levels.level_table(rows, ()).columns
+        assert levels.levels_of(spark, folder, ("LEAID",)).columns == levels.level_table(rows, ("LEAID",)).columns
+        assert levels.national_rollup(spark, folder).collect() == direct["national"]
+        assert sorted(levels.state_rollup(spark, folder).collect(), key=str) == direct["state"]
+        assert sorted(levels.district_rollup(spark, folder).collect(), key=str) == direct["district"]
+        assert all(r["diff"] == 0 for r in levels.rollup_reconcile(spark, folder).collect())
