@@ -54,13 +54,20 @@ def _presence(name: str) -> str:
 
 
 def merge_on_key(
-    frames: dict[str, DataFrame], key: str, plan: str = "spine", unique: frozenset[str] | set[str] = frozenset()
+    frames: dict[str, DataFrame],
+    key: str,
+    plan: str = "spine",
+    unique: frozenset[str] | set[str] = frozenset(),
+    key_sets: dict[str, DataFrame] | None = None,
 ) -> DataFrame:
     """One row per distinct non-NULL key over all frames; see module notes for plans.
 
     Frames named in ``unique`` are known to hold one row per key and are joined
-    without a de-duplicating aggregate (spine plan only).
+    without a de-duplicating aggregate (spine plan only). ``key_sets`` may give,
+    for a frame, a cheaper frame with the same set of keys (repeats allowed);
+    the spine then takes that frame's keys from it (spine plan only).
     """
+    key_sets = key_sets or {}
     if plan not in ("union", "spine"):
         raise ValueError(f"unknown plan {plan!r}")
     names = list(frames)
@@ -93,7 +100,8 @@ def merge_on_key(
 
     keys = None
     for name, df in frames.items():
-        k = df.where(F.col(key).isNotNull()).select(key, *[F.lit(n == name).alias(_presence(n)) for n in names])
+        source = key_sets.get(name, df)
+        k = source.where(F.col(key).isNotNull()).select(key, *[F.lit(n == name).alias(_presence(n)) for n in names])
         keys = k if keys is None else keys.unionByName(k)
     spine = keys.groupBy(key).agg(*[F.max(f).alias(f) for f in flags])
     out = spine

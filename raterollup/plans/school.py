@@ -180,7 +180,10 @@ def school_rows(
     written once for every key universe.
     """
     tables = Tables(spark, data_dir)
-    merged = merge_on_key(contributions(tables, sources, sentinel_to), KEY, plan=plan, unique=UNIQUE_SOURCES)
+    key_sets = {"meals": meals.record_keys(tables.read("lunch_lines"))} if "meals" in sources else {}
+    merged = merge_on_key(
+        contributions(tables, sources, sentinel_to), KEY, plan=plan, unique=UNIQUE_SOURCES, key_sets=key_sets
+    )
     present = set(merged.columns)
     fill: list[Column] = []
     if "enrollment" not in sources:

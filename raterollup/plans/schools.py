@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from raterollup.operators.joins import broadcast_if_small, key_table, merge_on_key
 from raterollup.plans import school
+from raterollup.sources import meals
 from raterollup.sources.survey import KEY, SHARED_ATTRIBUTES, Tables
 
 RATE_COLUMNS = (
@@ -72,7 +73,8 @@ def school_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
             continue
         frames[short] = t.survey(table).drop(*[c for c in SHARED_ATTRIBUTES if c != KEY])
     frames["meals"] = school.lunch_shares(t)
-    return merge_on_key(frames, KEY, plan="spine", unique=school.UNIQUE_SOURCES)
+    key_sets = {"meals": meals.record_keys(t.read("lunch_lines"))}
+    return merge_on_key(frames, KEY, plan="spine", unique=school.UNIQUE_SOURCES, key_sets=key_sets)
 
 
 def school_referral_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -116,6 +116,18 @@ def parsed_lines(lines: DataFrame) -> DataFrame:
     return with_parts.select("file_name", "line_no", "n_fields", *parse_record(F.col("_parts")))
 
 
+def record_keys(lines: DataFrame) -> DataFrame:
+    """The school keys of the data lines (repeats included), parsed as ``parsed_lines`` parses them.
+
+    Dropping identical lines never changes which keys occur, so a caller that
+    needs only the key set skips the line-level de-duplication and its shuffle
+    of the full line text.
+    """
+    key_field = dict(TEXT_FIELDS)["COMBOKEY"]
+    key = null_tokens_to_null(field(split_fields(F.col("line")), key_field))
+    return data_lines(lines).select(key.alias("COMBOKEY")).where(F.col("COMBOKEY").isNotNull())
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """Data lines (repeats included) that are not a full 12-field record with a 12-digit key."""
     parts = with_fields(data_lines(lines))

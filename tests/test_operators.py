@@ -20,6 +20,15 @@ def test_merge_plans_agree_and_drop_null_keys(spark):
         assert got == [("1", 1.0, None, True, False), ("2", 2.0, "b", True, True), ("3", None, "c", False, True)]
 
 
+def test_spine_key_sets_give_the_same_rows(spark):
+    a = spark.createDataFrame([("1", 1.0), ("2", 2.0), (None, 9.0)], "k string, x double")
+    b = spark.createDataFrame([("2", "b"), ("3", "c")], "k string, y string")
+    b_keys = spark.createDataFrame([("3",), ("2",), ("3",), (None,)], "k string")
+    plain = sorted(tuple(r) for r in merge_on_key({"a": a, "b": b}, "k", unique={"b"}).collect())
+    keyed = merge_on_key({"a": a, "b": b}, "k", unique={"b"}, key_sets={"b": b_keys})
+    assert sorted(tuple(r) for r in keyed.collect()) == plain
+
+
 def test_spine_plan_is_co_partitioned(spark):
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
