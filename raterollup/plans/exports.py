@@ -108,11 +108,11 @@ def level_tables_export(spark: SparkSession, data_dir: str, out_dir: str | None
     writes a new folder; the content is the same on every rerun.
     """
     folder = run_folder(spark, "level_tables_export", out_dir)
-    rows = levels.schools(spark, data_dir)
-    outputs = [("school", f"{folder}/school", _export(spark, school_layout(rows), folder, "school", [KEY]))]
-    national = levels.levels_of(spark, data_dir, ())
-    state = levels.levels_of(spark, data_dir, (levels.STATE,))
-    district = levels.district_table(spark, data_dir)
+    with levels.written_levels(spark, data_dir, f"{folder}/_work") as (rows, _):
+        outputs = [("school", f"{folder}/school", _export(spark, school_layout(rows), folder, "school", [KEY]))]
+        national = levels.levels_of(spark, data_dir, ())
+        state = levels.levels_of(spark, data_dir, (levels.STATE,))
+        district = levels.district_table(spark, data_dir)
     outputs.append(("national", f"{folder}/national", _export(spark, level_layout(national, ()), folder, "national", [])))
     outputs.append(("state", f"{folder}/state", _export(spark, level_layout(state, (levels.STATE,)), folder, "state", [levels.STATE])))
     outputs.append(

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raterollup.functions.ratios import ratio_sql, sum0, sum0_sql
+from raterollup.operators.storage import write_parquet
 from raterollup.plans import school
 from raterollup.sources.survey import GROUPS, KEY, Tables
 
@@ -97,6 +98,24 @@ def reuse_levels(data_dir: str, table: DataFrame):
         _LEVELS.reset(token)
 
 
+@contextlib.contextmanager
+def written_levels(spark: SparkSession, data_dir: str, folder: str):
+    """Write the school rows and the three-level table under ``folder`` and reuse both in the block.
+
+    Yields ``(rows, table)``. When both are already reused (an enclosing run
+    wrote them), nothing is written and the enclosing tables are yielded.
+    """
+    rows = _MATERIALIZED.get().get(data_dir)
+    table = _LEVELS.get().get(data_dir)
+    if rows is not None and table is not None:
+        yield rows, table
+        return
+    rows = write_parquet(schools(spark, data_dir), f"{folder}/schools")
+    table = write_parquet(all_levels_table(rows), f"{folder}/levels")
+    with reuse_schools(data_dir, rows), reuse_levels(data_dir, table):
+        yield rows, table
+
+
 def schools(spark: SparkSession, data_dir: str, plan: str = "spine") -> DataFrame:
     """The school rows every roll-up starts from: all eight sources, identity from enrollment."""
     reused = _MATERIALIZED.get().get(data_dir)

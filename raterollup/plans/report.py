@@ -35,11 +35,9 @@ def discipline_report_run(spark: SparkSession, data_dir: str, out_dir: str | Non
     keep("survey_key_audit", audits.survey_key_audit(spark, data_dir))
     keep("sentinel_audit", audits.sentinel_audit(spark, data_dir))
 
-    rows = write_parquet(levels.schools(spark, data_dir), f"{folder}/schools")
-    outputs.append(("schools", f"{folder}/schools", rows))
-    table = write_parquet(levels.all_levels_table(rows), f"{folder}/levels")
-    outputs.append(("levels", f"{folder}/levels", table))
-    with levels.reuse_schools(data_dir, rows), levels.reuse_levels(data_dir, table):
+    with levels.written_levels(spark, data_dir, folder) as (rows, table):
+        outputs.append(("schools", f"{folder}/schools", rows))
+        outputs.append(("levels", f"{folder}/levels", table))
         keep("all_levels_rollup", levels.all_levels_rollup(spark, data_dir))
         keep("level_group_rates", levels.level_group_rates(spark, data_dir))
         keep("rollup_reconcile", levels.rollup_reconcile(spark, data_dir))

@@ -141,3 +141,18 @@ def test_written_levels_give_the_same_rows(spark, folder, scratch):
         assert sorted(levels.state_rollup(spark, folder).collect(), key=str) == direct["state"]
         assert sorted(levels.district_rollup(spark, folder).collect(), key=str) == direct["district"]
         assert all(r["diff"] == 0 for r in levels.rollup_reconcile(spark, folder).collect())
+
+
+def test_level_tables_export_matches_direct_roll_ups(spark, folder, scratch):
+    from raterollup.plans import exports
+
+    summary = {r["output"]: r for r in exports.level_tables_export(spark, folder, scratch).collect()}
+    rows = levels.schools(spark, folder)
+    for name, keys in (("national", ()), ("state", ("LEA_STATE_NAME",))):
+        want = exports.level_layout(levels.level_table(rows, keys), keys)
+        got = spark.read.parquet(summary[name]["path"])
+        assert got.columns == want.columns
+        assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+        assert summary[name]["rows"] == want.count()
+    district = spark.read.parquet(summary["district"]["path"])
+    assert district.count() == levels.district_rollup(spark, folder).count()
