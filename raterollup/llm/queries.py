@@ -8,7 +8,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from raterollup.llm import language, licenses, warc
+from raterollup.llm import jaccard, language, licenses, warc
 from raterollup.operators.storage import run_folder
 
 
@@ -30,6 +30,12 @@ def page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read(spark, folder).select(F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of near copies each document belongs to, at 85 % of shared four-word shingles."""
+    found = jaccard.near_duplicates(table(spark, data_dir, "documents"), n=4, percent=85)
+    return found.withColumnRenamed("component", "component_id")
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license statements of every document: where they stand and which licenses they name."""
     return license_summary(licenses.scan(table(spark, data_dir, "documents")))

@@ -47,7 +47,7 @@ def test_empty_table_and_damaged_archive(spark, scratch):
     warc.write(pages.limit(0), f"{scratch}/none")
     assert warc.read(spark, f"{scratch}/none").count() == 0
     warc.write(pages, f"{scratch}/archive")
-    text = "".join(r.value for r in spark.read.option("wholetext", True).text(f"{scratch}/archive").collect())
+    text = "".join(r.value for r in spark.read.text(f"{scratch}/archive", wholetext=True).collect())
     order = [int(x) for x in re.findall(r"\r\n\r\npage (\d)", text)]
     at = text.index(f"page {order[5]}")
     spark.createDataFrame([(text[:at] + "!" + text[at:],)], "value string").coalesce(1).write.option("lineSep", "\n").text(f"{scratch}/damaged")
