@@ -5,10 +5,12 @@ The folder holds ``documents``, ``pages``, ``labels`` and ``benchmark`` as Parqu
 
 from __future__ import annotations
 
+import os
+
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from raterollup.llm import jaccard, language, licenses, warc
+from raterollup.llm import contrast, jaccard, language, leaks, licenses, packing, repeats, resample, warc
 from raterollup.operators.storage import run_folder
 
 
@@ -36,6 +38,40 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.withColumnRenamed("component", "component_id")
 
 
+def target_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents labelled as good and not toxic."""
+    return table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def document_loss_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better a model of good documents predicts each document than a model of all of them."""
+    return contrast.score(table(spark, data_dir, "documents"), target_keys(spark, data_dir))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that stand in documents, word for word or nearly so."""
+    return leaks.find(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as tokens, packed into as few sequences of 4096 as can be."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack(table(spark, data_dir, "documents"), tokenizer).withColumnRenamed("id", "doc_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 13-word windows that an earlier document holds too."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    kept = repeats.cut(docs, repeats.repeats(docs, 13), 13).select("doc_id", "cut.*")
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \t-\r]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str, share: float = 0.75) -> DataFrame:
+    """The share of all documents drawn to match the good ones."""
+    return resample.sample(resample.weights(table(spark, data_dir, "documents"), target_keys(spark, data_dir)), share)
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The license statements of every document: where they stand and which licenses they name."""
     return license_summary(licenses.scan(table(spark, data_dir, "documents")))
