@@ -7,9 +7,9 @@ The join works in the metric space of shingle sets, in three steps:
    at distance 1 from each other, so documents can't serve as pivots for the whole
    space. A point lies in the region of its rarest shingle, and within the window
    of as many next-rarest ones as two points in reach can differ by.
-3. Within a region, documents are the pivots. Each point goes to the cell of its
-   nearest pivot, and also to those cells that the triangle inequality can't rule
-   out for a partner. Cells are divided again until they are small, or hold one
+3. Within a region, documents are the pivots. Each point goes to the cells of the
+   pivots near it, and also to those that the triangle inequality can't rule out
+   for a partner. Cells are divided again until they are small, or hold one
    component only.
 
 Rarity is read off a count sketch of fixed size over all shingles. It only orders
@@ -127,8 +127,10 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, small: int =
     links, labels, pivots = None, None, 1
     while not regions.isEmpty():
         few, large = regions.where(F.col("points") <= small), regions.where(F.col("points") > small)
-        pairs = few.select("region", F.col("id").alias("a")).join(few.select("region", F.col("id").alias("b")), "region").where("a < b").select("a", "b")
-        chosen = keep(large.groupBy("region", F.pmod(F.hash("id"), F.lit(pivots)).alias("part")).agg(F.min("id").alias("a")).select("region", "a"))
+        one, two = (few.select("region", F.col("id").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
+        pairs = one.join(two, "region").where("a < b and ca != cb").select("a", "b")
+        part = F.pmod(F.hash("id"), F.lit(pivots)).alias("part")
+        chosen = keep(large.where("not major").groupBy("region", part).agg(F.min("id").alias("a")).select("region", "a"))
         reach = large.select("region", F.col("id").alias("b")).join(chosen, "region").where("a != b")
         tested = keep(_distances(pairs.union(reach.select("a", "b")), sets, percent))
         new = tested.where("linked").select("a", "b")
@@ -148,26 +150,34 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, small: int =
 
 
 def _crowded(regions: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    """The rows of regions that still hold points of two components or more, with the number of points."""
+    """The rows of regions that still hold points of two components or more.
+
+    Adds the number of points there, each point's component, and whether that is
+    the region's major one. Pairs within a component need no test, so pivots are
+    taken from the others.
+    """
     if labels is not None:
         regions = regions.distinct().join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     else:
         regions = regions.withColumn("component", F.col("id"))
-    counted = regions.groupBy("region").agg(F.count("*").alias("points"), F.min("component").alias("least"), F.max("component").alias("most"))
-    return regions.join(counted.where("least != most"), "region").select("region", "id", "points")
+    sizes = regions.groupBy("region", "component").agg(F.count("*").alias("own"))
+    counted = sizes.groupBy("region").agg(F.sum("own").alias("points"), F.count("*").alias("components"), F.max(F.struct("own", "component")).alias("top"))
+    crowded = regions.join(counted.where("components > 1"), "region")
+    return crowded.select("region", "id", "points", "component", ((F.col("component") == F.col("top.component")) & (F.col("top.own") > 1)).alias("major"))
 
 
 def _cells(reach: DataFrame, chosen: DataFrame, tested: DataFrame, radius: float) -> DataFrame:
     """Divide regions among their pivots; the pivots themselves are done.
 
-    A point whose nearest pivot is at distance m can have a partner in the cell of
-    any pivot at most m + 2 * radius away. Points more than half the space away
-    from every pivot stay together in an outer cell.
+    Only pivots that are far from each other get a cell. A point within ``edge`` of
+    a pivot has all its partners within ``edge + radius``, so cells reach that far.
+    Points further than ``edge`` from every such pivot stay together in an outer cell.
     """
     edge = 0.5
-    done = chosen.select("region", F.col("a").alias("b"))
-    at = reach.join(tested.select("a", "b", "distance"), ["a", "b"]).join(done, ["region", "b"], "left_anti")
-    nearest = at.groupBy("region", "b").agg(F.min("distance").alias("nearest"))
-    near = at.join(nearest, ["region", "b"]).where((F.col("distance") <= F.col("nearest") + 2 * radius + 1e-9) & (F.col("distance") <= edge + radius + 1e-9))
-    outer = nearest.where(F.col("nearest") > edge)
-    return near.select(F.xxhash64("region", "a").alias("region"), F.col("b").alias("id")).union(outer.select(F.xxhash64("region", F.lit("outer")).alias("region"), F.col("b").alias("id")))
+    at = reach.join(tested.select("a", "b", "distance"), ["a", "b"]).withColumn("near", F.col("distance") <= edge + radius + 1e-9)
+    pivots = chosen.select("region", F.col("a").alias("b"))
+    close = at.where("near and a < b").join(pivots, ["region", "b"], "left_semi").select("region", F.col("b").alias("a")).distinct()
+    others = at.join(pivots, ["region", "b"], "left_anti").join(close.withColumn("close", F.lit(True)), ["region", "a"], "left").withColumn("apart", F.col("close").isNull())
+    cells = others.where("near and apart").select(F.xxhash64("region", "a").alias("region"), F.col("b").alias("id"))
+    outer = others.groupBy("region", "b").agg(F.min(F.when(F.col("apart"), F.col("distance"))).alias("nearest")).where(F.col("nearest") > edge)
+    return cells.union(outer.select(F.xxhash64("region", F.lit("outer")).alias("region"), F.col("b").alias("id")))
