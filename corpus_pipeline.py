@@ -1 +1,62 @@
-"""Corpus preparation, stage by stage."""
+"""Corpus preparation: from raw documents to packed training sequences, stage by stage.
+
+Each stage takes (spark, docs, data_dir) and returns the documents it keeps, with
+the columns it was given; the last returns the packed token pieces. ``run`` writes
+every stage's result as Parquet into a new shared folder and hands it on.
+"""
+
+from __future__ import annotations
+
+import os
+
+import pyspark.sql.functions as F
+from pyspark.sql import DataFrame, SparkSession
+
+from raterollup.llm import jaccard, language, leaks, packing, repeats, sift
+
+
+def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents whose language can't be told."""
+    return docs.where(language.identify(F.col("text"), language.learn(docs))["accepted"])
+
+
+def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document, that with the smallest id, of each group of near copies."""
+    copies = jaccard.near_duplicates(docs).where("doc_id != component").select("doc_id").distinct()
+    marked = sift.may_hold(copies, "doc_id")
+    return docs.where(~marked).unionByName(docs.where(marked).join(copies, "doc_id", "left_anti"))
+
+
+def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Cut passages of 50 words or more that an earlier document holds too; drop what has nothing left."""
+    cut = repeats.cut(docs, repeats.repeats(docs, 50), 50).where("cut.n_removed = 0 or cut.n_removed < cut.n_words")
+    replaced = {"text": F.col("cut.text"), "n_chars": F.length("cut.text").cast("long")}
+    return cut.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in docs.columns])
+
+
+def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    found = leaks.find(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+
+
+def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Tokenise the documents and pack them into sequences."""
+    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).withColumnRenamed("id", "doc_id")
+
+
+STAGES = [
+    ("language", known_language),
+    ("near duplicates", one_of_each_group),
+    ("repeated passages", without_repeats),
+    ("benchmark leaks", without_benchmarks),
+    ("packing", packed),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stages over the table ``documents``."""
+    keep, docs = sift.Tables(spark, "pipeline"), spark.read.parquet(f"{data_dir}/documents.parquet")
+    for _, stage in STAGES:
+        docs = keep(stage(spark, docs, data_dir))
+    return docs

@@ -42,7 +42,7 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", texts_per_lan
     return {name: b"\n".join(texts)[:dictionary_bytes] for name, texts in sorted(found.items(), key=lambda x: (-counts[x[0]], x[0]))}
 
 
-def identify(text: Column, dictionaries: dict[str, bytes], margin: float = 0.01, level: int = 6) -> Column:
+def identify(text: Column, dictionaries: dict[str, bytes], margin: float = 0.005, level: int = 6) -> Column:
     """A struct of the predicted language, its score (0 to 1) and whether it is accepted.
 
     ``margin`` is the least share by which the runner-up's result must be larger.

@@ -10,7 +10,7 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from raterollup.llm import contrast, jaccard, language, leaks, licenses, packing, repeats, resample, warc
+from raterollup.llm import contrast, jaccard, language, leaks, licenses, packing, repeats, resample, search, warc
 from raterollup.operators.storage import run_folder
 
 
@@ -53,6 +53,12 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return leaks.find(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
 
 
+def similar_documents(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """For every hundredth document, the k documents that match its text best."""
+    docs = table(spark, data_dir, "documents")
+    return search.top(docs, docs.where("doc_id % 100 = 0"), k)
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document as tokens, packed into as few sequences of 4096 as can be."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")

@@ -2,8 +2,9 @@
 
 Two generative models over hashed words and word pairs are counted, one on the
 target texts and one on all texts. A document's log importance weight is the log
-ratio of its probabilities; adding Gumbel noise and taking the largest k samples
-without replacement in proportion to the weights.
+ratio of its probabilities, brought to a common length so that long texts don't
+dominate. Adding Gumbel noise and taking the largest k samples without replacement
+in proportion to the weights.
 
 Defined results: a null or empty text has weight 0 in logs. The noise depends on
 key, text and seed only, so a rerun draws the same sample, and repeated rows are
@@ -21,7 +22,9 @@ from raterollup.llm import sift
 from raterollup.llm import words as W
 
 #: Hash buckets, as a power of two; a model is an array of this length.
-BITS = 18
+BITS = 16
+#: The number of words and pairs that a weight stands for.
+LENGTH = 1000
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -56,8 +59,9 @@ def weights(docs: DataFrame, target: DataFrame, smoothing: float = 1.0, key: str
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         bucket, doc = _features(batch.column("text"))
-        weight = np.bincount(doc, ratio[bucket], minlength=batch.num_rows)
-        return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(np.bincount(doc, minlength=batch.num_rows)), pa.array(weight), batch.column("noise")], ["id", "features", "weight", "noise"])
+        features = np.bincount(doc, minlength=batch.num_rows)
+        weight = np.bincount(doc, ratio[bucket], minlength=batch.num_rows) * LENGTH / np.maximum(features, 1)
+        return pa.RecordBatch.from_arrays([batch.column("id"), pa.array(features), pa.array(weight), batch.column("noise")], ["id", "features", "weight", "noise"])
 
     seeded = docs.withColumn("noise", F.xxhash64("id", "text"))
     return W.map_texts(seeded, work, f"id {kind}, features long, weight double, noise long").withColumnRenamed("id", key)
