@@ -28,7 +28,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 
 from raterollup.llm import sift
 from raterollup.llm import words as W
@@ -120,9 +120,12 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, small: int =
     keep, kind = sift.Tables(docs.sparkSession, "near-duplicates"), docs.schema[key].dataType.simpleString()
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     points = keep(_points(docs, n, percent, kind))
-    distinct = points.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("pivots").alias("pivots"))
-    regions = _crowded(distinct.where("id is not null").select(F.explode("pivots").alias("region"), "id"))
-    regions = keep(regions)
+    distinct = points.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("pivots").alias("pivots"), F.first("n").alias("n"))
+    spread = distinct.where("id is not null").select(F.explode("pivots").alias("region"), "id", "n")
+    by_size = Window.partitionBy("region").orderBy("n")  # a partner's set is nearly as large, so only neighbours in size matter
+    fits = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
+    regions = keep(spread.withColumn("fits", fits).where("fits").select("region", "id"))
+    regions = keep(_crowded(regions))
     sets = keep(_sets(docs, regions.select("id").distinct(), n, kind))
     links, labels, pivots = None, None, 1
     while not regions.isEmpty():
