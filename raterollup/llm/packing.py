@@ -47,11 +47,11 @@ def encoder(path: str):
     parts = re.compile("[a-z]+|[^a-z]+").findall
     pack = lambda ids: np.array(ids, "<u4").tobytes()
 
-    @lru_cache(maxsize=1 << 18)
+    @lru_cache(maxsize=1 << 19)
     def letters(word: str) -> bytes:
         return pack([token.id for token in tokenizer.model.tokenize(word)])
 
-    @lru_cache(maxsize=1 << 18)
+    @lru_cache(maxsize=1 << 19)
     def chunk(value: str) -> bytes:
         if value.isascii() and "'" not in value and "<|" not in value:
             return b"".join(letters(part) if part.isalpha() else other(part) for part in parts(value.lower()))
