@@ -14,7 +14,6 @@ Sub-packages:
 * ``operators`` – reusable relational building blocks: n-way key merge,
   distributed ranking, grouped roll-ups, statistics, audits.
 * ``plans`` – the school, level and question queries composed from the above.
-* ``streaming`` – notes on incremental use (the analysis is batch only).
 """
 
 __all__ = ["functions", "sources", "operators", "plans"]

@@ -14,7 +14,7 @@ SENTINEL_CODES = (-3.0, -5.0, -6.0, -8.0, -9.0, -11.0)
 # Null tokens of the meal export: not applicable, failed review, withheld.
 MEAL_NULL_TOKENS = ("†", "–", "‡")
 
-SCHOOL_KEY_PATTERN = r"^[0-9]{12}$"
+SCHOOL_KEY_PATTERN = r"^[0-9]{12}\z"
 
 
 def recode_sentinel(c: Column, to: float | None = 0.0) -> Column:

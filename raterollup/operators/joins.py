@@ -1,4 +1,4 @@
-"""N-way merge of per-school frames on one key, and size-checked broadcast.
+"""N-way merge of per-school frames on one key, and key lists as tables.
 
 Chaining ``full`` outer joins loses the hash partitioning after every join
 (either side's key may be NULL), so n frames cost about 2n shuffles. Two plans
@@ -24,17 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only when it is proven to hold at most ``max_rows`` rows.
-
-    The check runs a bounded count (``limit(max_rows + 1)``). Beyond the bound
-    the frame is returned unchanged and the join stays a shuffle join, where
-    adaptive execution splits skewed partitions.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def key_table(spark: SparkSession, values: Iterable[str] | DataFrame, column: str) -> DataFrame:
     """A one-column table of distinct key texts, from a Python list or a DataFrame.
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from raterollup.functions.cleaning import recode_sentinels
 from raterollup.operators.storage import run_folder, write_parquet
 from raterollup.sources import meals
 from raterollup.sources.survey import KEY, Tables, split_by_key_quality
@@ -27,10 +28,12 @@ def referrals_clean(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Referral table with reserved codes recoded and exact repeats dropped.
 
     Keys that still have differing rows keep all of them and are written to a
-    quarantine list; malformed keys are quarantined and not returned.
+    quarantine list; malformed keys are quarantined and not returned. Repeats are
+    dropped before codes are recoded, so rows that differ only in a reserved code
+    are reported too.
     """
     t = Tables(spark, data_dir)
-    cleaned = t.survey("referrals_arrests").dropDuplicates()
+    cleaned = recode_sentinels(t.read("referrals_arrests").dropDuplicates())
     good, bad = split_by_key_quality(cleaned)
     conflicts = good.groupBy(KEY).agg(F.count(F.lit(1)).alias("n_rows")).where(F.col("n_rows") > 1)
     folder = run_folder(spark, "referrals_clean", out_dir)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raterollup.functions.ratios import count_if, no_nan, per_thousand, ratio, sum0
-from raterollup.operators.joins import broadcast_if_small, key_table
+from raterollup.operators.joins import key_table
 from raterollup.operators.ranking import global_row_number, ntile, rank_small
 from raterollup.plans import levels, school
 from raterollup.plans.schools import school_group_rows
@@ -262,7 +262,7 @@ def _districts(spark: SparkSession, data_dir: str) -> DataFrame:
 def district_name_search(spark: SparkSession, data_dir: str, state: str, phrase: str) -> DataFrame:
     """Districts of one state whose name matches ``phrase`` ignoring case, with disability and Black shares."""
     d = _districts(spark, data_dir).where(
-        (F.col(STATE) == F.lit(state)) & F.col("LEA_NAME").rlike(f"(?i){phrase}")
+        (F.col(STATE) == F.lit(state)) & F.col("LEA_NAME").rlike(f"(?iu){phrase}")
     )
     return d.select(DISTRICT, "LEA_NAME", *SHARE_COLUMNS)
 
@@ -279,7 +279,7 @@ def districts_by_ids(spark: SparkSession, data_dir: str, ids: Iterable[str] | Da
     ``ids`` is a list of texts or a DataFrame of ids; either way a semi join.
     """
     wanted = key_table(spark, ids, DISTRICT)
-    d = _districts(spark, data_dir).join(broadcast_if_small(wanted), DISTRICT, "left_semi")
+    d = _districts(spark, data_dir).join(wanted, DISTRICT, "left_semi")
     return d.select(DISTRICT, STATE, "LEA_NAME", "ENROLLMENT_TOTAL", "REFERRALS_TOTAL", "REFERRALS_TOTAL_PER_THOUSAND", "FTE_LEO")
 
 

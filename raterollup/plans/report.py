@@ -25,13 +25,17 @@ def discipline_report_run(spark: SparkSession, data_dir: str, out_dir: str | Non
 
     def keep(name: str, df: DataFrame) -> DataFrame:
         path = f"{folder}/answers/{name}"
-        written = write_parquet(df, path)
-        outputs.append((name, path, written))
-        return written
+        table = write_parquet(df, path)
+        outputs.append((name, path, table))
+        return table
 
-    outputs.append(("meal_export_parse", folder, cleaning.meal_export_parse(spark, data_dir, out_dir=folder)))
-    outputs.append(("enrollment_clean", folder, cleaning.enrollment_clean(spark, data_dir, out_dir=folder)))
-    outputs.append(("referrals_clean", folder, cleaning.referrals_clean(spark, data_dir, out_dir=folder)))
+    def written(name: str, df: DataFrame) -> None:
+        files = df.inputFiles()
+        outputs.append((name, files[0].rsplit("/", 1)[0] if files else folder, df))
+
+    written("meal_export_parse", cleaning.meal_export_parse(spark, data_dir, out_dir=folder))
+    written("enrollment_clean", cleaning.enrollment_clean(spark, data_dir, out_dir=folder))
+    written("referrals_clean", cleaning.referrals_clean(spark, data_dir, out_dir=folder))
     keep("survey_key_audit", audits.survey_key_audit(spark, data_dir))
     keep("sentinel_audit", audits.sentinel_audit(spark, data_dir))
 
@@ -50,16 +54,21 @@ def discipline_report_run(spark: SparkSession, data_dir: str, out_dir: str | Non
         keep("states_ranked_native_disparity", questions.states_ranked_native_disparity(spark, data_dir))
         keep("states_ranked_disabled_share", questions.states_ranked_disabled_share(spark, data_dir))
         keep("states_alt_share_ranked", questions.states_alt_share_ranked(spark, data_dir))
+        keep("school_disproportion_share", questions.school_disproportion_share(spark, data_dir))
+        keep("lunch_share_coverage", questions.lunch_share_coverage(spark, data_dir))
+        keep("lunch_share_over_one", questions.lunch_share_over_one(spark, data_dir))
+        keep("alt_school_totals", questions.alt_school_totals(spark, data_dir))
+        keep("large_districts_without_officers", questions.large_districts_without_officers(spark, data_dir))
         keep("fallback_states", questions.fallback_states(spark, data_dir))
         keep("district_group_outliers", questions.district_group_outliers(spark, data_dir))
         keep("rate_by_enrollment_decile", questions.rate_by_enrollment_decile(spark, data_dir))
         keep("district_rate_regression", models.district_rate_regression(spark, data_dir))
-        outputs.append(("district_correlation_matrix", folder, models.district_correlation_matrix(spark, data_dir, folder)))
-        outputs.append(("school_correlation_matrix", folder, models.school_correlation_matrix(spark, data_dir, folder)))
-        outputs.append(("grade12_correlation_matrix", folder, models.grade12_correlation_matrix(spark, data_dir, folder)))
-        outputs.append(("top_decile_largest_districts", folder, exports.top_decile_largest_districts(spark, data_dir, out_dir=folder)))
-        outputs.append(("chart_export", folder, exports.chart_export(spark, data_dir, folder)))
-        outputs.append(("formatted_state_export", folder, exports.formatted_state_export(spark, data_dir, folder)))
+        written("district_correlation_matrix", models.district_correlation_matrix(spark, data_dir, folder))
+        written("school_correlation_matrix", models.school_correlation_matrix(spark, data_dir, folder))
+        written("grade12_correlation_matrix", models.grade12_correlation_matrix(spark, data_dir, folder))
+        written("top_decile_largest_districts", exports.top_decile_largest_districts(spark, data_dir, out_dir=folder))
+        written("chart_export", exports.chart_export(spark, data_dir, folder))
+        written("formatted_state_export", exports.formatted_state_export(spark, data_dir, folder))
         tables = exports.level_tables_export(spark, data_dir, folder)
     summary = exports.written_summary(spark, outputs)
     return summary.unionByName(tables).orderBy(F.col("output"))

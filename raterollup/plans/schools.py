@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from raterollup.operators.joins import broadcast_if_small, key_table, merge_on_key
+from raterollup.operators.joins import key_table, merge_on_key
 from raterollup.plans import school
 from raterollup.sources import meals
 from raterollup.sources.survey import KEY, SHARED_ATTRIBUTES, Tables
@@ -122,12 +122,12 @@ def schools_in_key_list(spark: SparkSession, data_dir: str, keys: Iterable[str]
     """Look-up rows for every listed key that names a school; repeats in the list do not repeat rows.
 
     ``keys`` is a list of texts or, for a long list, a DataFrame of keys. It
-    becomes a one-column table joined as a semi join: broadcast when its size
-    is proven small, a shuffle join otherwise.
+    becomes a one-column table joined as a semi join, which Spark broadcasts
+    when it is small.
     """
     wanted = key_table(spark, keys, KEY)
     rows = school.school_metrics(spark, data_dir)
-    return rows.join(broadcast_if_small(wanted), KEY, "left_semi").select(*LOOKUP_COLUMNS)
+    return rows.join(wanted, KEY, "left_semi").select(*LOOKUP_COLUMNS)
 
 
 def enrollment_source_gap(spark: SparkSession, data_dir: str) -> DataFrame:

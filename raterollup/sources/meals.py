@@ -10,8 +10,8 @@ Everything is column expressions on the line table: the field split is a
 regular expression matching one quoted or unquoted field after each comma, so
 a line is parsed inside whole-stage code without a Python round trip. The only
 cross-line information, where each file's data block ends, is one row per file
-and is joined back with a size-checked broadcast, so the largest file is never
-gathered into one task.
+and is joined back; Spark broadcasts it when it is small, so the largest file is
+not gathered into one task.
 """
 
 from __future__ import annotations
@@ -25,7 +25,6 @@ from raterollup.functions.cleaning import (
     parse_count,
     strip_spreadsheet_wrapper,
 )
-from raterollup.operators.joins import broadcast_if_small
 
 HEADER_LINE = 7
 N_FIELDS = 12
@@ -33,7 +32,9 @@ N_FIELDS = 12
 # One CSV field after a comma: a double-quoted value (doubled quotes inside) or
 # anything up to the next comma. Matched over "," + line, every match starts at
 # its own comma, so empty fields are kept and the scan is linear in the line.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# Possessive repeats keep the matcher's stack flat however long a field is; text
+# after a closing quote makes the field an unquoted one, so none of it is lost.
+FIELD_PATTERN = r',("[^"]*+(?:""[^"]*+)*+"(?=,|$)|[^,]*)'
 
 # Output names of fields 3-12, in field order.
 TEXT_FIELDS = (("LEA_STATE_NAME", 3), ("SCH_NAME", 4), ("COMBOKEY", 5), ("LEA_NAME", 6), ("LEAID", 7))
@@ -76,7 +77,7 @@ def field(parts: Column, i: int) -> Column:
     return strip_spreadsheet_wrapper(unquote(F.try_element_at(parts, F.lit(i))))
 
 
-def data_lines(lines: DataFrame, max_files: int = 100_000) -> DataFrame:
+def data_lines(lines: DataFrame) -> DataFrame:
     """Lines after the header of each file up to (excluding) its first blank line."""
     after_header = F.col("line_no") > HEADER_LINE
     ends = (
@@ -84,7 +85,6 @@ def data_lines(lines: DataFrame, max_files: int = 100_000) -> DataFrame:
         .groupBy("file_name")
         .agg(F.min("line_no").alias("_data_end"))
     )
-    ends = broadcast_if_small(ends, max_files)
     return (
         lines.where(after_header & ~is_blank(F.col("line")))
         .join(ends, on="file_name", how="left")

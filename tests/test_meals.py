@@ -51,3 +51,11 @@ def test_rejects_and_audit(spark):
     assert audit["n_lines"] == len(LINES)
     assert audit["n_data"] == 4 and audit["n_short"] == 1 and audit["n_repeated"] == 1 and audit["n_keys"] == 3
     assert audit["header_ok"] is True
+
+
+def test_long_and_half_quoted_fields(spark):
+    long = "x" * 200_000
+    lines = [*LINES[:7], f'A,Alpha,ALPHA,"{long}",="010000500870"', 'B,Alpha,ALPHA,"A" School,="010000500871"', 'C,Alpha,ALPHA,"say ""hi"", you",="010000500872"']
+    frame = spark.createDataFrame([("f", i + 1, s) for i, s in enumerate(lines)], "file_name string, line_no bigint, line string")
+    names = {r["COMBOKEY"]: r["SCH_NAME"] for r in meals.parsed_lines(frame).collect()}
+    assert names == {"010000500870": long, "010000500871": '"A" School', "010000500872": 'say "hi", you'}
