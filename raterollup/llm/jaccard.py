@@ -157,15 +157,20 @@ def _crowded(regions: DataFrame, labels: DataFrame | None = None) -> DataFrame:
 
     Adds the number of points there, each point's component, and whether that is
     the region's major one. Pairs within a component need no test, so pivots are
-    taken from the others.
+    taken from the others. Of regions with the same points one is enough: near copies
+    share many rare shingles, and so as many regions.
     """
     if labels is not None:
         regions = regions.distinct().join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     else:
         regions = regions.withColumn("component", F.col("id"))
-    sizes = regions.groupBy("region", "component").agg(F.count("*").alias("own"))
-    counted = sizes.groupBy("region").agg(F.sum("own").alias("points"), F.count("*").alias("components"), F.max(F.struct("own", "component")).alias("top"))
-    crowded = regions.join(counted.where("components > 1"), "region")
+    prints = (F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"print{k}") for k in (1, 2))
+    sizes = regions.groupBy("region", "component").agg(F.count("*").alias("own"), *prints)
+    counted = sizes.groupBy("region").agg(
+        F.sum("own").alias("points"), F.count("*").alias("components"), F.max(F.struct("own", "component")).alias("top"), *(F.bit_xor(f"print{k}").alias(f"print{k}") for k in (1, 2))
+    )
+    different = counted.where("components > 1").groupBy("points", "print1", "print2").agg(F.min("region").alias("region"), F.first("top").alias("top"))
+    crowded = regions.join(different.select("region", "points", "top"), "region")
     return crowded.select("region", "id", "points", "component", ((F.col("component") == F.col("top.component")) & (F.col("top.own") > 1)).alias("major"))
 
 
