@@ -93,7 +93,7 @@ def split(texts: pa.Array, table: np.ndarray = SPACED) -> Words:
 def hashes(words: Words, seed: int = 1) -> np.ndarray:
     """A 64-bit hash of each word, taken eight bytes at a time."""
     lengths = words.end - words.begin
-    out = mix(lengths.astype(np.uint64) + np.uint64(seed) * _MULTIPLIER)
+    out = mix(lengths.astype(np.uint64) + np.uint64(seed * int(_MULTIPLIER) % (1 << 64)))
     padded = np.concatenate((words.data, np.zeros(8, np.uint8)))
     eights = np.ndarray(len(words.data) + 1, np.dtype("<u8"), padded, strides=(1,))
     left, at, row = lengths, words.begin, slice(None)
