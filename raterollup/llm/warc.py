@@ -15,7 +15,7 @@ from __future__ import annotations
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession, Window
 
-from raterollup.operators.storage import cut_lineage
+from raterollup.llm import sift
 
 MAGIC = "WARC/1.0\r\n"
 END = "\r\n\r\n"
@@ -93,18 +93,24 @@ def _payload(body: str) -> list:
 def reachable(links: DataFrame) -> DataFrame:
     """The (file, at) that the links (file, at, next) reach from 0 in each file, by pointer jumping.
 
-    After round k the first 2^k records of each chain are known and each pointer
-    leads 2^k records on, so a file of n records takes log2(n) rounds.
+    Candidates that each lead to the next one in the file form a run, and a run begins
+    anew wherever a link from further back lands. So links between runs end at the first
+    candidate of a run, and only runs take part in the jumps. After round k the first 2^k runs
+    of each chain are known and each pointer leads 2^k runs on.
     """
-    jump = cut_lineage(links.where("next is not null"))
-    known = jump.where("at = 0").select("file", "at")
-    while True:
-        ahead = known.join(jump, ["file", "at"]).select("file", F.col("next").alias("at"))
-        known = cut_lineage(known.union(ahead.join(links.select("file", "at"), ["file", "at"], "left_semi")))
+    keep, by = sift.Tables(links.sparkSession, "chain"), Window.partitionBy("file").orderBy("at")
+    placed = links.withColumns({"follows": F.lag("next").over(by).eqNullSafe(F.col("at")), "leads": F.lead("at").over(by).eqNullSafe(F.col("next"))})
+    landings = placed.where("not leads and next is not null").select("file", F.col("next").alias("at")).distinct().withColumn("landing", F.lit(True))
+    first = F.when(~F.col("follows") | F.col("landing").isNotNull(), F.col("at"))
+    runs = keep(placed.join(landings, ["file", "at"], "left").select("file", "at", "next", F.max(first).over(by).alias("run")))
+    ends = keep(runs.groupBy("file", F.col("run").alias("at")).agg(F.max_by("next", "at").alias("next")))
+    known = ends.where("at = 0").select("file", "at")
+    jump = keep(ends.join(ends.select("file", F.col("at").alias("next")), ["file", "next"], "left_semi").select("file", "at", "next"))
+    while not jump.isEmpty():
+        known = keep(known.union(known.join(jump, ["file", "at"]).select("file", F.col("next").alias("at"))))
         further = jump.select("file", F.col("at").alias("next"), F.col("next").alias("far"))
-        jump = cut_lineage(jump.join(further, ["file", "next"]).select("file", "at", F.col("far").alias("next")))
-        if jump.isEmpty():
-            return known
+        jump = keep(jump.join(further, ["file", "next"]).select("file", "at", F.col("far").alias("next")))
+    return runs.join(known.select("file", F.col("at").alias("run")), ["file", "run"], "left_semi").select("file", "at")
 
 
 def read(spark: SparkSession, folder: str, key_type: str = "long") -> DataFrame:
@@ -112,14 +118,15 @@ def read(spark: SparkSession, folder: str, key_type: str = "long") -> DataFrame:
 
     A revisit's payload is that of the record it refers to.
     """
-    found = cut_lineage(_offsets(candidates(_pieces(spark, folder))))
+    keep = sift.Tables(spark, "archive-chain")
+    found = keep(_offsets(candidates(_pieces(spark, folder))))
     links = found.where("at >= 0").select("file", "at", (F.col("at") + F.col("span")).alias("next"))
     chain = found.join(reachable(links), ["file", "at"], "left_semi")
     records = chain.where("whole")
     split = chain.where("not whole and span is not null").select("file", "at", "begin", "content", "span", "record_type", "id", "refers_to")
     if not split.isEmpty():
         records = records.select(*(columns := ["record_type", "id", "refers_to", "payload_bytes", "payload_digest"])).union(_joined(spark, folder, split).select(*columns))
-    records = cut_lineage(records.select(F.col("id").cast(key_type), "record_type", F.col("refers_to").try_cast(key_type).alias("refers_to"), "payload_bytes", "payload_digest"))
+    records = keep(records.select(F.col("id").cast(key_type), "record_type", F.col("refers_to").try_cast(key_type).alias("refers_to"), "payload_bytes", "payload_digest"))
     held = records.where("record_type = 'response'").join(records.where("refers_to is not null").select(F.col("refers_to").alias("id")).distinct(), "id", "left_semi")
     held = held.groupBy(F.col("id").alias("refers_to")).agg(F.max("payload_bytes").alias("bytes"), F.max("payload_digest").alias("digest"))
     return records.join(held, "refers_to", "left").select(

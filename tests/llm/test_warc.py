@@ -1,4 +1,5 @@
 import hashlib
+import random
 import re
 
 import pytest
@@ -59,3 +60,18 @@ def test_chain_stops_at_the_first_gap(spark, n):
     links = [("f", 10 * i, 10 * i + (10 if i != n - 1 else 7)) for i in range(n + 3)] + [("g", 5, 10)]
     got = warc.reachable(spark.createDataFrame(links, "file string, at long, next long")).collect()
     assert sorted(r.at for r in got) == [10 * i for i in range(n)] and {r.file for r in got} == {"f"}
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_chain_equals_a_walk_from_the_start(spark, seed):
+    dice, want, links = random.Random(seed), set(), []
+    for file in "fgh":
+        places = sorted(dice.sample(range(1, 400), 80))
+        ahead = {at: dice.choice((places + [999])[k : k + 3]) if dice.random() < 0.98 else None for k, at in enumerate([0, *places])}
+        links += [(file, at, to) for at, to in ahead.items()]
+        at = 0
+        while at in ahead:
+            want.add((file, at))
+            at = ahead[at]
+    got = warc.reachable(spark.createDataFrame(links, "file string, at long, next long")).collect()
+    assert {(r.file, r.at) for r in got} == want and len(got) == len(want)
