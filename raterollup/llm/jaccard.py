@@ -6,7 +6,10 @@ The join works in the metric space of shingle sets, in three steps:
 2. The first regions belong to single shingles as pivots. Unrelated texts are all
    at distance 1 from each other, so documents can't serve as pivots for the whole
    space. A point lies in the region of its rarest shingle, and within the window
-   of as many next-rarest ones as two points in reach can differ by.
+   of as many next-rarest ones as two points in reach can differ by. Two points first
+   meet in the region of their rarest common shingle. All that is rarer in one of them
+   is missing in the other, so in the smaller one little may be rarer: it is *early*
+   there. Regions without an early point hold no links.
 3. Within a region, documents are the pivots. Each point goes to the cells of the
    pivots near it, and also to those that the triangle inequality can't rule out
    for a partner. Cells are divided again until they are small, or hold one
@@ -68,7 +71,7 @@ def _rarity(docs: DataFrame, n: int) -> np.ndarray:
 
 
 def _points(docs: DataFrame, n: int, percent: int, kind: str) -> DataFrame:
-    """A row per document: size and digest of its set, and the pivots of the first regions it belongs to."""
+    """A row per document: size and digest of its set, and the pivots of the first regions it belongs to, rarest first."""
     level = np.minimum(_rarity(docs, n), (1 << 19) - 1).astype(np.uint64) << np.uint64(44)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -77,7 +80,7 @@ def _points(docs: DataFrame, n: int, percent: int, kind: str) -> DataFrame:
         for own in sets:
             reach = len(own) + (-percent * len(own) // 100) + 1 if len(own) else 0  # all but the least overlap, and one
             rank = level[own >> np.uint64(64 - SKETCH_BITS)] | (own & np.uint64((1 << 44) - 1))
-            pivots.append(np.partition(rank, reach - 1)[:reach] if 0 < reach < len(own) else rank)
+            pivots.append(np.sort(np.partition(rank, reach - 1)[:reach] if 0 < reach < len(own) else rank))
             digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
         flat = np.concatenate(pivots).view(np.int64) if pivots else np.zeros(0, np.int64)
         return pa.RecordBatch.from_arrays(
@@ -121,28 +124,26 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, small: int =
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     points = keep(_points(docs, n, percent, kind))
     distinct = points.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("pivots").alias("pivots"), F.first("n").alias("n"))
-    spread = distinct.where("id is not null").select(F.explode("pivots").alias("region"), "id", "n")
-    by_size = Window.partitionBy("region").orderBy("n")  # a partner's set is nearly as large, so only neighbours in size matter
-    fits = (100 * F.lag("n").over(by_size) >= percent * F.col("n")) | (100 * F.col("n") >= percent * F.lead("n").over(by_size))
-    regions = keep(spread.withColumn("fits", fits).where("fits").select("region", "id"))
+    spread = distinct.where("id is not null").select(F.posexplode("pivots").alias("rarer", "region"), "id", "n")
+    spread = spread.select("region", "id", "n", (100 * (F.col("n") - F.col("rarer")) >= percent * (F.col("n") + F.col("rarer"))).alias("early"))
+    by_size = Window.partitionBy("region").orderBy("n", F.desc("early"))  # a partner's set is nearly as large, so only neighbours in size matter
+    smaller = F.when(F.col("early"), F.lag("n").over(by_size)).otherwise(F.max(F.when(F.col("early"), F.col("n"))).over(by_size))
+    fits = (100 * smaller >= percent * F.col("n")) | (F.col("early") & (100 * F.col("n") >= percent * F.lead("n").over(by_size)))
+    regions = keep(spread.withColumn("fits", fits).where("fits").select("region", "id", "early"))
     regions = keep(_crowded(regions))
     sets = keep(_sets(docs, regions.select("id").distinct(), n, kind))
-    links, labels, pivots = None, None, 1
+    labels, pivots = None, 1
     while not regions.isEmpty():
         few, large = regions.where(F.col("points") <= small), regions.where(F.col("points") > small)
-        one, two = (few.select("region", F.col("id").alias(x), F.col("component").alias(f"c{x}")) for x in "ab")
-        pairs = one.join(two, "region").where("a < b and ca != cb").select("a", "b")
+        one, two = (few.select("region", F.col("id").alias(x), F.col("component").alias(f"c{x}"), F.col("early").alias(f"e{x}")) for x in "ab")
+        pairs = one.join(two, "region").where("a < b and ca != cb and (ea or eb)").select("a", "b")
         part = F.pmod(F.hash("id"), F.lit(pivots)).alias("part")
-        chosen = keep(large.where("not major").groupBy("region", part).agg(F.min("id").alias("a")).select("region", "a"))
-        reach = large.select("region", F.col("id").alias("b")).join(chosen, "region").where("a != b")
+        chosen = keep(large.where("pivotal").groupBy("region", part).agg(F.min("id").alias("a")).select("region", "a"))
+        reach = large.select("region", F.col("id").alias("b"), "early").join(chosen, "region").where("a != b")
         tested = keep(_distances(pairs.union(reach.select("a", "b")), sets, percent))
-        new = tested.where("linked").select("a", "b")
-        new = new if links is None else new.join(links, ["a", "b"], "left_anti")
-        if not new.isEmpty():
-            links = new if links is None else links.union(new)
-            labels = sift.components(links, keep)
+        labels = _linked(tested.where("linked").select("a", "b"), labels, keep)
         regions = keep(_crowded(_cells(reach, chosen, tested, 1 - percent / 100), labels))
-        pivots *= 4
+        pivots *= 16
     first = points.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"))
     out = points.select("id", "n", "digest").join(first, "digest", "left")
     if labels is not None:
@@ -152,26 +153,45 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, small: int =
     return out.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component"))
 
 
-def _crowded(regions: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    """The rows of regions that still hold points of two components or more.
+def _linked(links: DataFrame, labels: DataFrame | None, keep: sift.Tables) -> DataFrame | None:
+    """The components (id, component) after ``links`` (a, b) are added; only links between components count."""
+    if labels is None:
+        return None if links.isEmpty() else sift.components(links, keep)
+    for end in "ab":
+        links = links.join(labels.withColumnRenamed("id", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
+    links = keep(links.select("a", "b").where("a != b").distinct())
+    if links.isEmpty():
+        return labels
+    merged = sift.components(links, keep)
+    moved = labels.join(merged.select(F.col("id").alias("component"), F.col("component").alias("to")), "component", "left").select("id", F.coalesce("to", "component").alias("component"))
+    return keep(moved.union(merged.join(labels, "id", "left_anti").select("id", "component")))
+
 
-    Adds the number of points there, each point's component, and whether that is
-    the region's major one. Pairs within a component need no test, so pivots are
-    taken from the others. Of regions with the same points one is enough: near copies
-    share many rare shingles, and so as many regions.
+def _crowded(regions: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+    """The rows of regions that still hold points of two components or more, one of them early.
+
+    Adds the number of points there, each point's component, and whether it can be a
+    pivot. Pairs within a component need no test, nor do pairs without an early point.
+    So pivots are either the early points or those outside the region's major component,
+    whichever are fewer. Of regions with the same points one is enough: near copies
+    share many rare shingles, and so as many regions. Of the first regions that with the
+    rarest shingle stays, where every point is early that is so in any of the others.
     """
     if labels is not None:
         regions = regions.distinct().join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     else:
         regions = regions.withColumn("component", F.col("id"))
-    prints = (F.bit_xor(F.xxhash64("id", F.lit(k))).alias(f"print{k}") for k in (1, 2))
-    sizes = regions.groupBy("region", "component").agg(F.count("*").alias("own"), *prints)
+    member = ["id"] if labels is None else ["id", "early"]
+    prints = (F.bit_xor(F.xxhash64(*member, F.lit(k))).alias(f"print{k}") for k in (1, 2))
+    sizes = regions.groupBy("region", "component").agg(F.count("*").alias("own"), F.count_if("early").alias("early"), *prints)
     counted = sizes.groupBy("region").agg(
-        F.sum("own").alias("points"), F.count("*").alias("components"), F.max(F.struct("own", "component")).alias("top"), *(F.bit_xor(f"print{k}").alias(f"print{k}") for k in (1, 2))
+        F.sum("own").alias("points"), F.sum("early").alias("n_early"), F.count("*").alias("components"), F.max(F.struct("own", "component")).alias("top"),
+        *(F.bit_xor(f"print{k}").alias(f"print{k}") for k in (1, 2)),
     )
-    different = counted.where("components > 1").groupBy("points", "print1", "print2").agg(F.min("region").alias("region"), F.first("top").alias("top"))
-    crowded = regions.join(different.select("region", "points", "top"), "region")
-    return crowded.select("region", "id", "points", "component", ((F.col("component") == F.col("top.component")) & (F.col("top.own") > 1)).alias("major"))
+    different = counted.where("components > 1").groupBy("points", "print1", "print2").agg(F.min_by(F.struct("region", "top", "n_early"), "region").alias("x")).select("points", "x.*")
+    crowded = regions.join(different.where("n_early > 0"), "region")
+    outside = F.col("component") != F.col("top.component")
+    return crowded.select("region", "id", "early", "points", "component", F.when(F.col("n_early") <= F.col("points") - F.col("top.own"), F.col("early")).otherwise(outside).alias("pivotal"))
 
 
 def _cells(reach: DataFrame, chosen: DataFrame, tested: DataFrame, radius: float) -> DataFrame:
@@ -186,6 +206,6 @@ def _cells(reach: DataFrame, chosen: DataFrame, tested: DataFrame, radius: float
     pivots = chosen.select("region", F.col("a").alias("b"))
     close = at.where("near and a < b").join(pivots, ["region", "b"], "left_semi").select("region", F.col("b").alias("a")).distinct()
     others = at.join(pivots, ["region", "b"], "left_anti").join(close.withColumn("close", F.lit(True)), ["region", "a"], "left").withColumn("apart", F.col("close").isNull())
-    cells = others.where("near and apart").select(F.xxhash64("region", "a").alias("region"), F.col("b").alias("id"))
-    outer = others.groupBy("region", "b").agg(F.min(F.when(F.col("apart"), F.col("distance"))).alias("nearest")).where(F.col("nearest") > edge)
-    return cells.union(outer.select(F.xxhash64("region", F.lit("outer")).alias("region"), F.col("b").alias("id")))
+    cells = others.where("near and apart").select(F.xxhash64("region", "a").alias("region"), F.col("b").alias("id"), "early")
+    outer = others.groupBy("region", "b", "early").agg(F.min(F.when(F.col("apart"), F.col("distance"))).alias("nearest")).where(F.col("nearest") > edge)
+    return cells.union(outer.select(F.xxhash64("region", F.lit("outer")).alias("region"), F.col("b").alias("id"), "early"))
