@@ -9,7 +9,9 @@
    adjacent ones join to maximal repeats.
 
 No pair of documents is ever formed: anchors and windows are grouped by their
-hashes, and each group only yields its least key.
+hashes, and each group only yields its least key. Groups are aggregated before they
+are shuffled, and the places of a very common passage are joined to its one row, a
+join that Spark can split over many tasks.
 
 Defined results: words are runs of characters other than ASCII white space, with
 case and punctuation. A null or empty text, or one with fewer words than a window,
@@ -24,7 +26,7 @@ import hashlib
 import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 
 from raterollup.llm import sift
 from raterollup.llm import words as W
@@ -109,19 +111,24 @@ def _windows(seeded: DataFrame, length: int, kind: str) -> DataFrame:
     return W.map_texts(seeded, work, f"one long, two int, id {kind}, at int")
 
 
+def _shared(places: DataFrame, *by: str) -> DataFrame:
+    """The values of ``by`` that occur in more than one document, with the least key among these."""
+    return places.groupBy(*by).agg(F.min("id").alias("least"), F.max("id").alias("most")).where("least < most").drop("most")
+
+
 def repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str = "text") -> DataFrame:
     """A row per document with repeats: ``id`` and ``starts``, the first words of its repeated windows."""
     keep, kind = sift.Tables(docs.sparkSession, "repeats"), docs.schema[key].dataType.simpleString()
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     wholes = _wholes(docs, kind).where(F.col("n") >= length)
     copies = keep(wholes.join(wholes.groupBy("digest").agg(F.min("id").alias("first")), "digest").where("id > first").select("id", "n").distinct())
-    spread = lambda *by: (F.min("id").over(Window.partitionBy(*by)), F.max("id").over(Window.partitionBy(*by)))
-    least, most = spread("anchor")
-    shared = _anchors(docs, length, kind).select("id", "at", least.alias("least"), most.alias("most")).where("least < most")
-    seeds = keep(shared.groupBy("id").agg(F.collect_list("at").alias("seeds")).join(copies, "id", "left_anti"))
-    seeded = docs.where(sift.may_hold(seeds)).join(seeds, "id")
-    least, _ = spread("one", "two")
-    found = _windows(seeded, length, kind).select("id", "at", least.alias("least")).where("id > least").groupBy("id").agg(F.collect_set("at").alias("starts"))
+    anchors = keep(_anchors(docs, length, kind))
+    shared = keep(_shared(anchors, "anchor").select("anchor"))
+    places = anchors.where(sift.may_hold(shared, "anchor")).join(shared, "anchor", "left_semi")
+    seeds = keep(places.groupBy("id").agg(F.collect_list("at").alias("seeds")).join(copies, "id", "left_anti"))
+    windows = keep(_windows(docs.where(sift.may_hold(seeds)).join(seeds, "id"), length, kind))
+    later = windows.join(_shared(windows, "one", "two"), ["one", "two"]).where("id > least")
+    found = later.groupBy("id").agg(F.collect_set("at").alias("starts"))
     return keep(found.union(copies.select("id", F.expr(f"sequence(0, n - {length})"))))
 
 
