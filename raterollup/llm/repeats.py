@@ -60,7 +60,8 @@ def _inside(first: np.ndarray, total: int, n: int) -> np.ndarray:
     return np.arange(total) + n <= ends[:total]
 
 
-def _anchors(docs: DataFrame, length: int, kind: str) -> DataFrame:
+def _anchors(docs: DataFrame, length: int, kind: str, among: np.ndarray | None = None) -> DataFrame:
+    """The anchors of each text and where they stand; with a bitmap ``among`` only those that it may hold."""
     n = min(SEED, length)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -69,6 +70,8 @@ def _anchors(docs: DataFrame, length: int, kind: str) -> DataFrame:
         grams[~_inside(found.first, len(grams), n)] = np.iinfo(np.uint64).max
         at = winnow(grams, length - n + 1)
         at = at[grams[at] != np.iinfo(np.uint64).max]
+        if among is not None:
+            at = at[sift.marked(among, (grams[at] & np.uint64((1 << sift.BITS) - 1)).astype(np.int64))]
         doc = np.searchsorted(found.first, at, side="right") - 1
         return pa.RecordBatch.from_arrays([pa.array(grams[at].view(np.int64)), batch.column("id").take(pa.array(doc)), pa.array(at - found.first[doc], pa.int32())], ["anchor", "id", "at"])
 
@@ -122,12 +125,12 @@ def repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str =
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     wholes = _wholes(docs, kind).where(F.col("n") >= length)
     copies = keep(wholes.join(wholes.groupBy("digest").agg(F.min("id").alias("first")), "digest").where("id > first").select("id", "n").distinct())
-    anchors = keep(_anchors(docs, length, kind))
-    shared = keep(_shared(anchors, "anchor").select("anchor"))
-    places = anchors.where(sift.may_hold(shared, "anchor")).join(shared, "anchor", "left_semi")
+    shared = keep(_shared(_anchors(docs, length, kind), "anchor").select("anchor"))
+    low_bits = F.col("anchor").bitwiseAND((1 << sift.BITS) - 1).cast("int")
+    places = _anchors(docs, length, kind, sift.bitmap(shared, low_bits)).join(shared, "anchor", "left_semi")
     seeds = keep(places.groupBy("id").agg(F.collect_list("at").alias("seeds")).join(copies, "id", "left_anti"))
     windows = keep(_windows(docs.where(sift.may_hold(seeds)).join(seeds, "id"), length, kind))
-    later = windows.join(_shared(windows, "one", "two"), ["one", "two"]).where("id > least")
+    later = windows.join(keep(_shared(windows, "one", "two")), ["one", "two"]).where("id > least")
     found = later.groupBy("id").agg(F.collect_set("at").alias("starts"))
     return keep(found.union(copies.select("id", F.expr(f"sequence(0, n - {length})"))))
 

@@ -34,9 +34,9 @@ def slot(key: str | Column) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(1 << BITS)).cast("int")
 
 
-def bitmap(keys: DataFrame, key: str = "id") -> np.ndarray:
-    """Marks the slot of every key. A fixed 2 MB comes to the Spark driver."""
-    at = slot(key)
+def bitmap(keys: DataFrame, at: Column | None = None) -> np.ndarray:
+    """Marks the slot of every key, that of ``id`` unless ``at`` gives another. A fixed 2 MB comes to the Spark driver."""
+    at = slot("id") if at is None else at
     rows = keys.select(F.shiftright(at, _BLOCK).alias("block"), at.bitwiseAND((1 << _BLOCK) - 1).cast("long").alias("bit"))
     out = np.zeros((1 << (BITS - _BLOCK), 1 << (_BLOCK - 3)), np.uint8)
     for row in rows.groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")).collect():
@@ -50,7 +50,7 @@ def marked(bits: np.ndarray, slots: np.ndarray) -> np.ndarray:
 
 def may_hold(keys: DataFrame, key: str = "id") -> Column:
     """True for every row whose ``key`` is among ``keys``, and for few others."""
-    bits = bitmap(keys, key)
+    bits = bitmap(keys, slot(key))
 
     @F.pandas_udf("boolean")
     def test(slots):
