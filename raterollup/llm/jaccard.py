@@ -144,7 +144,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, small: int =
         labels = _linked(tested.where("linked").select("a", "b"), labels, keep)
         regions = keep(_crowded(_cells(reach, chosen, tested, 1 - percent / 100), labels))
         pivots *= 16
-    first = points.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first"))
+    first = keep(points.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first")))
     out = points.select("id", "n", "digest").join(first, "digest", "left")
     if labels is not None:
         out = out.join(labels.withColumnRenamed("id", "first"), "first", "left")

@@ -124,7 +124,7 @@ def repeats(docs: DataFrame, length: int = 50, key: str = "doc_id", text: str =
     keep, kind = sift.Tables(docs.sparkSession, "repeats"), docs.schema[key].dataType.simpleString()
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     wholes = _wholes(docs, kind).where(F.col("n") >= length)
-    copies = keep(wholes.join(wholes.groupBy("digest").agg(F.min("id").alias("first")), "digest").where("id > first").select("id", "n").distinct())
+    copies = keep(wholes.join(keep(wholes.groupBy("digest").agg(F.min("id").alias("first"))), "digest").where("id > first").select("id", "n").distinct())
     shared = keep(_shared(_anchors(docs, length, kind), "anchor").select("anchor"))
     low_bits = F.col("anchor").bitwiseAND((1 << sift.BITS) - 1).cast("int")
     places = _anchors(docs, length, kind, sift.bitmap(shared, low_bits)).join(shared, "anchor", "left_semi")
