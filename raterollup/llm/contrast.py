@@ -1,17 +1,20 @@
 """Cross-entropy difference of two language models, per document.
 
-A target model and a background model count the same character sequences and
-share one vocabulary: the bytes of UTF-8, letter case folded. Each predicts a
-byte from the ones before it. The score is the mean over a document's bytes of
-background loss less target loss, in bits: above 0 reads more like the target.
-
-The counts grow with the corpus and are never gathered in one place. Documents
-are dealt into blocks of bounded size, and each block gets only the counts of the
-sequences that it holds.
-
-Defined results: a null or empty text has no tokens and NULL losses and score.
-Repeated rows each get a row. Without any target text both models still work, the
-target one being uniform.
+A target model and a background model count the same sequences of one to three
+words and share one vocabulary, the words of all documents. Each predicts a word from
+the two before it and backs off to shorter sequences where it saw little. The score is
+the mean over a document's words of background loss less target loss, in bits: above 0
+reads more like the target. A document's own words are taken out of both models while it
+is scored; otherwise they would know its rare sequences from the document itself.
+
+The counts grow with the corpus and are never gathered in one place. Documents are dealt
+into blocks of bounded size and sequences into as many shards. Each block sends each
+shard its sorted sequences with their counts, and gets the totals back in the same order.
+Sequences go by 56-bit hashes, of which only the steps from one to the next are sent.
+
+Defined results: words are runs of characters other than ASCII white space, A-Z folded.
+A null or empty text has no tokens and NULL losses and score. Repeated rows each get a
+row. Without any target text both models still work, the target one being uniform.
 """
 
 from __future__ import annotations
@@ -19,87 +22,144 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
+import zstandard
 from pyspark.sql import DataFrame
 
-from raterollup.llm import sift
 from raterollup.llm import words as W
 
-#: Bytes in a sequence; the last is predicted from the others.
-ORDER = 5
-BLOCK_BYTES = 8 << 20
-_FOLD = np.arange(256, dtype=np.uint8)
-_FOLD[65:91] += 32
-_FOLD[list(W.ASCII_SPACE)] = 32
-
-
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The sequence that ends at each byte, packed into an integer, and the number of bytes of each text."""
-    offsets, raw = W.utf8(texts)
-    sizes, lead = np.diff(offsets), ORDER - 1
-    at = np.arange(len(raw)) + lead * (np.repeat(np.arange(len(sizes)), sizes) + 1)
-    padded = np.zeros(len(raw) + lead * (len(sizes) + 1), np.uint64)
-    padded[at] = _FOLD[raw]
-    out = np.zeros(len(raw), np.uint64)
-    for back in range(lead, -1, -1):
-        out = (out << np.uint64(8)) | padded[at - back]
-    return out, sizes
-
-
-def _slices(table: pa.Table):
-    yield from W.pieces(iter(table.combine_chunks().to_batches()), "text")
-
-
-def _count(docs: pa.Table, target: pa.Table) -> pa.Table:
-    """The sequences of a block with their counts in all texts and in target texts."""
-    good = pa.compute.is_in(docs.column("id"), value_set=target.column("id").combine_chunks())
-    found, totals = [], []
-    for piece in _slices(docs.append_column("good", good)):
-        grams, sizes = _grams(piece.column("text"))
-        keys, which = np.unique(grams, return_inverse=True)
-        wanted = np.repeat(piece.column("good").to_numpy(zero_copy_only=False), sizes)
-        found.append(keys)
-        totals.append(np.stack((np.bincount(which, minlength=len(keys)), np.bincount(which, wanted, minlength=len(keys)).astype(np.int64))))
-    keys, which = np.unique(np.concatenate([*found, np.zeros(0, np.uint64)]), return_inverse=True)
-    totals = np.concatenate([*totals, np.zeros((2, 0), np.int64)], axis=1)
-    both = [np.bincount(which, row, minlength=len(keys)).astype(np.int64) for row in totals]
-    block = docs.column("block")[0].as_py() if docs.num_rows else 0
-    return pa.table({"block": pa.array(np.full(len(keys), block), pa.int64()), "gram": keys.view(np.int64), "seen": both[0], "good": both[1]})
+#: Words in the longest sequence; the last is predicted from the others.
+ORDER = 3
+#: How many observations the prediction from a shorter sequence counts for.
+BACK_OFF = 1.0
+BLOCK_BYTES = 4 << 20
+_SUMS = ("words", "tokens", "good_tokens")
+
+
+def _grams(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The sequences of each length that end at each word, the text of each word, and its place there.
+
+    Single words have odd hashes and longer sequences even ones. Where a text has too few
+    words before, the longest sequence that fits stands again.
+    """
+    grams, sizes = [np.zeros((ORDER, 0), np.uint64)], [np.zeros(0, np.int64)]
+    for piece in W.pieces(iter(docs.combine_chunks().to_batches()), "text"):
+        found = W.split(piece.column("text"), W.SPACED_LOWER)
+        words, own = W.hashes(found), np.diff(found.first)
+        place = np.arange(len(words)) - np.repeat(found.first[:-1], own)
+        rows = [(words >> np.uint64(8)) | np.uint64(1)]
+        for n in range(2, ORDER + 1):
+            rows.append(rows[-1].copy())
+            fits = np.flatnonzero(place >= n - 1)
+            rows[-1][fits] = (W.shingles(words, n, seed=n)[fits - n + 1] >> np.uint64(8)) & ~np.uint64(1)
+        grams.append(np.stack(rows))
+        sizes.append(own)
+    lengths = np.concatenate(sizes)
+    doc = np.repeat(np.arange(len(lengths)), lengths)
+    return np.concatenate(grams, axis=1), doc, np.arange(len(doc)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+
+
+def _each(place: np.ndarray) -> np.ndarray:
+    """Marks the sequences that are as long as their row says."""
+    return place >= np.arange(ORDER)[:, None]
+
+
+def _wanted(docs: pa.Table, ids: pa.ChunkedArray) -> np.ndarray:
+    return pa.compute.is_in(docs.column("id"), value_set=ids.combine_chunks().drop_null()).to_numpy()
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """Whole numbers in as few bytes each as the largest needs, first bytes first, compressed; the first byte says how many."""
+    width = -(-int(values.max(initial=1)).bit_length() // 8)
+    digits = values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return bytes([width]) + zstandard.compress(digits, 1)
+
+
+def _unpacked(column: pa.ChunkedArray) -> list[np.ndarray]:
+    out = []
+    for raw in column.to_pylist():
+        digits = np.frombuffer(zstandard.decompress(raw[1:]), np.uint8).reshape(raw[0], -1).T
+        out.append(np.zeros((len(digits), 8), np.uint8))
+        out[-1][:, : raw[0]] = digits
+    return [x.reshape(-1).view("<i8") for x in out]
+
+
+def _count(shards: int):
+    """A function that gives the sequences of a block, a row for every shard, with their counts in all texts and in target texts."""
+
+    def count(docs: pa.Table, target: pa.Table) -> pa.Table:
+        grams, doc, place = _grams(docs)
+        fits = _each(place)
+        keys, seen = np.unique(grams[fits], return_counts=True)
+        some, counts = np.unique(grams[fits & _wanted(docs, target.column("id"))[doc]], return_counts=True)
+        good = np.zeros(len(keys), np.int64)
+        good[np.searchsorted(keys, some)] = counts
+        ends = np.searchsorted((keys >> np.uint64(24)) * np.uint64(shards) >> np.uint64(32), np.arange(1, shards, dtype=np.uint64))
+        own = np.split(keys, ends)
+        steps = [np.diff(x, prepend=x[:1]) for x in own]
+        cut = [pa.array([_packed(x) for x in parts], pa.binary()) for parts in (steps, np.split(seen, ends), np.split(good, ends))]
+        start = [int(x[0]) if len(x) else 0 for x in own]
+        block = docs.column("block")[0].as_py() if docs.num_rows else None
+        out = pa.table([pa.array([block] * shards, pa.int64()), pa.array(np.arange(shards)), pa.array(start, pa.int64()), *cut], ["block", "shard", "start", "steps", "seen", "good"])
+        return out if docs.num_rows else out.slice(0, 0)
+
+    return count
+
+
+def _total(parts: pa.Table) -> pa.Table:
+    """The totals of a shard's sequences for each block, in the order in which the block sent them.
+
+    Each row also has the shard's numbers of distinct words, words, and words in target texts.
+    """
+    grams = [start + np.cumsum(x) for start, x in zip(parts.column("start").to_pylist(), _unpacked(parts.column("steps")))]
+    keys, which = np.unique(np.concatenate(grams), return_inverse=True)
+    ends, single = np.cumsum([len(x) for x in grams])[:-1], keys & 1 == 1
+    out, sums = [], [int(single.sum())]
+    for name in ("seen", "good"):
+        total = np.bincount(which, np.concatenate(_unpacked(parts.column(name))), minlength=len(keys)).astype(np.int64)
+        sums.append(int(total[single].sum()))
+        out.append(pa.array([_packed(x) for x in np.split(total[which], ends)], pa.binary()))
+    return pa.table([parts.column("block"), parts.column("shard"), *out, *(pa.array([x] * len(grams), pa.int64()) for x in sums)], ["block", "shard", "seen", "good", *_SUMS])
+
+
+def _losses(seen: np.ndarray, size: np.ndarray, vocabulary: int, place: np.ndarray) -> np.ndarray:
+    """Bits for each word, given how often its sequences stand in the other texts and how many words those have."""
+    chance = (seen[0] + BACK_OFF / max(1, vocabulary)) / (size + BACK_OFF)
+    for n in range(1, ORDER):
+        at = np.flatnonzero(place >= n)
+        chance[at] = (seen[n, at] + BACK_OFF * chance[at]) / (seen[n - 1, at - 1] + BACK_OFF)
+    return -np.log2(chance)
 
 
 def _score(docs: pa.Table, model: pa.Table) -> pa.Table:
-    order = np.argsort(keys := model.column("gram").to_numpy())
-    keys = keys[order].view(np.uint64)
-    bits = []
-    for count, context in (("seen", "seen_before"), ("good", "good_before")):
-        seen, before = model.column(count).to_numpy()[order], model.column(context).to_numpy()[order]
-        bits.append(-np.log2((seen + 1 / 256) / (before + 1)))
-    out = [[], [], []]
-    for piece in _slices(docs):
-        grams, sizes = _grams(piece.column("text"))
-        at, doc = np.searchsorted(keys, grams), np.repeat(np.arange(len(sizes)), sizes)
-        out[0].append(sizes)
-        for k in (0, 1):
-            with np.errstate(invalid="ignore"):
-                out[k + 1].append(np.bincount(doc, bits[k][at], minlength=len(sizes)) / np.where(sizes, sizes, np.nan))
-    tokens, background, target = (np.concatenate([*x, np.zeros(0)]) for x in out)
-    values = [pa.array(x, pa.float64(), from_pandas=True) for x in (background, target, background - target)]
-    return pa.table([docs.column("id"), pa.array(tokens.astype(np.int64)), *values], ["id", "tokens", "background_loss", "target_loss", "score"])
+    """The rows of ``model`` are the totals of the block's sequences from every shard, and target keys."""
+    grams, doc, place = _grams(docs)
+    sizes = np.bincount(doc, minlength=docs.num_rows)
+    parts = model.filter(pa.compute.is_valid(model.column("shard"))).sort_by("shard")
+    total = [np.concatenate([np.zeros(0, np.int64), *_unpacked(parts.column(name))]) for name in ("seen", "good")]
+    vocabulary, tokens, good_tokens = (pa.compute.sum(parts.column(name)).as_py() or 0 for name in _SUMS)
+    keys, at = np.unique(grams, return_inverse=True)
+    at = at.reshape(grams.shape)
+    _, pair, own = np.unique(np.where(_each(place), at, len(keys)) + doc * (len(keys) + 1), return_inverse=True, return_counts=True)
+    own = own[pair].reshape(grams.shape)
+    wanted, means = _wanted(docs, model.column("id"))[doc].astype(np.int64), []
+    for count, size, member in ((total[0], tokens, np.ones(len(doc), np.int64)), (total[1], good_tokens, wanted)):
+        bits = _losses(count[at] - own * member, size - sizes[doc] * member, vocabulary, place)
+        means.append(np.bincount(doc, bits, minlength=len(sizes)) / np.where(sizes, sizes, np.nan))
+    values = [pa.array(x, pa.float64(), from_pandas=True) for x in (*means, means[0] - means[1])]
+    return pa.table([docs.column("id"), pa.array(sizes, pa.int64()), *values], ["id", "tokens", "background_loss", "target_loss", "score"])
 
 
 def score(docs: DataFrame, target: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """A row per document: tokens, both losses in bits a token, and their difference; ``target`` holds keys."""
-    keep, kind = sift.Tables(docs.sparkSession, "contrast"), docs.schema[key].dataType.simpleString()
+    kind = docs.schema[key].dataType.simpleString()
     size = docs.agg(F.coalesce(F.sum(F.octet_length(text)), F.lit(0))).first()[0]
-    block = F.pmod(F.xxhash64("id"), F.lit(-(-size // BLOCK_BYTES) or 1)).alias("block")
+    blocks = -(-size // BLOCK_BYTES) or 1
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block")
     docs = docs.select(F.col(key).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")).select("*", block)
     wanted = target.select(F.col(key).alias("id")).distinct().select("*", block)
-    counts = keep(docs.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(_count, "block long, gram long, seen long, good long"))
-    total = counts.groupBy("gram").agg(F.sum("seen").alias("seen"), F.sum("good").alias("good"))
-    before = F.shiftright("gram", 8)
-    total = keep(total)
-    contexts = total.groupBy(before.alias("context")).agg(F.sum("seen").alias("seen_before"), F.sum("good").alias("good_before"))
-    model = total.withColumn("context", before).join(contexts, "context").drop("context")
-    slices = counts.select("block", "gram").join(model, "gram")
-    return docs.groupBy("block").cogroup(slices.groupBy("block")).applyInArrow(
+    counts = docs.groupBy("block").cogroup(wanted.groupBy("block")).applyInArrow(_count(blocks), "block long, shard long, start long, steps binary, seen binary, good binary")
+    totals = counts.groupBy("shard").applyInArrow(_total, "block long, shard long, seen binary, good binary, " + ", ".join(f"{name} long" for name in _SUMS))
+    model = totals.unionByName(wanted, allowMissingColumns=True)
+    return docs.groupBy("block").cogroup(model.groupBy("block")).applyInArrow(
         _score, f"id {kind}, tokens long, background_loss double, target_loss double, score double"
     ).withColumnRenamed("id", key)

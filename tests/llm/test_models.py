@@ -1,3 +1,8 @@
+import math
+from collections import Counter
+
+import pytest
+
 from raterollup.llm import contrast, resample
 
 
@@ -22,6 +27,42 @@ def test_loss_difference_tells_held_out_texts(spark, prose):
     assert contrast.score(docs.limit(0), target).count() == 0
 
 
+def test_loss_difference_sees_which_words_follow_each_other(spark, rng):
+    words = [f"mmmmm{x}mmmmm" for x in "abcdefghij"]  # only the middle differs, so no short run of letters spans two words
+    ordered = [(i, " ".join((words * 9)[i % 10 : i % 10 + 80])) for i in range(40)]
+    mixed = [(i, " ".join(rng.sample(words * 8, 80))) for i in range(40, 80)]
+    docs = spark.createDataFrame(ordered + mixed, "doc_id long, text string")
+    got = {r.doc_id: r.score for r in contrast.score(docs, docs.where("doc_id < 20").select("doc_id")).collect()}
+    assert min(got[i] for i in range(20, 40)) > max(got[i] for i in range(40, 80)) + 0.5
+
+
+def losses(rows, target):
+    """Both losses of each text, from the words of all the other texts."""
+    split, out = [(key, (text or "").lower().split()) for key, text in rows], []
+    vocabulary = len({w for _, words in split for w in words})
+    for i, (_, words) in enumerate(split):
+        both = []
+        for others in ([w for j, (_, w) in enumerate(split) if j != i], [w for j, (k, w) in enumerate(split) if j != i and k in target]):
+            seen, bits = Counter(tuple(w[a : a + n]) for w in others for n in (1, 2, 3) for a in range(len(w) - n + 1)), 0
+            for at in range(len(words)):
+                p = (seen[(words[at],)] + 1 / vocabulary) / (sum(map(len, others)) + 1)
+                for n in range(1, min(at, 2) + 1):
+                    p = (seen[tuple(words[at - n : at + 1])] + p) / (seen[tuple(words[at - n : at])] + 1)
+                bits -= math.log2(p)
+            both.append(bits / len(words) if words else None)
+        out.append((rows[i][0], len(words), *both))
+    return sorted(out)
+
+
+def test_losses_against_plain_counting(spark, prose, rng, monkeypatch):
+    monkeypatch.setattr(contrast, "BLOCK_BYTES", 500)
+    rows = [(i, prose(rng.randint(0, 30), ("ka", "Lo"))) for i in range(60)] + [(70, None), (71, "one"), (72, "ka lo"), (72, "ka lo")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = contrast.score(docs, docs.where("doc_id % 3 = 0").select("doc_id")).collect()
+    want = losses(rows, {key for key, _ in rows if key % 3 == 0})
+    assert sorted(tuple(r)[:4] for r in got) == [(k, n, *(x if x is None else pytest.approx(x) for x in both)) for k, n, *both in want]
+
+
 def test_resampling_prefers_the_target(spark, prose):
     docs, target = corpus(spark, prose)
     weighted = resample.weights(docs, target)
