@@ -2,7 +2,9 @@
 
 A text is encoded with one zstandard raw-content dictionary per language; the
 language whose dictionary gives the smallest result is chosen. The choice is
-rejected when the runner-up is nearly as small. Letter case is ignored.
+rejected when the runner-up is nearly as small. Letter case is ignored. Long texts are
+encoded in pieces, each with the dictionary anew, so that what the right dictionary
+saves grows with the text.
 
 Defined results: a null text, or one without any letter, is ``und`` with score 0
 and rejected; of languages that compress equally well the one learned from most
@@ -20,6 +22,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 
 UNDETERMINED = "und"
+#: Bytes of text encoded at a time.
+PIECE_BYTES = 1 << 14
 RESULT = "lang_pred string, score double, accepted boolean"
 
 
@@ -62,7 +66,8 @@ def identify(text: Column, dictionaries: dict[str, bytes], margin: float = 0.005
             if not value or not encoders or not any(map(str.isalpha, value)):
                 return UNDETERMINED, 0.0, False
             raw = value.lower().encode("utf-8", "replace")
-            sizes = [len(encoder.compress(raw)) for encoder in encoders]
+            pieces = [raw[at : at + PIECE_BYTES] for at in range(0, len(raw), PIECE_BYTES)]
+            sizes = [sum(len(encoder.compress(piece)) for piece in pieces) for encoder in encoders]
             least = min(sizes)
             best = sizes.index(least)
             score = 1 / sum(2.0 ** max(-1000, 8 * (least - size)) for size in sizes)

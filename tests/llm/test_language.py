@@ -19,6 +19,16 @@ def test_held_out_accuracy_and_odd_texts(spark, prose):
     assert got[4].lang_pred == "aa" and not got[5].accepted and got[5].lang_pred in learned
 
 
+def test_long_texts_are_accepted_like_short_ones(spark, prose, rng):
+    # Two invented languages of 3000 words each, in texts of several MB.
+    words = {"aa": prose(3000).split(), "bb": prose(3000, ("sch", "un", "ge", "ver", "ich", "ab", "zu", "ei")).split()}
+    text = lambda lang, n: " ".join(rng.choices(words[lang], k=n))
+    docs = spark.createDataFrame([(text(lang, 60), lang) for lang in ["aa", "bb"] * 100], "text string, lang string")
+    long = spark.createDataFrame([(text(lang, 500_000), lang) for lang in words], "text string, lang string")
+    found = long.select("lang", language.identify(F.col("text"), language.learn(docs)).alias("r")).select("lang", "r.*").collect()
+    assert all(r.lang == r.lang_pred and r.accepted for r in found)
+
+
 def test_nothing_learned(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     learned = language.learn(docs)
