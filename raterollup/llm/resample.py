@@ -25,6 +25,8 @@ from raterollup.llm import words as W
 BITS = 16
 #: The number of words and pairs that a weight stands for.
 LENGTH = 1000
+#: Bins that the ranks are counted in at a time.
+BINS = 4096
 
 
 def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -67,11 +69,37 @@ def weights(docs: DataFrame, target: DataFrame, smoothing: float = 1.0, key: str
     return W.map_texts(seeded, work, f"id {kind}, features long, weight double, noise long").withColumnRenamed("id", key)
 
 
+def _edge(drawn: DataFrame, k: int) -> tuple[float, int]:
+    """The ``k``-th largest rank_key, and how many of the rows that have it belong to the largest ``k``.
+
+    Each pass counts the rows in bins of equal width and goes on with the bin that holds the
+    edge, until all values there are equal. A pass returns at most ``BINS`` + 1 rows.
+    """
+    low, high = drawn.agg(F.min("rank_key"), F.max("rank_key")).first()
+    while low < high:
+        place = F.floor((F.col("rank_key") - low) / (high - low) * BINS).alias("bin")
+        found = drawn.where(F.col("rank_key").between(low, high)).groupBy(place).agg(F.count("*").alias("n"), F.min("rank_key").alias("low"), F.max("rank_key").alias("high"))
+        for row in sorted(found.collect(), key=lambda row: -row.bin):
+            if k <= row.n:
+                break
+            k -= row.n
+        low, high = row.low, row.high
+    return low, k
+
+
 def sample(weighted: DataFrame, share: float, seed: int = 0, key: str = "doc_id") -> DataFrame:
     """The largest ``share`` of rows by weight plus Gumbel noise, found by counting, not by one big sort."""
     uniform = (F.pmod(F.xxhash64("noise", F.lit(seed)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
     keep = sift.Tables(weighted.sparkSession, "resample")
     drawn = keep(weighted.withColumn("rank_key", F.col("weight") - F.log(-F.log(uniform))).drop("noise"))
     k = round(share * drawn.count())
-    edge = drawn.select(F.percentile("rank_key", 1 - share)).first()[0] if 0 < k else None
-    return drawn.where(F.lit(False) if edge is None else F.col("rank_key") >= edge)
+    if not k:
+        return drawn.limit(0)
+    edge, left = _edge(drawn, k)
+    last = None
+    for last, copies in drawn.where(F.col("rank_key") == edge).groupBy(key).count().orderBy(key).toLocalIterator():
+        left -= copies
+        if left <= 0:
+            break
+    first = F.col(key).isNull() if last is None else F.col(key).isNull() | (F.col(key) <= F.lit(last))
+    return drawn.where((F.col("rank_key") > edge) | ((F.col("rank_key") == edge) & first))

@@ -71,3 +71,14 @@ def test_resampling_prefers_the_target(spark, prose):
     assert sorted(drawn) == sorted(r.doc_id for r in resample.sample(weighted, 0.5).collect())
     assert resample.sample(weighted, 0).count() == 0 and resample.sample(weighted, 1).count() == 205
     assert resample.sample(resample.weights(docs.limit(0), target), 0.5).count() == 0
+
+
+def test_resampling_edge_is_exact_and_ties_go_by_key(spark, rng, monkeypatch):
+    monkeypatch.setattr(resample, "BINS", 4)
+    equal = spark.createDataFrame([(i, 1.0, 5) for i in range(10)], "doc_id long, weight double, noise long")
+    assert sorted(r.doc_id for r in resample.sample(equal, 0.3).collect()) == [0, 1, 2]
+    rows = [(i, rng.choice((0.0, 3.0, rng.gauss(0, 100))), i) for i in range(300)]
+    weighted = spark.createDataFrame(rows, "doc_id long, weight double, noise long").repartition(3)
+    ranked = sorted(resample.sample(weighted, 1).collect(), key=lambda r: -r.rank_key)
+    for share in (0.01, 0.37, 0.75):
+        assert {r.doc_id for r in resample.sample(weighted, share).collect()} == {r.doc_id for r in ranked[: round(share * 300)]}
