@@ -28,8 +28,9 @@ from pyspark.sql import DataFrame
 from raterollup.llm import sift
 from raterollup.llm import words as W
 
-#: Pieces that one island packs, about.
+#: Pieces that one island packs, about, and the least number of full sequences that a group's tokens make on average.
 GROUP = 2048
+FULL = 4
 ISLANDS = 3
 EPOCHS = 2
 
@@ -168,14 +169,15 @@ def pack(docs: DataFrame, tokenizer: str, capacity: int = 4096, end_token: int =
     keep = sift.Tables(docs.sparkSession, "packing")
     found = keep(pieces(docs, tokenizer, capacity, end_token, key, text).withColumn("row", F.monotonically_increasing_id()))
     rest = found.where(F.col("length") < capacity).select(F.col("row").alias("id"), "piece", "length")
-    placed, level, count = None, 0, rest.count()
+    size = lambda items: items.agg(F.count("*"), F.coalesce(F.sum("length"), F.lit(0))).first()
+    placed, level, (count, tokens) = None, 0, size(rest)
     while count:
-        groups = -(-count // GROUP)
+        groups = min(-(-count // GROUP), max(1, tokens // (FULL * capacity)))  # so some group fills more than the sequence dealt anew
         packed = keep(_packed(rest.withColumn("group", F.pmod(F.xxhash64("id", F.lit(level)), F.lit(groups))), capacity))
         if groups > 1:  # the emptiest sequence of each group is dealt anew
             fill = packed.groupBy("group", "bin").agg(F.sum("length").alias("fill")).groupBy("group").agg(F.min_by("bin", F.struct("fill", "bin")).alias("bin"))
             rest = keep(packed.join(fill, ["group", "bin"], "left_semi").select("id", "piece", "length"))
-            packed, count = packed.join(fill, ["group", "bin"], "left_anti"), rest.count()
+            packed, (count, tokens) = packed.join(fill, ["group", "bin"], "left_anti"), size(rest)
         else:
             count = 0
         named = packed.select(F.col("id").alias("row"), F.struct(F.lit(level).alias("level"), "group", "bin").alias("place"))

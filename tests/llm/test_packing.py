@@ -54,6 +54,14 @@ def test_packing_is_complete_and_tight(spark, prose, rng, monkeypatch):
     assert len(bins) <= -(-sum(r.length for r in got) // 256) + 2
 
 
+@needs_tokenizer
+def test_many_tiny_texts_end_up_in_one_sequence(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP", 40)
+    docs = spark.createDataFrame([(i, None if i % 2 else "") for i in range(200)], "doc_id long, text string")
+    got = packing.pack(docs, TOKENIZER, capacity=256).collect()
+    assert sorted(r.offset for r in got) == list(range(200)) and len({r.sequence_id for r in got}) == 1
+
+
 def test_crossover_keeps_every_item_once():
     dice = random.Random(5)
     lengths = [dice.randint(1, 60) for _ in range(200)]
