@@ -5,7 +5,7 @@ only text inside a payload. Each such place is a candidate record, whose headers
 give the place of its successor. Pointer jumping from the start of each file keeps
 the candidates that the chain reaches; the others are payload text.
 
-Defined results: a null payload is an empty one; a null URL leaves its header out.
+Defined results: a null payload is an empty one; a null URL or key leaves its header out.
 Repeated ids are written and read as that many records. An archive that breaks
 off or is damaged yields the records before the damage, whole ones only.
 """
@@ -38,7 +38,7 @@ def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
     record = F.concat(
         F.lit(MAGIC),
         header("WARC-Type", F.when(F.col("revisit"), F.lit("revisit")).otherwise(F.lit("response"))),
-        header("WARC-Record-ID", urn("id")),
+        F.coalesce(header("WARC-Record-ID", urn("id")), F.lit("")),
         header("WARC-Date", F.lit(captured)),
         F.coalesce(header("WARC-Target-URI", F.col("url")), F.lit("")),
         header("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "digest")),
@@ -79,7 +79,7 @@ def candidates(pieces: DataFrame) -> DataFrame:
         "file", "block", "place", "bytes",
         (F.col("begin") + F.col("content") + len(MAGIC) + len(END)).alias("span"),
         "begin", "content", whole.alias("whole"),
-        field("WARC-Type", r"([\w-]+)").alias("record_type"), field("WARC-Record-ID", r"<urn:x-page:(.*)>").alias("id"), field("WARC-Refers-To", r"<urn:x-page:(.*)>").alias("refers_to"),
+        field("WARC-Type", r"([\w-]+)").alias("record_type"), F.when(F.col("head").rlike("(?im)^WARC-Record-ID:"), field("WARC-Record-ID", r"<urn:x-page:(.*)>")).alias("id"), field("WARC-Refers-To", r"<urn:x-page:(.*)>").alias("refers_to"),
         *_payload("body"),
     )
 

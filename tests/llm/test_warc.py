@@ -31,6 +31,15 @@ def test_round_trip(spark, scratch, prose):
     assert sorted(got, key=str) == brute(rows)
 
 
+def test_null_keys_keep_their_records(spark, scratch, prose):
+    copy = prose(400)
+    rows = [(1, "u", "one"), (None, "u", "none"), (None, None, copy), (2, "u", copy), (3, "u", copy), (4, "u", "four")]
+    warc.write(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{scratch}/archive")
+    got = sorted(((r.id, r.payload_bytes, r.record_type, r.refers_to) for r in warc.read(spark, f"{scratch}/archive").collect()), key=str)
+    size = len(copy)
+    assert got == sorted([(1, 3, "response", None), (None, 4, "response", None), (None, size, "response", None), (2, size, "revisit", 3), (3, size, "response", None), (4, 4, "response", None)], key=str)
+
+
 def test_splits_inside_records(spark, scratch, prose):
     rows = [(i, "u", prose(300) + ("WARC/1.0\r\nContent-Length: 1\r\n\r\n" + prose(100)) * (i % 3)) for i in range(30)]
     warc.write(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), f"{scratch}/archive")
