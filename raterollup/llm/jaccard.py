@@ -130,7 +130,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, small: int =
     smaller = F.when(F.col("early"), F.lag("n").over(by_size)).otherwise(F.max(F.when(F.col("early"), F.col("n"))).over(by_size))
     fits = (100 * smaller >= percent * F.col("n")) | (F.col("early") & (100 * F.col("n") >= percent * F.lead("n").over(by_size)))
     regions = keep(spread.withColumn("fits", fits).where("fits").select("region", "id", "early"))
-    regions = keep(_crowded(regions))
+    regions = keep(_crowded(regions, first=True))
     sets = keep(_sets(docs, regions.select("id").distinct(), n, kind))
     labels, pivots = None, 1
     while not regions.isEmpty():
@@ -167,21 +167,24 @@ def _linked(links: DataFrame, labels: DataFrame | None, keep: sift.Tables) -> Da
     return keep(moved.union(merged.join(labels, "id", "left_anti").select("id", "component")))
 
 
-def _crowded(regions: DataFrame, labels: DataFrame | None = None) -> DataFrame:
+def _crowded(regions: DataFrame, labels: DataFrame | None = None, first: bool = False) -> DataFrame:
     """The rows of regions that still hold points of two components or more, one of them early.
 
     Adds the number of points there, each point's component, and whether it can be a
     pivot. Pairs within a component need no test, nor do pairs without an early point.
     So pivots are either the early points or those outside the region's major component,
     whichever are fewer. Of regions with the same points one is enough: near copies
-    share many rare shingles, and so as many regions. Of the first regions that with the
-    rarest shingle stays, where every point is early that is so in any of the others.
+    share many rare shingles, and so as many regions. Of the ``first`` regions that with the
+    rarest shingle stays, where every point is early that is so in any of the others. Later
+    regions have no such order, so there the same points must be early too.
     """
+    if not first:
+        regions = regions.distinct()
     if labels is not None:
-        regions = regions.distinct().join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        regions = regions.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
     else:
         regions = regions.withColumn("component", F.col("id"))
-    member = ["id"] if labels is None else ["id", "early"]
+    member = ["id"] if first else ["id", "early"]
     prints = (F.bit_xor(F.xxhash64(*member, F.lit(k))).alias(f"print{k}") for k in (1, 2))
     sizes = regions.groupBy("region", "component").agg(F.count("*").alias("own"), F.count_if("early").alias("early"), *prints)
     counted = sizes.groupBy("region").agg(

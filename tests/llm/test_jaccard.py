@@ -36,6 +36,13 @@ def test_groups_against_every_pair(spark, rng, prose, small):
     assert sorted(map(tuple, got)) == brute(rows, 4, 85)
 
 
+def test_later_regions_differ_by_their_early_points(spark):
+    rows = [(region, i, i == region) for region in (1, 2) for i in (1, 2, 3)]
+    regions = spark.createDataFrame(rows + rows[:1], "region long, id long, early boolean")
+    assert sorted((r.region, r.id, r.early) for r in jaccard._crowded(regions).collect()) == rows
+    assert {r.region for r in jaccard._crowded(regions.distinct(), first=True).collect()} == {1}
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(4, "a b c d e f g"), (4, "a b c d e f g"), (2, "a b c d e f g"), (None, "a b c d e f g")], "doc_id long, text string")
     assert sorted(tuple(r)[1:] for r in jaccard.near_duplicates(docs).collect()) == [(3, 2)] * 4
