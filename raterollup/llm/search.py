@@ -29,6 +29,8 @@ K1, B = 1.2, 0.75
 #: Documents in a block, and bytes of query text in a batch.
 BLOCK = 64
 BATCH_BYTES = 32 << 20
+#: Numbers in one table of scores, documents by words, unless a single block needs more.
+CELLS = 1 << 24
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -65,13 +67,8 @@ def _search(queries: list[np.ndarray], wanted: np.ndarray, idf: np.ndarray, mean
     def run(batches):
         best = np.full((len(queries), k), -1.0)
         rows = np.empty((len(queries), k), object)
-        for piece in W.pieces(batches, "text", 1 << 20):
-            ids = np.array(piece.column("id").to_pylist(), object)
-            doc, word, count, lengths = _terms(piece.column("text"))
-            at = np.minimum(np.searchsorted(wanted, word), len(wanted) - 1)
-            known = wanted[at] == word
-            doc, at, count = doc[known], at[known], count[known]
-            weight = idf[at] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / mean))
+
+        def visit(ids, doc, at, weight):
             local, column = np.unique(at, return_inverse=True)
             table = np.zeros((len(ids), len(local) + 1))  # the last column is for words that no document here has
             table[doc, column] = weight
@@ -95,6 +92,18 @@ def _search(queries: list[np.ndarray], wanted: np.ndarray, idf: np.ndarray, mean
                         joined, owner = np.concatenate((best[q], scores[good])), np.concatenate((rows[q], ids[begin + good]))
                         order = sorted(range(len(joined)), key=lambda i: (-joined[i], owner[i] is None, owner[i]))[:k]
                         best[q], rows[q] = joined[order], owner[order]
+
+        for piece in W.pieces(batches, "text", 1 << 20):
+            ids = np.array(piece.column("id").to_pylist(), object)
+            doc, word, count, lengths = _terms(piece.column("text"))
+            at = np.minimum(np.searchsorted(wanted, word), len(wanted) - 1)
+            known = wanted[at] == word
+            doc, at, count = doc[known], at[known], count[known]
+            weight = idf[at] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / mean))
+            rows_at_once = max(1, CELLS // (len(np.unique(at)) + 1) // BLOCK) * BLOCK
+            for low in range(0, len(ids), rows_at_once):
+                part = slice(*np.searchsorted(doc, (low, low + rows_at_once)))
+                visit(ids[low : low + rows_at_once], doc[part] - low, at[part], weight[part])
         q, r = np.nonzero(best > 0)
         yield pa.RecordBatch.from_arrays([pa.array(q, pa.int32()), pa.array(rows[q, r].tolist()), pa.array(best[q, r])], ["query", "id", "score"])
 

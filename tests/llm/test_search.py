@@ -1,5 +1,8 @@
 import math
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from raterollup.llm import search
@@ -27,3 +30,14 @@ def test_against_every_document(spark, prose, rng, monkeypatch):
     got = search.top(docs, docs.where("doc_id % 10 = 0 or doc_id > 299"), 5).collect()
     assert sorted((r[0], r[1], r[2], pytest.approx(r[3], abs=1e-5)) for r in got) == brute(rows, [r for r in rows if r[0] % 10 == 0 or r[0] > 299], 5)
     assert search.top(docs, docs.limit(0)).count() == 0
+
+
+def test_many_short_texts_need_little_memory():
+    texts = pa.array([" ".join(f"w{i}x{j}" for j in range(10)) for i in range(3000)])
+    wanted = np.unique(search._terms(texts)[1])
+    run = search._search([np.searchsorted(wanted, search._terms(texts[2000:2001])[1])], wanted, np.ones(len(wanted)), 10.0, 1)
+    tracemalloc.start()
+    found = list(run(iter([pa.record_batch([pa.array(range(3000)), texts], ["id", "text"])])))[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.column("id").to_pylist() == [2000] and peak < 300 << 20
