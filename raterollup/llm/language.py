@@ -31,17 +31,19 @@ def learn(docs: DataFrame, text: str = "text", lang: str = "lang", texts_per_lan
     """A dictionary per language: the start of up to ``texts_per_language`` texts, ``dictionary_bytes`` in all.
 
     The texts are those with the smallest hashes, so the choice doesn't depend on
-    the order of rows. Both bounds hold at any input size; what reaches the Spark
+    the order of rows. Texts with the same start are taken once. Both bounds hold at any input size; what reaches the Spark
     driver is at most four dictionaries' worth per language. The most frequent
     language comes first in the result.
     """
     share = max(1, dictionary_bytes // texts_per_language) * 4
     known = docs.select(F.col(lang).alias("lang"), F.col(text).alias("text")).where("lang is not null and length(text) > 0")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = known.withColumn("place", F.row_number().over(order)).where(F.col("place") <= texts_per_language)
+    starts = known.select("lang", F.substring("text", 1, share).alias("text")).withColumn("hash", F.xxhash64("text"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
+    chosen = starts.select("lang", "hash").distinct().withColumn("place", place).where(F.col("place") <= texts_per_language)
+    sample = starts.join(F.broadcast(chosen), ["lang", "hash"]).groupBy("lang", "place").agg(F.min("text").alias("text"))
     counts = {row.lang: row["count"] for row in known.groupBy("lang").count().collect()}
     found: dict[str, list[bytes]] = {}
-    for row in sample.select("lang", "place", F.substring("text", 1, share).alias("text")).orderBy("lang", "place").collect():
+    for row in sample.orderBy("lang", "place").collect():
         found.setdefault(row.lang, []).append(row.text.lower().encode("utf-8", "replace"))
     return {name: b"\n".join(texts)[:dictionary_bytes] for name, texts in sorted(found.items(), key=lambda x: (-counts[x[0]], x[0]))}
 

@@ -29,6 +29,11 @@ def test_long_texts_are_accepted_like_short_ones(spark, prose, rng):
     assert all(r.lang == r.lang_pred and r.accepted for r in found)
 
 
+def test_copies_are_learned_once(spark):
+    docs = spark.createDataFrame([(f"text {i % 5}", "aa") for i in range(100)], "text string, lang string")
+    assert sorted(language.learn(docs, texts_per_language=5)["aa"].split(b"\n")) == [b"text %d" % i for i in range(5)]
+
+
 def test_nothing_learned(spark):
     docs = spark.createDataFrame([(1, "some text", None)], "doc_id long, text string, lang string")
     learned = language.learn(docs)
