@@ -10,9 +10,12 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from raterollup.llm import contrast, jaccard, language, leaks, licenses, packing, repeats, resample, search, warc
+from raterollup.llm import chat, contrast, jaccard, language, leaks, licenses, manifest, packing, repeats, resample, search, warc
 from raterollup.operators.storage import run_folder
 
+#: Columns of a document, in the order in which its digest takes them.
+DOCUMENT = ("doc_id", "source", "lang", "n_chars", "text")
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -90,3 +93,26 @@ def license_summary(found: DataFrame) -> DataFrame:
         "array_join(array_sort(array_distinct(base.label)), ',') as base_labels", "array_join(array_sort(array_distinct(matches.label)), ',') as labels",
         "coalesce(covered / nullif(n_words, 0), 0D) as score", "matches",
     )
+
+
+def verified_documents(docs: DataFrame) -> DataFrame:
+    """Every document's proof that it belongs to the table, and whether its present values still fit.
+
+    A column ``now_<name>`` holds what the value of column ``<name>`` has become; without one it is unchanged.
+    """
+    present = [F.col(f"now_{c}") if f"now_{c}" in docs.columns else F.col(c) for c in DOCUMENT]
+    leaves = docs.select("doc_id", "lang", manifest.leaf(*map(F.col, DOCUMENT)).alias("leaf"), manifest.leaf(*present).alias("present"))
+    proved = manifest.prove(leaves, "lang", "doc_id").withColumn("folded_root", manifest.folded("present"))
+    return proved.select("doc_id", "leaf", "subroot", "root", manifest.path_digest().alias("proof_sha256"), "folded_root", F.expr("folded_root = root").alias("verified"))
+
+
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """Every conversation formatted for training, then read back: digests of its turns and of the texts to be learned."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    back = chat.read(chat.render(turns, tokenizer), tokenizer)
+    said = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
+    learned = F.array_join("learned", "")
+    return back.select(
+        "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
+        F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars",
+    )
