@@ -10,7 +10,7 @@ import os
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame, SparkSession
 
-from raterollup.llm import chat, contrast, jaccard, language, leaks, licenses, manifest, packing, repeats, resample, search, warc
+from raterollup.llm import align, chat, contrast, jaccard, language, leaks, licenses, manifest, packing, repeats, resample, search, warc
 from raterollup.operators.storage import run_folder
 
 #: Columns of a document, in the order in which its digest takes them.
@@ -116,3 +116,9 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(said, 256).alias("turns_sha256"),
         F.length(learned).cast("long").alias("loss_chars"), F.sha2(learned, 256).alias("loss_sha256"), "formatted_chars",
     )
+
+
+def aligned_tokenizers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    files = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align.align(table(spark, data_dir, "documents"), *files).withColumnRenamed("groups", "groups_sha256")

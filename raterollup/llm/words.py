@@ -133,11 +133,11 @@ def pieces(batches: Iterator[pa.RecordBatch], column: str, most: int = PIECE_BYT
             at = to
 
 
-def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str, column: str = "text") -> DataFrame:
+def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str, column: str = "text", most: int = PIECE_BYTES) -> DataFrame:
     """``mapInArrow`` over pieces of bounded size; ``work`` returns a batch or nothing."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for piece in pieces(batches, column):
+        for piece in pieces(batches, column, most):
             out = work(piece)
             if out is not None and out.num_rows:
                 yield out
