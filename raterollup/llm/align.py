@@ -33,46 +33,16 @@ from raterollup.llm.perfect import PerfectHash
 
 #: Pairs in a table, about; each takes 16 bytes in every worker.
 PAIRS = 1 << 22
-#: Bytes of text aligned at a time, and parts encoded at a time.
-PIECE_BYTES, PARTS = 16 << 20, 1 << 14
 _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
-class Vocabulary(NamedTuple):
-    """The bytes of all tokens, one after the other, and where each token's begin and how many there are."""
-
-    data: np.ndarray
-    start: np.ndarray
-    size: np.ndarray
-
-    def bytes_of(self, ids: np.ndarray) -> np.ndarray:
-        return self.data[P.runs(self.start[ids], self.size[ids])]
-
-
-def _vocabulary(tokens: list[bytes]) -> Vocabulary:
-    size = np.array([len(t) for t in tokens], np.int64)
-    return Vocabulary(np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(size) - size, size)
-
-
-@lru_cache(maxsize=1)
-def _byte_level(path: str) -> Vocabulary:
-    """Vocabularies of this kind write printable Latin-1 bytes as they are and the others as characters from 256 on."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(plain)))}
-    names = P.tokenizer(path).get_vocab(with_added_tokens=False)
-    tokens = [b""] * (max(names.values()) + 1)
-    for name, i in names.items():
-        tokens[i] = bytes(byte[c] for c in name)
-    return _vocabulary(tokens)
-
-
 @lru_cache(maxsize=1)
 def _pieces(path: str):
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    return model, _vocabulary([bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)])
+    return model, P.Vocabulary.of([bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)])
 
 
 class Aligned(NamedTuple):
@@ -91,16 +61,13 @@ class Aligned(NamedTuple):
         return np.where(self.whole, total[self.parts.first[1:]] - total[self.parts.first[:-1]], 0).astype(np.int64)
 
 
-def _encoded(values: list[str], one: str, two: str) -> list[tuple[np.ndarray, np.ndarray]]:
-    found: list[list] = [[], []]
-    for at in range(0, len(values), PARTS):
-        some = values[at : at + PARTS]
-        found[0].append(P.flat([e.ids for e in P.tokenizer(one).encode_batch_fast(some, add_special_tokens=False)]))
-        found[1].append(P.flat(_pieces(two)[0].encode([v[1:] for v in some], num_threads=1)))  # it adds the space itself
-    return [tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*own)) for own in found]
+def _pieces_of(values: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
+    """The piece model adds the space before a text itself."""
+    model = _pieces(path)[0]
+    return P.joined([P.flat(model.encode([v[1:] for v in values[at : at + P.PARTS]], num_threads=1)) for at in range(0, len(values), P.PARTS)])
 
 
-def _differ(tokens: list[tuple[np.ndarray, np.ndarray]], words: tuple[Vocabulary, Vocabulary], values: list[str]) -> np.ndarray:
+def _differ(tokens: list[tuple[np.ndarray, np.ndarray]], words: tuple[P.Vocabulary, P.Vocabulary], values: list[str]) -> np.ndarray:
     """Of each part, whether the tokens' bytes aren't its own."""
     texts = [v.encode() for v in values]
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
@@ -109,15 +76,15 @@ def _differ(tokens: list[tuple[np.ndarray, np.ndarray]], words: tuple[Vocabulary
         at = np.repeat(np.arange(len(texts)), lengths)
         same = np.bincount(at, vocabulary.size[ids], minlength=len(texts)) == sizes
         own = np.frombuffer(b"".join([t for t, ok in zip(texts, same) if ok]), np.uint8)
-        wrong = np.flatnonzero(own != vocabulary.bytes_of(ids[same[at]]))
+        wrong = np.flatnonzero(own != vocabulary.spell(ids[same[at]]))
         bad |= ~same
         bad[np.flatnonzero(same)[np.searchsorted(np.cumsum(sizes[same]), wrong, side="right")]] = True
     return bad
 
 
 def aligned(texts: pa.Array, one: str, two: str) -> Aligned:
-    found, words = P.split(texts), (_byte_level(one), _pieces(two)[1])
-    tokens = _encoded(found.values, one, two)
+    found, words = P.split(texts), (P.byte_level(one), _pieces(two)[1])
+    tokens = [P.encode(found.values, one), _pieces_of(found.values, two)]
     bad, n = _differ(tokens, words, found.values), len(found.values)
     texts_bad = np.concatenate(([0], np.cumsum(bad[found.which])))
     whole = (np.diff(W.utf8(texts)[0]) > 0) & (texts_bad[found.first[1:]] == texts_bad[found.first[:-1]])
@@ -197,7 +164,7 @@ def align(docs: DataFrame, one: str, two: str, key: str = "doc_id", text: str =
         pairs, counts = linked(aligned(batch.column("text"), one, two))
         return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "docs"])
 
-    seen = keep(W.map_texts(docs.select("text"), first, "pair long, docs long", most=PIECE_BYTES))
+    seen = keep(W.map_texts(docs.select("text"), first, "pair long, docs long", most=P.PIECE_BYTES))
     distinct = keep(seen.select("pair").distinct())
     tables = -(-distinct.count() // most) or 1
     if tables > 1:
@@ -221,7 +188,7 @@ def align(docs: DataFrame, one: str, two: str, key: str = "doc_id", text: str =
     for k in range(tables):
         pairs = np.array(distinct.where(table == k).toArrow().column("pair"), np.int64)
         own = f"id {kind}, row long, " if tables > 1 else f"id {kind}, "
-        out.append(W.map_texts(docs, second(_counted(seen.where(table == k), pairs)), own + columns, most=PIECE_BYTES))
+        out.append(W.map_texts(docs, second(_counted(seen.where(table == k), pairs)), own + columns, most=P.PIECE_BYTES))
     found = out[0]
     if tables > 1:
         for more in out[1:]:

@@ -17,14 +17,13 @@ table gives no conversations.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
-from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import Column, DataFrame
 
+from raterollup.llm import parts as P
 from raterollup.llm import words as W
 
 BEGIN, TEXT, END, CLOSE = "<s>", "[INST]", "[/INST]", "</s>"
@@ -42,24 +41,21 @@ def unescaped(text: str) -> str:
     return re.sub(_INSIDE, lambda m: m[0][1:], text)
 
 
-@lru_cache(maxsize=1)
-def _tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    out = Tokenizer.from_file(path)
-    out.add_special_tokens([c for c in CONTROL if out.token_to_id(c) is None])
-    return out
+def _turns(conversation: str) -> list[list[str]]:
+    """Role and text of every turn, still escaped."""
+    return [turn.split(TEXT) for turn in conversation[len(BEGIN) : -len(CLOSE)].split(END)[:-1]]
 
 
-def _spans(text: str, learned: str) -> np.ndarray:
-    """Begin and end of every text in a conversation that ``learned`` says."""
+def _spans(conversation: str, learned: str) -> list[tuple[int, int]]:
+    """First and last byte of every text that ``learned`` says."""
     out, at = [], len(BEGIN)
-    for turn in text[len(BEGIN) : -len(CLOSE)].split(END)[:-1]:
-        role = turn.index(TEXT)
-        if unescaped(turn[:role]) == learned:
-            out.append((at + role + len(TEXT), at + len(turn)))
-        at += len(turn) + len(END)
-    return np.array(out, np.int64).reshape(-1, 2)
+    for role, text in _turns(conversation):
+        begin = at + len(role.encode()) + len(TEXT)
+        end = begin + len(text.encode())
+        if unescaped(role) == learned:
+            out.append((begin, end))
+        at = end + len(END)
+    return out
 
 
 def render(turns: DataFrame, tokenizer: str, learned: str = "assistant", key: str = "conv_id", turn: str = "turn", role: str = "role", text: str = "text") -> DataFrame:
@@ -70,16 +66,17 @@ def render(turns: DataFrame, tokenizer: str, learned: str = "assistant", key: st
     formatted = F.concat(F.lit(BEGIN), F.array_join("turns.said", ""), F.lit(CLOSE)).alias("formatted")
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        texts, ids, masks = batch.column("formatted").to_pylist(), [], []
-        for value, found in zip(texts, _tokenizer(tokenizer).encode_batch(texts, add_special_tokens=False)):
-            begin, end = np.array(found.offsets, np.int64).reshape(-1, 2).T
-            spans = _spans(value, learned)
-            steps = np.zeros(len(begin) + 1, np.int64)
-            np.add.at(steps, np.searchsorted(begin, spans[:, 0]), 1)
-            np.add.at(steps, np.searchsorted(end, spans[:, 1], side="right"), -1)
-            ids.append(found.ids)
-            masks.append(np.cumsum(steps[:-1]) > 0)
-        return pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.list_(pa.int32())), pa.array(masks, pa.list_(pa.bool_()))], ["id", "formatted", "ids", "mask"])
+        texts = batch.column("formatted")
+        found = P.split(texts, space=False)
+        ids, lengths = P.whole(found, *P.encode(found.values, tokenizer, CONTROL))
+        sizes = P.byte_level(tokenizer, CONTROL).size[ids]
+        ends = np.cumsum(sizes)
+        at = W.utf8(texts)[0].tolist()
+        spans = np.array([(k + a, k + b) for k, text in zip(at, texts.to_pylist()) for a, b in _spans(text, learned)], np.int64).reshape(-1, 2)
+        steps = np.zeros(len(ids) + 1, np.int64)
+        np.add.at(steps, np.searchsorted(ends - sizes, spans[:, 0]), 1)
+        np.add.at(steps, np.searchsorted(ends, spans[:, 1], side="right"), -1)
+        return pa.RecordBatch.from_arrays([*batch.columns, W.lists(ids, lengths, pa.int32()), W.lists(np.cumsum(steps[:-1]) > 0, lengths, pa.bool_())], ["id", "formatted", "ids", "mask"])
 
     kind = turns.schema[key].dataType.simpleString()
     return W.map_texts(whole.select("id", formatted), work, f"id {kind}, formatted string, ids array<int>, mask array<boolean>", "formatted").withColumnRenamed("id", key)
@@ -92,15 +89,15 @@ def read(conversations: DataFrame, tokenizer: str, key: str = "conv_id") -> Data
     """
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        turns, learned = [], []
-        decode = _tokenizer(tokenizer).decode
-        for value, ids, mask in zip(*(batch.column(c).to_pylist() for c in ("formatted", "ids", "mask"))):
-            parts = [turn.split(TEXT) for turn in value[len(BEGIN) : -len(CLOSE)].split(END)[:-1]]
-            turns.append([{"role": unescaped(role), "text": unescaped(text)} for role, text in parts])
-            runs = groupby(zip(mask, ids), lambda token: token[0])
-            learned.append([unescaped(decode([i for _, i in run], skip_special_tokens=False)) for under, run in runs if under])
+        ids, mask = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("ids", "mask"))
+        words = P.byte_level(tokenizer, CONTROL)
+        begin, end = np.flatnonzero(np.diff(mask.astype(np.int8), prepend=0, append=0)).reshape(-1, 2).T  # a text never runs on into the next
+        learned, at = words.spell(ids[mask]).tobytes(), np.concatenate(([0], np.cumsum(words.size[ids] * mask)))
+        texts = [unescaped(learned[a:b].decode()) for a, b in zip(at[begin].tolist(), at[end].tolist())]
+        own = np.bincount(np.searchsorted(np.cumsum(pa.compute.list_value_length(batch.column("ids"))), begin, side="right"), minlength=batch.num_rows)
+        turns = [[{"role": unescaped(role), "text": unescaped(text)} for role, text in _turns(value)] for value in batch.column("formatted").to_pylist()]
         kind = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
-        columns = [batch.column("id"), pa.array(turns, kind), pa.array(learned, pa.list_(pa.string())), pa.compute.utf8_length(batch.column("formatted")).cast(pa.int64())]
+        columns = [batch.column("id"), pa.array(turns, kind), W.lists(texts, own, pa.string()), pa.compute.utf8_length(batch.column("formatted")).cast(pa.int64())]
         return pa.RecordBatch.from_arrays(columns, ["id", "turns", "learned", "formatted_chars"])
 
     kind = conversations.schema[key].dataType.simpleString()

@@ -14,10 +14,8 @@ Repeated rows are packed each. The same input gives the same packing.
 from __future__ import annotations
 
 import random
-import re
 import zlib
 from bisect import bisect_left, insort
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -25,6 +23,7 @@ import pyarrow as pa
 import pyspark.sql.functions as F
 from pyspark.sql import DataFrame
 
+from raterollup.llm import parts as P
 from raterollup.llm import sift
 from raterollup.llm import words as W
 
@@ -35,54 +34,32 @@ ISLANDS = 3
 EPOCHS = 2
 
 
-@lru_cache(maxsize=1)
-def encoder(path: str):
-    """A function from a text to its token ids, as little-endian 32-bit integers.
-
-    The tokenizer splits at white space, and between letters and other characters,
-    so parts are encoded once and remembered (a bounded number of them per worker).
-    """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    parts = re.compile("[a-z]+|[^a-z]+").findall
-    pack = lambda ids: np.array(ids, "<u4").tobytes()
-
-    @lru_cache(maxsize=1 << 19)
-    def letters(word: str) -> bytes:
-        return pack([token.id for token in tokenizer.model.tokenize(word)])
-
-    @lru_cache(maxsize=1 << 19)
-    def chunk(value: str) -> bytes:
-        if value.isascii() and "'" not in value and "<|" not in value:
-            return b"".join(letters(part) if part.isalpha() else other(part) for part in parts(value.lower()))
-        return other(value)
-
-    @lru_cache(maxsize=1 << 16)
-    def other(value: str) -> bytes:
-        return pack(tokenizer.encode(value, add_special_tokens=False).ids)
-
-    odd = re.compile("[\x1c-\x1f]").search  # white space for str.split, but not for the tokenizer
-
-    return lambda text: b"".join(map(chunk, text.split(" ") if odd(text) else text.split()))
+def encoded(texts: pa.Array, tokenizer: str, end_token: int) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all texts, each followed by the end token, as little-endian 32-bit integers, and where the texts end."""
+    found = P.split(texts)
+    ids, lengths = P.whole(found, *P.encode(found.values, tokenizer, ()))
+    ends = np.cumsum(lengths)
+    return np.insert(ids, ends, end_token).astype("<u4"), ends + np.arange(1, len(ends) + 1)
 
 
 def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_token: int, key: str, text: str) -> DataFrame:
     """A row per piece: id, piece, start, length, ids_crc32. Only documents longer than ``capacity`` are cut."""
-    kind, end = docs.schema[key].dataType.simpleString(), np.array([end_token], "<u4").tobytes()
+    kind = docs.schema[key].dataType.simpleString()
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode, rows, source = encoder(tokenizer), [], []
-        for k, value in enumerate(batch.column("text").to_pylist()):
-            ids = encode(value or "") + end
-            for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
-                part = ids[at : at + 4 * capacity]
-                rows.append((piece, at // 4, len(part) // 4, zlib.crc32(part)))
-                source.append(k)
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.int64(), pa.int64()))]
+        ids, ends = encoded(batch.column("text"), tokenizer, end_token)
+        sizes = np.diff(ends, prepend=0)
+        count = -(-sizes // capacity)
+        source, piece = np.repeat(np.arange(len(sizes)), count), P.runs(np.zeros(len(count), np.int64), count)
+        start = piece * capacity
+        length = np.minimum(sizes[source] - start, capacity)
+        begin = (ends - sizes)[source] + start
+        sums = [zlib.crc32(ids[a:b]) for a, b in zip(begin.tolist(), (begin + length).tolist())]
+        columns = [pa.array(piece, pa.int32()), pa.array(start), pa.array(length), pa.array(sums, pa.int64())]
         return pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(source)), *columns], ["id", "piece", "start", "length", "ids_crc32"])
 
-    return W.map_texts(docs.select(F.col(key).alias("id"), F.col(text).alias("text")), work, f"id {kind}, piece int, start long, length long, ids_crc32 long")
+    rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
+    return W.map_texts(rows, work, f"id {kind}, piece int, start long, length long, ids_crc32 long", most=P.PIECE_BYTES)
 
 
 def best_fit(items: list[int], lengths: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:

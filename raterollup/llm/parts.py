@@ -16,6 +16,10 @@ import pyarrow as pa
 from raterollup.llm import words as W
 
 
+#: Bytes of text whose parts are looked at together, and parts encoded at a time.
+PIECE_BYTES, PARTS = 16 << 20, 1 << 14
+
+
 class Parts(NamedTuple):
     """``which[first[d]:first[d + 1]]`` are the parts of text ``d``, as places in ``values``."""
 
@@ -24,15 +28,15 @@ class Parts(NamedTuple):
     values: list[str]
 
 
-def split(texts: pa.Array) -> Parts:
-    """Put a space before each text and cut before every space that follows a visible character.
+def split(texts: pa.Array, space: bool = True) -> Parts:
+    """Put a space before each text, if asked to, and cut before every space that follows a visible character.
 
     Only characters of one or two bytes count as visible, as some longer ones are white space.
-    A null text is an empty one, whose only part is the space.
+    A null text is an empty one, whose only part is the space. Without the space no text may be empty.
     """
     offsets, raw = W.utf8(texts)
-    data = np.insert(raw, offsets[:-1], 32)
-    starts = offsets + np.arange(len(offsets))
+    data = np.insert(raw, offsets[:-1], 32) if space else raw
+    starts = offsets + np.arange(len(offsets)) * space
     cut = np.zeros(len(data), bool)
     last, lead = data[1:-1], data[:-2]
     cut[2:] = (data[2:] == 32) & ((last > 32) & (last < 127) | (last > 127) & (lead > 0xC2) & (lead < 0xE0))
@@ -59,10 +63,64 @@ def runs(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 
 
 @lru_cache(maxsize=2)
-def tokenizer(path: str):
-    """The tokenizer of a file, which takes its control strings inside texts for plain text."""
+def tokenizer(path: str, control: tuple[str, ...] | None = None):
+    """The tokenizer of a file, whose own control strings and those given are tokens of their own.
+
+    With None they are plain text.
+    """
     from tokenizers import Tokenizer
 
     out = Tokenizer.from_file(path)
-    out.encode_special_tokens = True
+    out.encode_special_tokens = control is None
+    out.add_special_tokens([c for c in control or () if out.token_to_id(c) is None])
     return out
+
+
+def encode(values: list[str], path: str, control: tuple[str, ...] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all parts, one after the other, and how many each has."""
+    found, by = [], tokenizer(path, control)
+    for at in range(0, len(values), PARTS):
+        found.append(flat([e.ids for e in by.encode_batch_fast(values[at : at + PARTS], add_special_tokens=False)]))
+    return joined(found)
+
+
+def joined(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
+def whole(found: Parts, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all texts from those of their parts, and how many each text has."""
+    own = lengths[found.which]
+    total = np.concatenate(([0], np.cumsum(own)))[found.first]
+    return ids[runs((np.cumsum(lengths) - lengths)[found.which], own)], np.diff(total)
+
+
+class Vocabulary(NamedTuple):
+    """The bytes of all tokens, one after the other, and where each token's begin and how many there are."""
+
+    data: np.ndarray
+    start: np.ndarray
+    size: np.ndarray
+
+    @classmethod
+    def of(cls, tokens: list[bytes]) -> Vocabulary:
+        size = np.array([len(t) for t in tokens], np.int64)
+        return cls(np.frombuffer(b"".join(tokens), np.uint8), np.cumsum(size) - size, size)
+
+    def spell(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of the given tokens, one after the other."""
+        return self.data[runs(self.start[ids], self.size[ids])]
+
+
+@lru_cache(maxsize=2)
+def byte_level(path: str, control: tuple[str, ...] | None = None) -> Vocabulary:
+    """Vocabularies of this kind write printable Latin-1 bytes as they are and the others as characters from 256 on."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    byte = {chr(b): b for b in plain} | {chr(256 + k): b for k, b in enumerate(sorted(set(range(256)) - set(plain)))}
+    source = tokenizer(path, control)
+    tokens = [b""] * source.get_vocab_size()
+    for name, i in source.get_vocab(with_added_tokens=False).items():
+        tokens[i] = bytes(byte[c] for c in name)
+    for i, token in source.get_added_tokens_decoder().items():
+        tokens[i] = token.content.encode()
+    return Vocabulary.of(tokens)

@@ -21,8 +21,8 @@ ODD = [None, "", " ", "a", "  two  spaces\n\nand lines\t", "é 日本語 🙂 ß
 def brute(texts, one, two):
     """Each text encoded whole, and every pair of tokens compared."""
     first, model = parts.tokenizer(one), align._pieces(two)[0]
-    words = align._byte_level(one), align._pieces(two)[1]
-    spelled = lambda v, i: v.bytes_of(np.array([i])).tobytes()
+    words = parts.byte_level(one), align._pieces(two)[1]
+    spelled = lambda v, i: v.spell(np.array([i])).tobytes()
     rows, counts = [], Counter()
     for text in texts:
         whole = (" " + (text or "")).encode()

@@ -3,7 +3,7 @@ import os
 
 import pytest
 
-from raterollup.llm import chat, queries
+from raterollup.llm import chat, parts, queries
 
 # Made-up turns, some of which look like the template itself.
 TURNS = [
@@ -42,7 +42,7 @@ def test_only_the_tokens_of_the_role_are_learned(spark, tokenizer):
     docs = spark.createDataFrame([(1, 0, "user", "hello there"), (1, 1, "assistant", " hello there")], "conv_id long, turn long, role string, text string")
     row = chat.render(docs, tokenizer).first()
     assert row.formatted == "<s>user[INST]hello there[/INST]assistant[INST] hello there[/INST]</s>"
-    tokens = [chat._tokenizer(tokenizer).id_to_token(i) for i in row.ids]
+    tokens = [parts.tokenizer(tokenizer, chat.CONTROL).id_to_token(i) for i in row.ids]
     assert [t for t, learned in zip(tokens, row["mask"]) if learned] == ["Ġhello", "Ġthere"]
 
 

@@ -3,6 +3,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from raterollup.llm import packing
@@ -22,9 +23,9 @@ def test_parts_encode_as_whole_texts():
     texts = ["", " ", "It's we'll 'tis o'clock", "a<|endoftext|>b <|x", "Ünïcode é é ≠ ΣΑΣ İ", "x\x1cy\x85z w　v", "1234.5!! $$$### THE end.\nNew\tline", "日本語 text 한국", "a_b-c's"]
     dice = random.Random(3)
     texts += ["".join(dice.choice("aB'sé \n\x1f.3<|>́ς") for _ in range(60)) for _ in range(200)]
-    encode = packing.encoder(TOKENIZER)
-    for text in texts:
-        assert np.frombuffer(encode(text), "<u4").tolist() == ids(text), repr(text)
+    found, ends = packing.encoded(pa.array(texts), TOKENIZER, 1)
+    for text, own in zip(texts, np.split(found, ends)):
+        assert own.tolist() == [*ids(text), 1], repr(text)
 
 
 @needs_tokenizer
