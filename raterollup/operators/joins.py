@@ -18,7 +18,7 @@ column per frame.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,9 +48,13 @@ def merge_on_key(
     plan: str = "spine",
     unique: frozenset[str] | set[str] = frozenset(),
     key_sets: dict[str, DataFrame] | None = None,
+    columns: Collection[str] | None = None,
 ) -> DataFrame:
     """One row per distinct non-NULL key over all frames; see module notes for plans.
 
+    ``columns`` names the value columns wanted, all by default. A frame without any of
+    them only supplies keys and its presence flag, and isn't joined.
+
     Frames named in ``unique`` are known to hold one row per key and are joined
     without a de-duplicating aggregate (spine plan only). ``key_sets`` may give,
     for a frame, a cheaper frame with the same set of keys (repeats allowed);
@@ -59,6 +63,9 @@ def merge_on_key(
     key_sets = key_sets or {}
     if plan not in ("union", "spine"):
         raise ValueError(f"unknown plan {plan!r}")
+    if columns is not None:
+        key_sets = {**frames, **key_sets}
+        frames = {name: df.select(key, *[c for c in df.columns if c != key and c in columns]) for name, df in frames.items()}
     names = list(frames)
     seen: dict[str, str] = {}
     for name, df in frames.items():

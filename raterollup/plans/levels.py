@@ -22,6 +22,7 @@ from raterollup.sources.survey import GROUPS, KEY, Tables
 
 STATE = "LEA_STATE_NAME"
 DISTRICT = "LEAID"
+LABELS = (STATE, "LEA_NAME")
 
 # Counts summed at every level, in the order of the published roll-up tables.
 SUMMED = (
@@ -116,12 +117,19 @@ def written_levels(spark: SparkSession, data_dir: str, folder: str):
         yield rows, table
 
 
-def schools(spark: SparkSession, data_dir: str, plan: str = "spine") -> DataFrame:
-    """The school rows every roll-up starts from: all eight sources, identity from enrollment."""
+def schools(
+    spark: SparkSession, data_dir: str, sources: tuple[str, ...] = school.ALL_SOURCES, columns: tuple[str, ...] | None = None
+) -> DataFrame:
+    """The school rows every roll-up starts from: all schools of ``sources``, identity from enrollment.
+
+    A question that names the ``columns`` it needs joins only the sources that hold them,
+    and may get more columns than these.
+    """
     reused = _MATERIALIZED.get().get(data_dir)
-    if reused is not None:
-        return reused
-    return school.school_metrics(spark, data_dir, school.ALL_SOURCES, plan=plan)
+    if reused is None:
+        rows = school.school_rows(spark, data_dir, sources, columns=columns)
+        return school.with_rates(rows) if columns is None else rows
+    return reused if sources == school.ALL_SOURCES else reused.where(" OR ".join(f"in_{s}" for s in sources))
 
 
 def all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,6 +141,11 @@ def all_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 LEVEL_OF_KEYS = {(): "national", (STATE,): "state", (DISTRICT,): "district"}
 
 
+def level_columns(keys: tuple[str, ...]) -> tuple[str, ...]:
+    """The columns that name a level's rows; districts have labels too."""
+    return (DISTRICT, *LABELS) if keys == (DISTRICT,) else keys
+
+
 def levels_of(spark: SparkSession, data_dir: str, keys: tuple[str, ...]) -> DataFrame:
     """``level_table`` of the school rows for ``keys`` (national, state or district).
 
@@ -142,8 +155,8 @@ def levels_of(spark: SparkSession, data_dir: str, keys: tuple[str, ...]) -> Data
     written = _LEVELS.get().get(data_dir)
     if written is None:
         return level_table(schools(spark, data_dir), keys)
-    rest = [c for c in written.columns if c not in ("level", STATE, DISTRICT)]
-    return written.where(F.col("level") == F.lit(LEVEL_OF_KEYS[keys])).select(*keys, *rest)
+    rest = [c for c in written.columns if c not in ("level", DISTRICT, *LABELS)]
+    return written.where(F.col("level") == F.lit(LEVEL_OF_KEYS[keys])).select(*level_columns(keys), *rest)
 
 
 def sum_aggregates() -> list[Column]:
@@ -168,8 +181,9 @@ def with_level_rates(sums: DataFrame) -> DataFrame:
 
 def level_table(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     """Summed counts and re-derived rates per combination of ``keys`` (empty: one national row)."""
-    sums = rows.groupBy(*keys).agg(*sum_aggregates()) if keys else rows.agg(*sum_aggregates())
-    return with_level_rates(sums.withColumn("n_schools", F.col("n_schools").cast("bigint")))
+    labels = [district_label()] if DISTRICT in keys else []
+    sums = rows.groupBy(*keys).agg(*labels, *sum_aggregates())
+    return with_level_rates(sums.select(*keys, *(["_label.*"] if labels else []), *sums.columns[len(keys) + len(labels) :]))
 
 
 def district_labels_of(enrollment: DataFrame) -> DataFrame:
@@ -192,18 +206,30 @@ def district_labels_of(enrollment: DataFrame) -> DataFrame:
     )
 
 
+def district_label() -> Column:
+    """Aggregate: state and name of the enrolled school with the smallest key, which label its district."""
+    enrolled = F.when(F.col("in_enrollment") & F.col(DISTRICT).isNotNull(), F.col(KEY))
+    return F.min_by(F.struct(*LABELS), enrolled).alias("_label")
+
+
+def by_level(rows: DataFrame, sums: list[Column], schools: bool = False) -> DataFrame:
+    """``sums`` for the nation, each state and each district, from one aggregation over GROUPING SETS.
+
+    Adds ``level`` and the districts' labels. ``schools`` adds a row for each school too.
+    """
+    keys = [STATE, DISTRICT, KEY] if schools else [STATE, DISTRICT]
+    sets = {"national": [], "state": [STATE], "district": [DISTRICT]} | ({"school": keys} if schools else {})
+    grouped = rows.groupingSets(list(sets.values()), *keys).agg(F.grouping_id(*keys).alias("_without"), district_label(), *sums)
+    without = {name: sum(1 << k for k, c in enumerate(reversed(keys)) if c not in own) for name, own in sets.items()}
+    level = F.element_at(F.create_map(*[F.lit(x) for name, code in without.items() for x in (code, name)]), F.col("_without").cast("int"))
+    state = F.when(F.col("_without") == without["district"], F.col(f"_label.{STATE}")).otherwise(F.col(STATE))
+    name = F.when(F.col("_without") == without["district"], F.col("_label.LEA_NAME"))
+    return grouped.select(level.alias("level"), state.alias(STATE), *keys[1:], name.alias("LEA_NAME"), *grouped.columns[len(keys) + 2 :])
+
+
 def all_levels_table(rows: DataFrame) -> DataFrame:
-    """National, state and district sums in one aggregation over GROUPING SETS."""
-    sums = (
-        rows.groupingSets([[], [STATE], [DISTRICT]], STATE, DISTRICT)
-        .agg(*sum_aggregates(), F.grouping_id(STATE, DISTRICT).alias("_gid"))
-    )
-    level = F.when(F.col("_gid") == 3, "national").when(F.col("_gid") == 1, "state").otherwise("district")
-    sums = sums.select(
-        level.alias("level"),
-        *[c for c in sums.columns if c != "_gid"],
-    ).withColumn("n_schools", F.col("n_schools").cast("bigint"))
-    return with_level_rates(sums)
+    """National, state and district sums with their rates."""
+    return with_level_rates(by_level(rows, sum_aggregates()))
 
 
 # ---------------------------------------------------------------- queries
@@ -221,9 +247,7 @@ def state_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def district_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full district roll-up (all count and rate columns) with district labels."""
-    sums = levels_of(spark, data_dir, (DISTRICT,))
-    labels = district_labels_of(Tables(spark, data_dir).read("enrollment")).select(DISTRICT, STATE, "LEA_NAME")
-    return sums.join(labels, on=DISTRICT, how="left")
+    return levels_of(spark, data_dir, (DISTRICT,))
 
 
 def district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

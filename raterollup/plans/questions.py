@@ -17,7 +17,7 @@ from raterollup.functions.ratios import count_if, no_nan, per_thousand, ratio, s
 from raterollup.operators.joins import key_table
 from raterollup.operators.ranking import global_row_number, ntile, rank_small
 from raterollup.plans import levels, school
-from raterollup.plans.schools import school_group_rows
+from raterollup.plans.schools import RATE_SOURCES
 from raterollup.sources.survey import KEY
 
 STATE = levels.STATE
@@ -31,6 +31,9 @@ SHARE_COLUMNS = (
 )
 
 
+ALT_COLUMNS = (STATE, "ALT_SCH", "REFERRALS_TOTAL", "ENROLLMENT_TOTAL")
+
+
 def _state_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """State-level group rows with the state's total rate."""
     states = levels.levels_of(spark, data_dir, (STATE,))
@@ -42,7 +45,7 @@ def _state_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alt_school_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """National number of alternative schools and their pupils."""
-    rows = levels.schools(spark, data_dir)
+    rows = levels.schools(spark, data_dir, columns=("ALT_SCH", "ENROLLMENT_TOTAL"))
     return rows.agg(
         sum0(F.col("ALT_SCH")).alias("ALT_SCH"),
         sum0(F.when(F.col("ALT_SCH") == 1, F.col("ENROLLMENT_TOTAL"))).alias("ENROLLMENT_ALT_SCHOOLS"),
@@ -66,12 +69,12 @@ def _alt_split(rows: DataFrame, keys: tuple[str, ...]) -> DataFrame:
 
 def alt_vs_regular_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """National referral totals and rates of alternative versus other schools."""
-    return _alt_split(levels.schools(spark, data_dir), ())
+    return _alt_split(levels.schools(spark, data_dir, columns=ALT_COLUMNS), ())
 
 
 def state_alt_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state: referral rate in alternative schools against other schools."""
-    return _alt_split(levels.schools(spark, data_dir), (STATE,)).select(
+    return _alt_split(levels.schools(spark, data_dir, columns=ALT_COLUMNS), (STATE,)).select(
         STATE, "ALT_SCH", "n_schools", "REFERRALS_TOTAL", "ENROLLMENT_TOTAL", "REFERRALS_TOTAL_PER_THOUSAND"
     )
 
@@ -92,7 +95,7 @@ def national_group_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lunch_share_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schools with a free-and-reduced meal share, and those using the fallback, out of all schools."""
-    rows = school.school_rows(spark, data_dir)
+    rows = levels.schools(spark, data_dir, columns=("PCT_FREE_AND_REDUCED_PRICE_LUNCH", "DIRECT_CERT_FLAG"))
     return rows.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_schools"),
         count_if(F.col("PCT_FREE_AND_REDUCED_PRICE_LUNCH").isNotNull()).cast("bigint").alias("n_with_share"),
@@ -102,16 +105,13 @@ def lunch_share_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lunch_share_over_one(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schools whose free-and-reduced meal share exceeds one (Infinity included)."""
-    from raterollup.sources.survey import Tables
-
-    shares = school.lunch_shares(Tables(spark, data_dir))
-    return shares.where(F.col("PCT_FREE_AND_REDUCED_PRICE_LUNCH") > 1).select(
-        KEY, "ENROLLMENT_TOTAL_NCES", "FREE_AND_REDUCED_PRICE_LUNCH", "PCT_FREE_AND_REDUCED_PRICE_LUNCH", "DIRECT_CERT_FLAG"
-    )
+    columns = ("ENROLLMENT_TOTAL_NCES", "FREE_AND_REDUCED_PRICE_LUNCH", "PCT_FREE_AND_REDUCED_PRICE_LUNCH", "DIRECT_CERT_FLAG")
+    shares = levels.schools(spark, data_dir, ("meals",), columns)
+    return shares.where(F.col("PCT_FREE_AND_REDUCED_PRICE_LUNCH") > 1).select(KEY, *columns)
 
 
 def school_disproportion_rows(spark: SparkSession, data_dir: str, min_enrolled: float) -> DataFrame:
-    g = school_group_rows(spark, data_dir)
+    g = school.group_rows(levels.schools(spark, data_dir, RATE_SOURCES), (STATE, "REFERRALS_TOTAL_PER_THOUSAND"))
     eligible = F.col("enrollment") >= F.lit(float(min_enrolled))
     return g.select(
         STATE,
@@ -226,7 +226,7 @@ def state_lookup(spark: SparkSession, data_dir: str, state: str) -> DataFrame:
 
 def fallback_states(spark: SparkSession, data_dir: str) -> DataFrame:
     """States with schools whose meal figures fall back to direct certification."""
-    rows = levels.schools(spark, data_dir)
+    rows = levels.schools(spark, data_dir, columns=(STATE, "DIRECT_CERT_FLAG"))
     s = rows.groupBy(STATE).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_schools"),
         count_if(F.col("DIRECT_CERT_FLAG")).cast("bigint").alias("n_fallback"),

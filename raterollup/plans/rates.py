@@ -9,9 +9,9 @@ from raterollup.functions.ratios import per_thousand_sql, relative_gap_sql, sum0
 from raterollup.functions.selectors import family_sum_sql
 from raterollup.operators.joins import merge_on_key
 from raterollup.plans import school
+from raterollup.plans.levels import DISTRICT, STATE, by_level
 from raterollup.sources.survey import GROUPS, KEY, Tables
 
-STATE, DISTRICT = "LEA_STATE_NAME", "LEAID"
 ARREST_COUNTS = ("ARRESTS_TOTAL", "ARRESTS_DISABLED", "ENROLLMENT_TOTAL", "ENROLLMENT_DISABLED")
 GRADES = ("PS", "G01", "G06", "G09", "G12")
 
@@ -33,14 +33,11 @@ def arrest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     A school's own counts stay NULL where they are unknown; sums above skip them.
     """
     tables = Tables(spark, data_dir)
-    enrolled = school.enrollment_counts(tables).select(KEY, STATE, DISTRICT, "ENROLLMENT_TOTAL", "ENROLLMENT_DISABLED")
+    enrolled = school.enrollment_counts(tables).select(KEY, STATE, DISTRICT, "LEA_NAME", "ENROLLMENT_TOTAL", "ENROLLMENT_DISABLED")
     rows = merge_on_key({"enrollment": enrolled, "arrests": arrest_counts(tables)}, KEY, unique=frozenset({"enrollment"}))
-    sums = rows.groupingSets([[], [STATE], [DISTRICT], [STATE, DISTRICT, KEY]], STATE, DISTRICT, KEY).agg(
-        F.grouping_id(STATE, DISTRICT, KEY).alias("_without"), *[F.sum(c).alias(c) for c in ARREST_COUNTS]
-    )
-    level = "CASE _without WHEN 0 THEN 'school' WHEN 7 THEN 'national' WHEN 3 THEN 'state' ELSE 'district' END AS level"
-    counts = [f"CASE WHEN _without = 0 THEN {c} ELSE coalesce({c}, 0.0D) END AS {c}" for c in ARREST_COUNTS]
-    rated = sums.selectExpr(level, STATE, DISTRICT, KEY, *counts).selectExpr(
+    sums = by_level(rows, [F.sum(c).alias(c) for c in ARREST_COUNTS], schools=True)
+    counts = [f"CASE WHEN level = 'school' THEN {c} ELSE coalesce({c}, 0.0D) END AS {c}" for c in ARREST_COUNTS]
+    rated = sums.selectExpr("level", STATE, DISTRICT, KEY, *counts).selectExpr(
         "*",
         *[f"{per_thousand_sql(f'ARRESTS_{x}', f'ENROLLMENT_{x}')} AS ARRESTS_{x}_PER_THOUSAND" for x in ("TOTAL", "DISABLED")],
     )

@@ -291,13 +291,13 @@ ALL_LEVELS_ROLLUP_SQL = (
     f"{_SCHOOLS}, {_NATIONAL}, {_STATE}, {_DISTRICT} "
     f"SELECT 'national' AS level, NULL::VARCHAR AS LEA_STATE_NAME, NULL::VARCHAR AS LEAID, {_ROLLUP_COLS} FROM national "
     f"UNION ALL SELECT 'state', LEA_STATE_NAME, NULL::VARCHAR, {_ROLLUP_COLS} FROM state "
-    f"UNION ALL SELECT 'district', NULL::VARCHAR, LEAID, {_ROLLUP_COLS} FROM dsum"
+    f"UNION ALL SELECT 'district', LEA_STATE_NAME, LEAID, {_ROLLUP_COLS} FROM district"
 )
 LEVEL_GROUP_RATES_SQL = (
     f"{_SCHOOLS}, {_NATIONAL}, {_STATE}, {_DISTRICT}, lv AS ("
     "SELECT 'national' AS level, NULL::VARCHAR AS LEA_STATE_NAME, NULL::VARCHAR AS LEAID, * FROM national "
     "UNION ALL BY NAME SELECT 'state' AS level, NULL::VARCHAR AS LEAID, * FROM state "
-    "UNION ALL BY NAME SELECT 'district' AS level, NULL::VARCHAR AS LEA_STATE_NAME, * FROM dsum) "
+    "UNION ALL BY NAME SELECT 'district' AS level, * FROM district) "
     f"SELECT level, LEA_STATE_NAME, LEAID, {_GROUP_COLS} FROM {_groups_of('lv', 'level, LEA_STATE_NAME, LEAID')}"
 )
 DISTRICT_LABELS_SQL = (

@@ -10,6 +10,9 @@ group of the roll-ups.
 
 from __future__ import annotations
 
+import contextlib
+import contextvars
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,13 +102,36 @@ def keys_only(tables: Tables, table: str) -> DataFrame:
     return tables.read(table).select(KEY)
 
 
+_RECORDS: contextvars.ContextVar[dict[str, DataFrame]] = contextvars.ContextVar("meal_records", default={})
+
+
+@contextlib.contextmanager
+def reuse_meal_records(data_dir: str, records: DataFrame):
+    """Within the block, the meal exports of ``data_dir`` are read from ``records``, their written parse."""
+    token = _RECORDS.set({**_RECORDS.get(), data_dir.rstrip("/"): records})
+    try:
+        yield records
+    finally:
+        _RECORDS.reset(token)
+
+
+def meal_records(tables: Tables) -> DataFrame:
+    written = _RECORDS.get().get(tables.data_dir)
+    return meals.parsed_lines(tables.read("lunch_lines")) if written is None else written
+
+
+def meal_keys(tables: Tables) -> DataFrame:
+    written = _RECORDS.get().get(tables.data_dir)
+    return meals.record_keys(tables.read("lunch_lines")) if written is None else written.select(KEY)
+
+
 def lunch_shares(tables: Tables) -> DataFrame:
     """One row per school key of the meal exports, with the direct-certification fallback.
 
     Several differing rows for a key: the one from the smallest (file_name, line_no).
     The flag is decided before the fallback overwrites the free-and-reduced count.
     """
-    parsed = meals.parsed_lines(tables.read("lunch_lines")).where(F.col(KEY).isNotNull())
+    parsed = meal_records(tables).where(F.col(KEY).isNotNull())
     first = parsed.groupBy(KEY).agg(
         F.min_by(F.struct(*[F.col(c) for c in LUNCH_COUNTS]), F.struct("file_name", "line_no")).alias("_v")
     )
@@ -173,17 +199,21 @@ def school_rows(
     sources: tuple[str, ...] = ALL_SOURCES,
     sentinel_to: float | None = 0.0,
     plan: str = "spine",
+    columns: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """One row per school key found in any of ``sources``, every count column present.
 
     Columns of sources not merged are typed NULLs, so derived metrics can be
-    written once for every key universe.
+    written once for every key universe. With ``columns`` only these are there, besides
+    the key and the presence flags, and only the sources that hold them are joined.
     """
     tables = Tables(spark, data_dir)
-    key_sets = {"meals": meals.record_keys(tables.read("lunch_lines"))} if "meals" in sources else {}
+    key_sets = {"meals": meal_keys(tables)} if "meals" in sources else {}
     merged = merge_on_key(
-        contributions(tables, sources, sentinel_to), KEY, plan=plan, unique=UNIQUE_SOURCES, key_sets=key_sets
+        contributions(tables, sources, sentinel_to), KEY, plan=plan, unique=UNIQUE_SOURCES, key_sets=key_sets, columns=columns
     )
+    if columns is not None:
+        return merged
     present = set(merged.columns)
     fill: list[Column] = []
     if "enrollment" not in sources:

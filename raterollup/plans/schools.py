@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from raterollup.operators.joins import key_table, merge_on_key
 from raterollup.plans import school
-from raterollup.sources import meals
 from raterollup.sources.survey import KEY, SHARED_ATTRIBUTES, Tables
 
 RATE_COLUMNS = (
@@ -53,9 +52,10 @@ RATE_SOURCES = ("enrollment", "referrals")
 
 def school_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per school key of the eight sources: identity from enrollment and per-source presence."""
-    rows = school.school_rows(spark, data_dir, school.ALL_SOURCES)
+    identity = ("LEA_STATE_NAME", "LEAID", "LEA_NAME", "SCH_NAME")
+    rows = school.school_rows(spark, data_dir, columns=identity)
     n = sum((F.col(f).cast("int") for f in PRESENCE[1:]), F.col(PRESENCE[0]).cast("int"))
-    return rows.select(KEY, "LEA_STATE_NAME", "LEAID", "LEA_NAME", "SCH_NAME", *PRESENCE, n.cast("int").alias("n_sources"))
+    return rows.select(KEY, *identity, *PRESENCE, n.cast("int").alias("n_sources"))
 
 
 def school_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def school_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
             continue
         frames[short] = t.survey(table).drop(*[c for c in SHARED_ATTRIBUTES if c != KEY])
     frames["meals"] = school.lunch_shares(t)
-    key_sets = {"meals": meals.record_keys(t.read("lunch_lines"))}
+    key_sets = {"meals": school.meal_keys(t)}
     return merge_on_key(frames, KEY, plan="spine", unique=school.UNIQUE_SOURCES, key_sets=key_sets)
 
 
@@ -87,16 +87,9 @@ def school_referral_rates_sentinel_null(spark: SparkSession, data_dir: str) -> D
     return school.school_metrics(spark, data_dir, RATE_SOURCES, sentinel_to=None).select(*RATE_COLUMNS)
 
 
-def school_group_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """School x group rows with the school's total rate and identity kept for later filters."""
-    rows = school.school_metrics(spark, data_dir, RATE_SOURCES)
-    groups = school.group_rows(rows, (KEY, "LEA_STATE_NAME", "REFERRALS_TOTAL_PER_THOUSAND"))
-    return groups
-
-
 def school_group_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per school and student group: referrals, enrolment, rate, shares and disparity to the total rate."""
-    return school_group_rows(spark, data_dir).select(KEY, *GROUP_RATE_COLUMNS)
+    return school.group_rows(school.school_rows(spark, data_dir, RATE_SOURCES), (KEY,)).select(KEY, *GROUP_RATE_COLUMNS)
 
 
 def school_lunch_shares(spark: SparkSession, data_dir: str) -> DataFrame:
