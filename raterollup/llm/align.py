@@ -37,12 +37,15 @@ _COUNTS = ("n_a", "n_b", "n_groups", "n_links")
 
 
 @lru_cache(maxsize=1)
-def _pieces(path: str):
+def _pieces(path: str) -> tuple:
+    """The model, the bytes of its pieces, and a memory of parts."""
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=path)
     names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
-    return model, P.Vocabulary.of([bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)])
+    words = P.Vocabulary.of([bytes([int(n[3:5], 16)]) if model.is_byte(i) else n.replace("▁", " ").encode() for i, n in enumerate(names)])
+    # It puts a space before every text. A line feed after that keeps it apart, and both tokens go.
+    return model, words, P.Memory(lambda values: [ids[2:] for ids in model.encode(["\n" + v for v in values], num_threads=1)])
 
 
 class Aligned(NamedTuple):
@@ -61,21 +64,14 @@ class Aligned(NamedTuple):
         return np.where(self.whole, total[self.parts.first[1:]] - total[self.parts.first[:-1]], 0).astype(np.int64)
 
 
-def _pieces_of(values: list[str], path: str) -> tuple[np.ndarray, np.ndarray]:
-    """The piece model adds the space before a text itself."""
-    model = _pieces(path)[0]
-    return P.joined([P.flat(model.encode([v[1:] for v in values[at : at + P.PARTS]], num_threads=1)) for at in range(0, len(values), P.PARTS)])
-
-
-def _differ(tokens: list[tuple[np.ndarray, np.ndarray]], words: tuple[P.Vocabulary, P.Vocabulary], values: list[str]) -> np.ndarray:
+def _differ(tokens: list[tuple[np.ndarray, np.ndarray]], words: tuple[P.Vocabulary, P.Vocabulary], found: P.Parts) -> np.ndarray:
     """Of each part, whether the tokens' bytes aren't its own."""
-    texts = [v.encode() for v in values]
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    bad = np.zeros(len(texts), bool)
+    sizes = found.end - found.begin
+    bad = np.zeros(len(sizes), bool)
     for (ids, lengths), vocabulary in zip(tokens, words):
-        at = np.repeat(np.arange(len(texts)), lengths)
-        same = np.bincount(at, vocabulary.size[ids], minlength=len(texts)) == sizes
-        own = np.frombuffer(b"".join([t for t, ok in zip(texts, same) if ok]), np.uint8)
+        at = np.repeat(np.arange(len(sizes)), lengths)
+        same = np.bincount(at, vocabulary.size[ids], minlength=len(sizes)) == sizes
+        own = found.data[P.runs(found.begin[same], sizes[same])]
         wrong = np.flatnonzero(own != vocabulary.spell(ids[same[at]]))
         bad |= ~same
         bad[np.flatnonzero(same)[np.searchsorted(np.cumsum(sizes[same]), wrong, side="right")]] = True
@@ -84,8 +80,8 @@ def _differ(tokens: list[tuple[np.ndarray, np.ndarray]], words: tuple[P.Vocabula
 
 def aligned(texts: pa.Array, one: str, two: str) -> Aligned:
     found, words = P.split(texts), (P.byte_level(one), _pieces(two)[1])
-    tokens = [P.encode(found.values, one), _pieces_of(found.values, two)]
-    bad, n = _differ(tokens, words, found.values), len(found.values)
+    tokens = [P.memory(one).tokens(found), _pieces(two)[2].tokens(found)]
+    bad, n = _differ(tokens, words, found), len(found.keys)
     texts_bad = np.concatenate(([0], np.cumsum(bad[found.which])))
     whole = (np.diff(W.utf8(texts)[0]) > 0) & (texts_bad[found.first[1:]] == texts_bad[found.first[:-1]])
     (a, b), (in_a, in_b) = zip(*[(ids[~bad[at]], at[~bad[at]]) for ids, lengths in tokens for at in [np.repeat(np.arange(n), lengths)]])
@@ -103,15 +99,21 @@ def aligned(texts: pa.Array, one: str, two: str) -> Aligned:
     return Aligned(found, whole, counts, part, np.repeat(a, links) << 32 | b[P.runs(low, links)], groups)
 
 
+def _distinct(values: np.ndarray) -> np.ndarray:
+    ordered = np.sort(values)
+    return ordered[np.append(True, ordered[1:] != ordered[:-1])[: len(ordered)]]
+
+
 def linked(found: Aligned) -> tuple[np.ndarray, np.ndarray]:
     """The distinct pairs, and how many of the texts hold each."""
-    pairs, local = np.unique(found.pair, return_inverse=True)
+    pairs = _distinct(found.pair)
+    local = np.searchsorted(pairs, found.pair)
     doc = np.repeat(np.arange(len(found.whole)), np.diff(found.parts.first))
-    held = np.unique((doc * len(found.groups) + found.parts.which)[found.whole[doc]])
+    held = _distinct((doc * len(found.groups) + found.parts.which)[found.whole[doc]])
     doc, part = np.divmod(held, max(1, len(found.groups)))
     links = found.counts["n_links"]
     both = np.repeat(doc * len(pairs), links[part]) + local[P.runs((np.cumsum(links) - links)[part], links[part])]
-    counts = np.bincount(np.unique(both) % max(1, len(pairs)), minlength=len(pairs))
+    counts = np.bincount(_distinct(both) % max(1, len(pairs)), minlength=len(pairs))
     return pairs[counts > 0], counts[counts > 0]
 
 

@@ -68,7 +68,7 @@ def render(turns: DataFrame, tokenizer: str, learned: str = "assistant", key: st
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = batch.column("formatted")
         found = P.split(texts, space=False)
-        ids, lengths = P.whole(found, *P.encode(found.values, tokenizer, CONTROL))
+        ids, lengths = P.whole(found, *P.memory(tokenizer, CONTROL).tokens(found))
         sizes = P.byte_level(tokenizer, CONTROL).size[ids]
         ends = np.cumsum(sizes)
         at = W.utf8(texts)[0].tolist()

@@ -37,7 +37,7 @@ EPOCHS = 2
 def encoded(texts: pa.Array, tokenizer: str, end_token: int) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all texts, each followed by the end token, as little-endian 32-bit integers, and where the texts end."""
     found = P.split(texts)
-    ids, lengths = P.whole(found, *P.encode(found.values, tokenizer, ()))
+    ids, lengths = P.whole(found, *P.memory(tokenizer, ()).tokens(found))
     ends = np.cumsum(lengths)
     return np.insert(ids, ends, end_token).astype("<u4"), ends + np.arange(1, len(ends) + 1)
 

@@ -1,12 +1,13 @@
-"""Texts cut into parts that tokenizers treat one by one, each different part once.
+"""Texts cut into parts that tokenizers treat one by one, each different part encoded once.
 
-Tokenizers of words never join what stands on both sides of a single space. So a text's tokens
-are those of its parts, and a common part has to be encoded only once for many texts. Memory
-is bounded by the texts at hand: nothing is remembered from one batch to the next.
+Tokenizers of words never join what stands on both sides of a single space, say. So a text's
+tokens are those of its parts, and a common part has to be encoded only once for many texts.
+Each worker remembers the tokens of up to ``REMEMBERED`` parts as flat arrays of numbers.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -15,39 +16,64 @@ import pyarrow as pa
 
 from raterollup.llm import words as W
 
+#: Bytes of text whose parts are looked at together, parts encoded at a time, and parts remembered (about 30 bytes each).
+PIECE_BYTES, PARTS, REMEMBERED = 8 << 20, 1 << 14, 1 << 20
 
-#: Bytes of text whose parts are looked at together, and parts encoded at a time.
-PIECE_BYTES, PARTS = 16 << 20, 1 << 14
+_LETTER, _VISIBLE, _STOP = 1, 2, 4
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[33:127] = _VISIBLE
+_KINDS[[*range(65, 91), *range(97, 123)]] |= _LETTER
+_KINDS[list(b'.,;:!?()"')] |= _STOP
 
 
 class Parts(NamedTuple):
-    """``which[first[d]:first[d + 1]]`` are the parts of text ``d``, as places in ``values``."""
+    """``which[first[d]:first[d + 1]]`` are the parts of text ``d``, as places among the different ones.
+
+    Of these, ``keys`` has a hash each, and ``begin`` and ``end`` are positions in ``data``.
+    """
 
     first: np.ndarray
     which: np.ndarray
-    values: list[str]
+    keys: np.ndarray
+    begin: np.ndarray
+    end: np.ndarray
+    data: np.ndarray
+
+    def texts(self, some: np.ndarray | slice = slice(None)) -> list[str]:
+        data = self.data.tobytes()
+        return [data[a:b].decode() for a, b in zip(self.begin[some].tolist(), self.end[some].tolist())]
+
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    """What each byte is part of. Of characters of several bytes, only letters from U+00C0 to U+027F are told."""
+    kinds = _KINDS[data]
+    lead = np.flatnonzero((data[:-1] >= 0xC3) & (data[:-1] <= 0xC9) & (data[1:] != 0x97) & (data[1:] != 0xB7))
+    kinds[lead] = kinds[lead + 1] = _LETTER | _VISIBLE
+    return kinds
 
 
 def split(texts: pa.Array, space: bool = True) -> Parts:
-    """Put a space before each text, if asked to, and cut before every space that follows a visible character.
+    """Put a space before each text, if asked to, and cut the texts where no token can reach across.
 
-    Only characters of one or two bytes count as visible, as some longer ones are white space.
-    A null text is an empty one, whose only part is the space. Without the space no text may be empty.
+    That is before a space or line feed that follows a visible character, after such a line feed
+    if it stands alone, and between letters and the marks of a sentence. A null text is an empty
+    one, whose only part is the space. Without the space no text may be empty.
     """
     offsets, raw = W.utf8(texts)
     data = np.insert(raw, offsets[:-1], 32) if space else raw
     starts = offsets + np.arange(len(offsets)) * space
-    cut = np.zeros(len(data), bool)
-    last, lead = data[1:-1], data[:-2]
-    cut[2:] = (data[2:] == 32) & ((last > 32) & (last < 127) | (last > 127) & (lead > 0xC2) & (lead < 0xE0))
-    cut[starts[1:] - 1] = False  # a space at the end is no part of its own
+    kinds, cut = _kinds(data), np.zeros(len(data), bool)
+    here, before = kinds[1:], kinds[:-1]
+    cut[1:] = (before & _VISIBLE > 0) & ((data[1:] == 32) | (data[1:] == 10))
+    cut[1:] |= ((before & _LETTER > 0) & (here & _STOP > 0)) | ((before & _STOP > 0) & (here & _LETTER > 0))
+    cut[2:] |= (data[1:-1] == 10) & (kinds[:-2] & _VISIBLE > 0) & (kinds[2:] & _VISIBLE > 0)
     cut[starts[:-1]] = True
-    at = np.flatnonzero(cut)
-    ends = np.append(at, len(data)).astype(np.int64)
-    every = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(at), [None, pa.py_buffer(ends), pa.py_buffer(data)])
-    found = every.dictionary_encode()
-    starts[-1] = len(data)
-    return Parts(np.searchsorted(ends, starts), found.indices.to_numpy(), found.dictionary.cast(pa.large_string()).to_pylist())
+    begin = np.flatnonzero(cut)
+    end = np.append(begin[1:], len(data))
+    found = pa.array(W.hashes(W.Words(starts, begin, end, data, data))).dictionary_encode()
+    which, own = found.indices.to_numpy(), np.zeros(len(found.dictionary), np.int64)
+    own[which] = np.arange(len(which))
+    return Parts(np.searchsorted(begin, starts), which, found.dictionary.to_numpy(), begin[own], end[own], data)
 
 
 def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
@@ -76,16 +102,41 @@ def tokenizer(path: str, control: tuple[str, ...] | None = None):
     return out
 
 
-def encode(values: list[str], path: str, control: tuple[str, ...] | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The token ids of all parts, one after the other, and how many each has."""
-    found, by = [], tokenizer(path, control)
-    for at in range(0, len(values), PARTS):
-        found.append(flat([e.ids for e in by.encode_batch_fast(values[at : at + PARTS], add_special_tokens=False)]))
-    return joined(found)
+class Memory:
+    """The tokens of parts seen before, by their hashes. When it is full it starts anew."""
+
+    def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
+        self.encode = encode
+        self._clear()
+
+    def _clear(self) -> None:
+        self.keys, self.start, self.length, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def tokens(self, found: Parts) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all different parts, one after the other, and how many each has."""
+        new = ~np.isin(found.keys, self.keys, kind="sort")
+        if new.any() and len(self.keys) + new.sum() > REMEMBERED:
+            self._clear()
+            new[:] = True
+        if new.any():
+            values = found.texts(new)
+            more = [flat(self.encode(values[at : at + PARTS])) for at in range(0, len(values), PARTS)]
+            length = np.concatenate([x for _, x in more]).astype(np.int32)
+            keys = np.concatenate([self.keys, found.keys[new]])
+            order = np.argsort(keys)
+            start = len(self.ids) + np.cumsum(length) - length
+            self.start = np.concatenate([self.start, start.astype(np.int32)])[order]
+            self.length = np.concatenate([self.length, length])[order]
+            self.ids = np.concatenate([self.ids, *(x.astype(np.int32) for x, _ in more)])
+            self.keys = keys[order]
+        at = np.searchsorted(self.keys, found.keys)
+        return self.ids[runs(self.start[at], self.length[at])].astype(np.int64), self.length[at].astype(np.int64)
 
 
-def joined(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    return tuple(np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*found)) if found else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+@lru_cache(maxsize=2)
+def memory(path: str, control: tuple[str, ...] | None = None) -> Memory:
+    by = tokenizer(path, control)
+    return Memory(lambda values: [e.ids for e in by.encode_batch_fast(values, add_special_tokens=False)])
 
 
 def whole(found: Parts, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -15,7 +15,7 @@ def files():
     return [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
 
 
-ODD = [None, "", " ", "a", "  two  spaces\n\nand lines\t", "é 日本語 🙂 ß", "x <|endoftext|> </s> <s>", "a ▁ b", "no\x00 zero", "it's 12,345.67 o'clock", "a b   c", "a\r\nb\x85c", "Ωmega и кириллица да"]
+ODD = [None, "", " ", "a", "  two  spaces\n\nand lines\t", "é 日本語 🙂 ß", "x <|endoftext|> </s> <s>", "a ▁ b", "no\x00 zero", "it's 12,345.67 o'clock", "a b   c", "a\r\nb\x85c", "Ωmega и кириллица да", "a\nb\n\nc \n d.e(f)'s \"g\",h 'tis a'b", "naïve×œuvre÷été.\né,è", "1.2,3;4\n5", "...a..b\n", "ends "]
 
 
 def brute(texts, one, two):
@@ -64,9 +64,9 @@ def test_a_long_text_without_spaces_and_an_empty_table(spark, files):
 def test_parts_join_to_the_text(prose):
     texts = [*ODD, prose(100)]
     found = parts.split(pa.array(texts))
-    joined = ["".join(found.values[k] for k in found.which[i:j]) for i, j in zip(found.first, found.first[1:])]
+    joined = ["".join(found.texts()[k] for k in found.which[i:j]) for i, j in zip(found.first, found.first[1:])]
     assert joined == [" " + (t or "") for t in texts]
-    assert parts.split(pa.array([], pa.string())).values == []
+    assert parts.split(pa.array([], pa.string())).texts() == []
 
 
 @pytest.mark.parametrize("n", [0, 1, 2, 63, 5000])
