@@ -1,6 +1,6 @@
-"""Pairwise-complete Pearson correlation matrices and simple least squares, in one aggregation each.
+"""Pairwise-complete Pearson correlation matrices and least squares, in one aggregation each.
 
-Both use the co-moment aggregates ``regr_count/regr_sxx/regr_syy/regr_sxy``,
+All use the co-moment aggregates ``regr_count/regr_sxx/regr_syy/regr_sxy``,
 which skip a row when either value is NULL – exactly pairwise-complete
 semantics. Non-finite values are turned into NULL first. Unlike ``corr``,
 nothing divides by a zero variance: such a correlation is NULL.
@@ -8,6 +8,7 @@ nothing divides by a zero variance: such a correlation is NULL.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,3 +113,44 @@ def least_squares(df: DataFrame, y: str, x: str) -> DataFrame:
         F.when(F.col("slope_se").isNotNull(), ratio(F.col("slope"), F.col("slope_se"))).alias("slope_t"),
         F.when(F.col("intercept_se").isNotNull(), ratio(F.col("intercept"), F.col("intercept_se"))).alias("intercept_t"),
     )
+
+
+#: A factor counts as a combination of others when less than this share of its variance is its own.
+NOT_UNIQUE = 1e-11
+
+
+def joint_least_squares(df: DataFrame, y: str, factors: list[str]) -> DataFrame:
+    """OLS fit of ``y`` on all ``factors`` together, a row per term: estimate, its error and t, n and r2.
+
+    Only rows where everything is finite count. One aggregation finds the means and
+    co-moments, and a handful of numbers come to the Spark driver for the solution. It
+    works on factors divided by their spread, so their units don't matter. If the
+    estimates aren't unique, only ``term`` and ``n`` are given.
+    """
+    names = [y, *factors]
+    rows = df.select(*[_finite(c).alias(f"v{k}") for k, c in enumerate(names)]).dropna()
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    found = rows.agg(
+        F.count("*").alias("n"), *[F.avg(f"v{k}").alias(f"mean{k}") for k in range(len(names))],
+        *[F.expr(f"regr_sxy(v{i}, v{j})").alias(f"s{i}_{j}") for i, j in pairs],
+    ).first()
+    n, terms = found["n"], ["intercept", *factors]
+    means, moments = np.array([found[f"mean{k}"] for k in range(len(names))], float), np.zeros((len(names), len(names)))
+    for i, j in pairs:
+        moments[i, j] = moments[j, i] = found[f"s{i}_{j}"] or 0.0
+    syy, sxy, sxx, spread = moments[0, 0], moments[0, 1:], moments[1:, 1:], np.sqrt(np.diag(moments)[1:])
+    values = [(None, None, None)] * len(terms)
+    r2 = None
+    if n > len(factors) and (spread > 0).all() and np.linalg.eigvalsh(sxx / np.outer(spread, spread))[0] > NOT_UNIQUE:
+        inverse = np.linalg.inv(sxx / np.outer(spread, spread)) / np.outer(spread, spread)
+        slopes = inverse @ sxy
+        rest = syy - slopes @ sxy
+        sse = rest if rest > 1e-14 * syy else 0.0  # a perfect fit leaves only rounding errors
+        estimates = np.append(means[0] - slopes @ means[1:], slopes)
+        scale = np.append(1 / n + means[1:] @ inverse @ means[1:], np.diag(inverse))
+        free = n - len(terms)
+        errors = np.sqrt(sse / free * scale).tolist() if free > 0 else [None] * len(terms)
+        values = [(b, e, b / e if e else None) for b, e in zip(estimates.tolist(), errors)]
+        r2 = float(1 - sse / syy) if syy > 0 else None
+    out = [(term, *value, n, r2) for term, value in zip(terms, values)]
+    return df.sparkSession.createDataFrame(out, "term string, estimate double, std_error double, t double, n bigint, r2 double")

@@ -68,6 +68,11 @@ def district_rate_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def district_rate_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """District referral rates explained by poverty, alternative schools and officers together, to tell their effects apart."""
+    return stats.joint_least_squares(model_inputs_district(spark, data_dir), "REFERRALS_TOTAL_PER_THOUSAND", list(DISTRICT_VARIABLES[:3]))
+
+
 def rate_by_lunch_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Referral rate of districts grouped by deciles of their free-and-reduced meal share."""
     from raterollup.plans.questions import district_deciles
@@ -87,6 +92,3 @@ def rate_by_lunch_decile(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.select(
         "*", per_thousand(F.col("REFERRALS_TOTAL"), F.col("ENROLLMENT_TOTAL")).alias("REFERRALS_TOTAL_PER_THOUSAND")
     )
-
-
-

@@ -92,3 +92,32 @@ def test_correlation_matrix_against_numpy(spark):
     assert m[("x", "x")][0] == 1.0
     # Zero variance: undefined, not an error.
     assert m[("x", "z")][0] is None and m[("z", "z")][0] is None
+
+
+def test_joint_least_squares_against_numpy(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(200, 3)) * [1, 1000, 0.01] + [5, 1e6, 0]
+    y = x @ [2, 0.003, -50] + rng.normal(size=200) + 7
+    rows = [(*map(float, r), float(v)) for r, v in zip(x, y)] + [(None, 1.0, 1.0, 1.0), (1.0, float("inf"), 1.0, 1.0), (1.0, 1.0, 1.0, float("nan"))]
+    df = spark.createDataFrame(rows, "a double, b double, c double, y double").repartition(4)
+    found = stats.joint_least_squares(df, "y", ["a", "b", "c"]).collect()
+    full = np.column_stack([np.ones(200), x])
+    beta, sse = np.linalg.lstsq(full, y, rcond=None)[:2]
+    errors = np.sqrt(np.diag(np.linalg.inv(full.T @ full)) * sse[0] / 196)
+    assert [r.term for r in found] == ["intercept", "a", "b", "c"]
+    assert np.allclose([r.estimate for r in found], beta, rtol=1e-6) and np.allclose([r.std_error for r in found], errors, rtol=1e-4)
+    assert np.isclose(found[0].r2, 1 - sse[0] / ((y - y.mean()) ** 2).sum()) and found[0].n == 200
+    scaled = stats.joint_least_squares(df.withColumn("b", F.col("b") * 1e-9), "y", ["a", "b", "c"]).collect()
+    assert np.allclose([r.t for r in scaled], [r.t for r in found]) and np.isclose(scaled[2].estimate, found[2].estimate * 1e9)
+
+
+def test_joint_least_squares_without_unique_estimates(spark):
+    df = spark.createDataFrame([(float(k), 2.0 * k + 1, float(k * k), 3.0 * k) for k in range(9)], "a double, b double, c double, y double")
+    fit = lambda rows, *factors: [tuple(r)[1:] for r in stats.joint_least_squares(rows, "y", list(factors)).collect()]
+    assert fit(df, "a", "b") == [(None, None, None, 9, None)] * 3
+    assert fit(df.limit(0), "a", "c") == [(None, None, None, 0, None)] * 3
+    assert fit(df.withColumn("b", F.lit(0.1)), "a", "b") == [(None, None, None, 9, None)] * 3
+    few = fit(df.where("a < 3"), "a", "c")  # as many rows as terms: no errors
+    assert np.allclose([r[0] for r in few], [0, 3, 0], atol=1e-9) and all(r[1:] == (None, None, 3, 1.0) for r in few)
+    flat = fit(df.withColumn("y", F.lit(4.0)), "a", "c")
+    assert np.allclose([r[0] for r in flat], [4, 0, 0]) and all(r[2:] == (None, 9, None) for r in flat)
