@@ -78,6 +78,11 @@ def _differ(tokens: list[tuple[np.ndarray, np.ndarray]], words: tuple[P.Vocabula
     return bad
 
 
+def _among(some: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which of some numbers are among the ordered ones, whose last is at least as large."""
+    return ordered[np.searchsorted(ordered, some)] == some if len(ordered) else np.zeros(len(some), bool)
+
+
 def aligned(texts: pa.Array, one: str, two: str) -> Aligned:
     found, words = P.split(texts), (P.byte_level(one), _pieces(two)[1])
     tokens = [P.memory(one).tokens(found), _pieces(two)[2].tokens(found)]
@@ -88,7 +93,7 @@ def aligned(texts: pa.Array, one: str, two: str) -> Aligned:
     end_a, end_b = np.cumsum(words[0].size[a]), np.cumsum(words[1].size[b])
     low = np.searchsorted(end_b, end_a - words[0].size[a], side="right")
     links = np.searchsorted(end_b - words[1].size[b], end_a) - low
-    last_a, last_b = np.isin(end_a, end_b), np.isin(end_b, end_a)
+    last_a, last_b = _among(end_a, end_b), _among(end_b, end_a)
     shown = [f"{i}|" if last else f"{i}," for i, last in zip(a.tolist(), last_a.tolist())] + [f"{i};" if last else f"{i}," for i, last in zip(b.tolist(), last_b.tolist())]
     group = np.concatenate([2 * (np.cumsum(last_a) - last_a), 2 * (np.cumsum(last_b) - last_b) + 1])
     order, ends = np.argsort(group, kind="stable"), np.cumsum(np.bincount(in_a, minlength=n) + np.bincount(in_b, minlength=n)).tolist()

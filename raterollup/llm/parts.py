@@ -16,7 +16,7 @@ import pyarrow as pa
 
 from raterollup.llm import words as W
 
-#: Bytes of text whose parts are looked at together, parts encoded at a time, and parts remembered (about 30 bytes each).
+#: Bytes of text whose parts are looked at together, parts encoded at a time, and parts remembered (about 40 bytes each).
 PIECE_BYTES, PARTS, REMEMBERED = 8 << 20, 1 << 14, 1 << 20
 
 _LETTER, _VISIBLE, _STOP = 1, 2, 4
@@ -103,34 +103,33 @@ def tokenizer(path: str, control: tuple[str, ...] | None = None):
 
 
 class Memory:
-    """The tokens of parts seen before, by their hashes. When it is full it starts anew."""
+    """The tokens of the parts seen first, by their hashes. When it is full, others are encoded whenever they come."""
 
     def __init__(self, encode: Callable[[list[str]], list[list[int]]]):
         self.encode = encode
-        self._clear()
-
-    def _clear(self) -> None:
-        self.keys, self.start, self.length, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.int32)
+        self.keys, self.start, self.length, self.ids = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int32)
 
     def tokens(self, found: Parts) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all different parts, one after the other, and how many each has."""
-        new = ~np.isin(found.keys, self.keys, kind="sort")
-        if new.any() and len(self.keys) + new.sum() > REMEMBERED:
-            self._clear()
-            new[:] = True
-        if new.any():
-            values = found.texts(new)
-            more = [flat(self.encode(values[at : at + PARTS])) for at in range(0, len(values), PARTS)]
-            length = np.concatenate([x for _, x in more]).astype(np.int32)
-            keys = np.concatenate([self.keys, found.keys[new]])
-            order = np.argsort(keys)
-            start = len(self.ids) + np.cumsum(length) - length
-            self.start = np.concatenate([self.start, start.astype(np.int32)])[order]
-            self.length = np.concatenate([self.length, length])[order]
-            self.ids = np.concatenate([self.ids, *(x.astype(np.int32) for x, _ in more)])
-            self.keys = keys[order]
         at = np.searchsorted(self.keys, found.keys)
-        return self.ids[runs(self.start[at], self.length[at])].astype(np.int64), self.length[at].astype(np.int64)
+        known = np.zeros(len(at), bool)
+        inside = at < len(self.keys)
+        known[inside] = self.keys[at[inside]] == found.keys[inside]
+        values = found.texts(~known)
+        more = [flat(self.encode(values[k : k + PARTS])) for k in range(0, len(values), PARTS)]
+        ids, own = (np.concatenate([np.zeros(0, np.int64), *x]) for x in zip(*more)) if more else (np.zeros(0, np.int64),) * 2
+        lengths = np.zeros(len(at), np.int64)
+        lengths[known], lengths[~known] = self.length[at[known]], own
+        start = np.cumsum(lengths) - lengths
+        out = np.zeros(int(lengths.sum()), np.int64)
+        out[runs(start[known], lengths[known])] = self.ids[runs(self.start[at[known]], lengths[known])]
+        out[runs(start[~known], own)] = ids
+        if len(own) and len(self.keys) + len(own) <= REMEMBERED:
+            keys = np.concatenate([self.keys, found.keys[~known]])
+            order = np.argsort(keys)
+            self.start = np.concatenate([self.start, len(self.ids) + np.cumsum(own) - own])[order]
+            self.length, self.ids, self.keys = np.concatenate([self.length, own])[order], np.concatenate([self.ids, ids.astype(np.int32)]), keys[order]
+        return out, lengths
 
 
 @lru_cache(maxsize=2)
