@@ -6,11 +6,16 @@ query of the library can read that folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from raterollup.functions.ratios import quote
-from raterollup.operators.storage import run_folder, write_parquet
+from raterollup.operators.storage import cut_lineage, run_folder, write_parquet
 from raterollup.sources.survey import SHARED_ATTRIBUTES, SURVEY_TABLES
 
 TEXT_PREFIXES = ("SCH_GRADE_", "SCH_STATUS_", "SCH_FTESECURITY_IND")
@@ -20,15 +25,67 @@ def is_text(column: str) -> bool:
     return column in SHARED_ATTRIBUTES or column.startswith(TEXT_PREFIXES)
 
 
+#: A line of a CSV file: where it stands, and how many quotes stand before it in its block of the file.
+_LINE = "path string, block long, at long, line string, quotes long, before long, even long, odd long"
+
+
+def _quoted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts the quotes before each line of a block, and finds the last line so far with an even count, and with an odd one."""
+    here, total, last = None, 0, [-1, -1]
+    for batch in batches:
+        counts = pc.count_substring(batch.column("line"), '"').to_numpy().astype(np.int64)
+        at = batch.column("at").to_numpy()
+        blocks = list(zip(batch.column("path").to_pylist(), batch.column("block").to_pylist()))
+        before, marks = np.zeros(len(at), np.int64), np.zeros((2, len(at)), np.int64)
+        ends = [k for k in range(1, len(at)) if blocks[k] != blocks[k - 1]] + [len(at)]
+        for a, b in zip([0, *ends], ends):
+            if a < b:
+                if blocks[a] != here:
+                    here, total, last = blocks[a], 0, [-1, -1]
+                before[a:b] = total + np.cumsum(counts[a:b]) - counts[a:b]
+                for k in (0, 1):
+                    marks[k, a:b] = np.maximum(np.maximum.accumulate(np.where(before[a:b] % 2 == k, at[a:b], -1)), last[k])
+                total, last = int(before[b - 1] + counts[b - 1]), marks[:, b - 1].tolist()
+        yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, (counts, before, *marks))], ["path", "block", "at", "line", "quotes", "before", "even", "odd"])
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files, a text each, though quoted fields hold line breaks: path, at, record.
+
+    Files are read in blocks by many tasks. Whether a line break is inside a field depends on
+    all quotes before it, so these are counted per block first, and the blocks' counts added up.
+    Only records of several lines are shuffled, to put their lines together.
+    """
+    text = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")
+    )
+    lines = text.mapInArrow(_quoted, _LINE)
+    # A block's last line knows what all of them have: its quotes, and its last even and odd line.
+    last = F.max_by(F.struct((F.col("before") + F.col("quotes")).alias("quotes"), "even", "odd"), "at").alias("last")
+    earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = lines.groupBy("path", "block").agg(last).select("path", "block", "last.*").withColumn("ahead", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)))
+    first = F.when(F.col("ahead") % 2 == 0, F.col("even")).otherwise(F.col("odd"))  # the last line that begins a record
+    blocks = blocks.select("path", "block", "ahead", F.last(F.when(first >= 0, first), ignorenulls=True).over(earlier).alias("open"))
+    placed = lines.join(cut_lineage(blocks), ["path", "block"]).withColumn("begins", (F.col("before") + F.col("ahead")) % 2 == 0)
+    own = F.when(F.col("ahead") % 2 == 0, F.col("even")).otherwise(F.col("odd"))
+    single = placed.where("begins and quotes % 2 = 0").select("path", "at", F.col("line").alias("record"))
+    several = placed.where("not begins or quotes % 2 = 1").groupBy("path", F.when(own >= 0, own).otherwise(F.col("open")).alias("first"))
+    joined = several.agg(F.array_sort(F.collect_list(F.struct("block", "at", "line"))).alias("lines")).select("path", F.col("first").alias("at"), F.array_join("lines.line", "\n"))
+    return single.union(joined).withColumn("record", F.regexp_replace("record", "\r$", ""))
+
+
 def survey_csv(spark: SparkSession, path: str) -> DataFrame:
     """A survey table from CSV with a header: keys and flags stay text, everything else is a number.
 
-    Empty fields and NA are NULL. Quoted fields may hold line breaks, so each file is
-    read by one task, as a stream.
+    Empty fields and NA are NULL. Large files are read by many tasks, see ``csv_records``.
     """
-    raw = spark.read.csv(path, header=True, multiLine=True, escape='"', nullValue="NA")
-    values = {c: f"nullif(nullif({quote(c)}, ''), 'NA')" for c in raw.columns}
-    return raw.selectExpr(*[f"{v if is_text(c) else f'try_cast({v} AS DOUBLE)'} AS {quote(c)}" for c, v in values.items()])
+    names = spark.read.csv(path, header=True, multiLine=True, escape='"').columns
+    records = csv_records(spark, path).where("record != ''")
+    headers = cut_lineage(records.groupBy("path").agg(F.min("at").alias("at")))
+    rows = records.join(headers, ["path", "at"], "left_anti")
+    fields = F.from_csv("record", ", ".join(f"c{k} string" for k in range(len(names))), {"escape": '"'}).alias("f")
+    values = {c: f"nullif(nullif(f.c{k}, ''), 'NA')" for k, c in enumerate(names)}
+    return rows.select(fields).selectExpr(*[f"{v if is_text(c) else f'try_cast({v} AS DOUBLE)'} AS {quote(c)}" for c, v in values.items()])
 
 
 def column_summary(df: DataFrame, table: str) -> DataFrame:

@@ -9,13 +9,32 @@ def test_survey_csv_keeps_keys_and_odd_text(spark, scratch):
     Path(scratch, "t.csv").write_text(
         'COMBOKEY,SCH_NAME,TOT_ENR_M,SCH_GRADE_G12\n010000100001,"A ""B"", C\nD",-9,Yes\n010000100001,NA,1.5, Yes\n,École ,NA,\n', encoding="utf-8"
     )
-    got = [tuple(r) for r in files.survey_csv(spark, f"{scratch}/t.csv").collect()]
-    assert got == [("010000100001", 'A "B", C\nD', -9.0, "Yes"), ("010000100001", None, 1.5, " Yes"), (None, "École ", None, None)]
+    got = {tuple(r) for r in files.survey_csv(spark, f"{scratch}/t.csv").collect()}
+    assert got == {("010000100001", 'A "B", C\nD', -9.0, "Yes"), ("010000100001", None, 1.5, " Yes"), (None, "École ", None, None)}
     summary = {r.column_name: tuple(r)[2:] for r in files.column_summary(files.survey_csv(spark, f"{scratch}/t.csv"), "t").collect()}
     assert summary["TOT_ENR_M"] == (3, "double", 3, 1, None, -7.5)
     assert summary["SCH_NAME"] == (2, "string", 3, 1, 16, None)
 
 
+def test_csv_is_read_in_blocks_whatever_stands_in_quotes(spark, scratch):
+    # Made-up names: line breaks and quotes in every place, one of them longer than a block.
+    odd = ['a "b" c', "two\nlines", "\n", '"\n"', "x,y", "three\n\nlines\n", "crlf\r\nhere", "plain", "z" * 30_000 + "\n" + "y" * 30_000]
+    rows = [(f"{k:012d}", odd[k % len(odd)] if k % 50 < len(odd) and k < 2000 else f"School {k}", float(k)) for k in range(6000)]
+    text = "COMBOKEY,SCH_NAME,TOT_ENR_M\n" + "".join('{},"{}",{}\n'.format(k, name.replace('"', '""'), n) for k, name, n in rows)
+    for name in ("one.csv", "two.csv"):
+        Path(scratch, "in").mkdir(exist_ok=True)
+        Path(scratch, "in", name).write_bytes(text.encode())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        found = files.survey_csv(spark, f"{scratch}/in")
+        assert files.csv_records(spark, f"{scratch}/in").select("path").distinct().count() == 2
+        assert spark.read.text(f"{scratch}/in").rdd.getNumPartitions() > 20
+        assert sorted(map(tuple, found.collect())) == sorted(rows * 2)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
 def test_lines_are_numbered_across_blocks(spark, scratch):
     texts = {"long + one.csv": [f"line {i}" * (i % 7) for i in range(5000)], "b.csv": ['="01",†,"x ""y"""', "", "  last"]}
     Path(scratch, "in").mkdir()
