@@ -11,10 +11,9 @@ across several; duplicates are dropped. Only the schema is read, never data.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, NumericType, StringType, StructType
 
 
@@ -100,60 +99,17 @@ def resolve(target: DataFrame | StructType, *selectors: Selector | str) -> list[
     return out
 
 
-def select(df: DataFrame, *selectors: Selector | str) -> DataFrame:
-    return df.select(*resolve(df, *selectors))
-
-
 def family_columns(target: DataFrame | StructType, fragment: str) -> list[str]:
     """Columns whose name contains ``fragment``, ignoring case, in schema order."""
     return contains(fragment).resolve(target)
 
 
-def family_sum(df: DataFrame, *fragments: str, allow_empty: bool = False) -> Column:
-    """Row-wise sum over the union of the families; NULL when any member is NULL.
+def family_sum_sql(target: DataFrame | StructType, *fragments: str) -> str:
+    """SQL text for the row-wise sum over the union of the families; NULL when any member is NULL.
 
-    An empty family is almost always a typo in the fragment, so it raises unless
-    ``allow_empty`` is set, in which case the sum is 0.0.
+    An empty family is almost always a typo in the fragment, so it raises.
     """
-    cols = resolve(df, *[contains(f) for f in fragments])
-    if not cols:
-        if allow_empty:
-            return F.lit(0.0)
-        raise ValueError(f"no column of {df.columns[:3]}... matches any of {fragments}")
-    total: Column | None = None
-    for c in cols:
-        total = F.col(c).cast("double") if total is None else total + F.col(c).cast("double")
-    return total
-
-
-def family_sum_sql(target: DataFrame | StructType, *fragments: str) -> str:
-    """SQL text of ``family_sum``: the members of the families added, NULL if any is NULL."""
     cols = resolve(target, *[contains(f) for f in fragments])
     if not cols:
         raise ValueError(f"no column matches any of {fragments}")
     return "(" + " + ".join("CAST(`" + c.replace("`", "``") + "` AS DOUBLE)" for c in cols) + ")"
-
-
-def across(df: DataFrame, selector: Selector, fn: Callable[[Column], Column], names: str = "{col}") -> dict[str, Column]:
-    """Map ``fn`` over selected columns; ``names`` is a template for the output names."""
-    return {names.format(col=c): fn(F.col(c)) for c in selector.resolve(df)}
-
-
-def at_positions(df: DataFrame, *positions: int | tuple[int, int]) -> list[str]:
-    """Names at 1-based positions; a ``(first, last)`` tuple is an inclusive range."""
-    out: list[str] = []
-    for p in positions:
-        if isinstance(p, tuple):
-            out.extend(df.columns[p[0] - 1 : p[1]])
-        else:
-            out.append(df.columns[p - 1])
-    return out
-
-
-def rename_all(df: DataFrame, pattern: str, replacement: str) -> DataFrame:
-    """Rename every column by a regular expression substitution."""
-    return df.toDF(*[re.sub(pattern, replacement, c) for c in df.columns])
-
-
-def names_in(iterable: Iterable[str]) -> Selector:
-    return named(*list(iterable))

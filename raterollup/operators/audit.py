@@ -10,26 +10,32 @@ from raterollup.functions.cleaning import SENTINEL_CODES
 from raterollup.functions.ratios import count_if, quote
 
 
+#: Places in the bitmap of repeated keys, as a power of two, and those in each of its rows; 2 MB whatever the number of keys.
+_PLACES, _ROW = 24, 15
+
+
 def key_audit(df: DataFrame, key: str, bad_row: Column, label: str) -> DataFrame:
     """One row: rows, distinct non-NULL keys, NULL keys, repeated keys, exact repeated rows, bad rows.
 
-    Built from a chain of aggregations and no join: whole rows are grouped first
-    (NULL equal to NULL, copies collapsed map-side), then per key, then globally.
+    Rows are counted per key first, which reads and shuffles little. Only rows whose key may
+    be repeated are then compared as a whole (NULL equal to NULL). They are told by a
+    bitmap of fixed size, which lets few others pass, and these have no copy.
     """
-    per_row = df.groupBy(*df.columns).agg(
-        F.count(F.lit(1)).alias("_m"),
-    ).select(F.col(key).alias("_k"), "_m", F.when(bad_row, F.col("_m")).otherwise(F.lit(0)).alias("_bad"))
-    per_key = per_row.groupBy("_k").agg(
-        F.sum("_m").alias("_rows"), F.count(F.lit(1)).alias("_distinct"), F.sum("_bad").alias("_bad")
+    place = F.pmod(F.xxhash64("_k"), F.lit(1 << _PLACES))
+    per_key = df.select(F.col(key).alias("_k"), bad_row.alias("_bad")).groupBy("_k").agg(F.count("*").alias("_rows"), F.count_if("_bad").alias("_bad"))
+    counts = per_key.agg(
+        F.sum("_rows").alias("rows"), F.count("_k").alias("keys"), F.sum(F.when(F.col("_k").isNull(), F.col("_rows"))).alias("null_keys"),
+        count_if(F.col("_k").isNotNull() & (F.col("_rows") > 1)).alias("repeated_keys"), F.sum("_bad").alias("bad_keys"),
     )
-    return per_key.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("rows"),
-        count_if(F.col("_k").isNotNull()).cast("bigint").alias("keys"),
-        F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_rows"))), F.lit(0)).cast("bigint").alias("null_keys"),
-        count_if(F.col("_k").isNotNull() & (F.col("_rows") > 1)).cast("bigint").alias("repeated_keys"),
-        (F.coalesce(F.sum("_rows"), F.lit(0)) - F.coalesce(F.sum("_distinct"), F.lit(0))).cast("bigint").alias("repeated_rows"),
-        F.coalesce(F.sum("_bad"), F.lit(0)).cast("bigint").alias("bad_keys"),
-    ).select(F.lit(label).alias("table_name"), "*")
+    marked = per_key.where("_rows > 1").select(F.shiftright(place, _ROW).alias("_row"), place.bitwiseAND((1 << _ROW) - 1).alias("_bit"))
+    bitmap = marked.groupBy("_row").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    at = df.withColumn("_k", F.col(key)).withColumn("_at", place).drop("_k").withColumn("_row", F.shiftright("_at", _ROW))
+    byte = "conv(hex(substring(_bits, cast(shiftright(_at & 32767, 3) AS int) + 1, 1)), 16, 10)"
+    may_repeat = at.join(F.broadcast(bitmap), "_row").where(f"shiftright(cast({byte} AS int), cast(_at & 7 AS int)) % 2 = 1")
+    copies = may_repeat.groupBy(*df.columns).agg((F.count("*") - 1).alias("_more")).agg(F.sum("_more").alias("repeated_rows"))
+    names = ("rows", "keys", "null_keys", "repeated_keys", "repeated_rows", "bad_keys")
+    both = counts.unionByName(copies, allowMissingColumns=True)
+    return both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in names]).select(F.lit(label).alias("table_name"), "*")
 
 
 def code_audit(df: DataFrame, columns: list[str], label: str) -> DataFrame:

@@ -6,12 +6,14 @@ order doesn't depend on the table and a renamed column fails loudly.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from raterollup.functions.formats import percent, thousands
 from raterollup.functions.ratios import per_thousand
-from raterollup.operators.storage import run_folder, write_csv, write_parquet
+from raterollup.operators.storage import run_folder, write_csv, write_parquet, written_at
 from raterollup.plans import levels, school
 from raterollup.plans.questions import top_decile_rows
 from raterollup.sources.survey import GROUPS, KEY
@@ -39,27 +41,24 @@ SCHOOL_LAYOUT = (
     *SCHOOL_HEAD,
     *REFERRAL_RATES,
     *REFERRAL_SHARES,
-    *(f"ENROLLMENT_{x}_PER_THOUSAND" for x in (*ENROLLED, "TOTAL_NCES")),
-    "ENROLLMENT_TOTAL", "ENROLLMENT_DISABLED",
-    *(f"ENROLLMENT_{x}" for pair in zip(PUPIL_GROUPS, WITHOUT_504) for x in pair),
+    *(f"ENROLLMENT_{x}_PER_THOUSAND" for x in ("TOTAL_NCES", *ENROLLED)),
+    *(f"ENROLLMENT_{x}" for x in ("TOTAL", *ENROLLED, *WITHOUT_504)),
     *RATE_GAPS,
     *REFERRAL_COUNTS,
     *ENROLLMENT_SHARES,
 )
 
-LEVEL_ENROLLMENT = tuple(f"ENROLLMENT_{x}" for x in (*ENROLLED, *WITHOUT_504, "TOTAL_NCES", "ALT_SCHOOLS"))
+LEVEL_ENROLLMENT = tuple(f"ENROLLMENT_{x}" for x in ("ALT_SCHOOLS", "TOTAL_NCES", "TOTAL", *ENROLLED, *WITHOUT_504))
 LEVEL_LAYOUT = (
     *REFERRAL_RATES,
     *REFERRAL_SHARES,
-    *(f"{x}_PER_THOUSAND" for x in LEVEL_ENROLLMENT),
-    *ENROLLMENT_SHARES,
-    *RATE_GAPS,
-    "PCT_ENROLLMENT_ALT_SCHOOLS",
+    *(f"{x}_PER_THOUSAND" for x in LEVEL_ENROLLMENT if x != "ENROLLMENT_TOTAL"),
+    "PCT_ENROLLMENT_ALT_SCHOOLS", *RATE_GAPS, *ENROLLMENT_SHARES,
     *REFERRAL_COUNTS,
-    "ENROLLMENT_TOTAL", *LEVEL_ENROLLMENT,
+    *LEVEL_ENROLLMENT,
     "ALT_SCH", "FTE_LEO", "FTE_LEO_PER_THOUSAND",
     *(x for x in school.LUNCH_COUNTS if x != "ENROLLMENT_TOTAL_NCES"),
-    "PCT_FREE_AND_REDUCED_PRICE_LUNCH", "PCT_FREE_LUNCH", "PCT_REDUCED_PRICE_LUNCH", "PCT_DIRECT_CERT_LUNCH",
+    *school.LUNCH_SHARES,
 )
 
 CHART_LAYOUT = (
@@ -94,7 +93,7 @@ def chart_layout(rows: DataFrame) -> DataFrame:
     return df.select(*CHART_LAYOUT)
 
 
-def _export(spark: SparkSession, df: DataFrame, folder: str, name: str, order: list[str]) -> DataFrame:
+def _export(df: DataFrame, folder: str, name: str, order: list[str]) -> DataFrame:
     """Parquet (typed) and CSV (with header) copies of one table, rows in key order."""
     ordered = df.orderBy(*[F.col(c).asc_nulls_last() for c in order]) if order else df.coalesce(1)
     written = write_parquet(ordered, f"{folder}/{name}")
@@ -102,41 +101,30 @@ def _export(spark: SparkSession, df: DataFrame, folder: str, name: str, order: l
     return written
 
 
-def written_summary(spark: SparkSession, outputs: list[tuple[str, str, DataFrame]]) -> DataFrame:
+def written_summary(tables: dict[str, DataFrame]) -> DataFrame:
+    """A row per written table: its name, folder, columns and rows."""
     parts = [
         df.agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
-            F.lit(name).alias("output"), F.lit(path).alias("path"), F.lit(len(df.columns)).alias("columns"), "rows"
+            F.lit(name).alias("output"), F.lit(written_at(df)).alias("path"), F.lit(len(df.columns)).alias("columns"), "rows"
         )
-        for name, path, df in outputs
+        for name, df in tables.items()
     ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, parts)
 
 
 def level_tables_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the school, national, state and district tables in their published layouts.
 
-    Returns one row per written table (name, folder, columns, rows). Each run
-    writes a new folder; the content is the same on every rerun.
+    Returns one row per written table (name, folder, columns, rows). Each run writes a new
+    folder with the same content; a stopped run's folder as ``out_dir`` continues that run.
     """
     folder = run_folder(spark, "level_tables_export", out_dir)
     with levels.written_levels(spark, data_dir, f"{folder}/_work") as (rows, _):
-        outputs = [("school", f"{folder}/school", _export(spark, school_layout(rows), folder, "school", [KEY]))]
-        national = levels.levels_of(spark, data_dir, ())
-        state = levels.levels_of(spark, data_dir, (levels.STATE,))
-        district = levels.district_table(spark, data_dir)
-    outputs.append(("national", f"{folder}/national", _export(spark, level_layout(national, ()), folder, "national", [])))
-    outputs.append(("state", f"{folder}/state", _export(spark, level_layout(state, (levels.STATE,)), folder, "state", [levels.STATE])))
-    outputs.append(
-        (
-            "district",
-            f"{folder}/district",
-            _export(spark, level_layout(district, (levels.DISTRICT, levels.STATE, "LEA_NAME")), folder, "district", [levels.DISTRICT]),
-        )
-    )
-    return written_summary(spark, outputs)
+        tables = {"school": _export(school_layout(rows), folder, "school", [KEY])}
+        for name, keys in (("national", ()), ("state", (levels.STATE,)), ("district", (levels.DISTRICT,))):
+            shown = level_layout(levels.levels_of(spark, data_dir, keys), levels.level_columns(keys))
+            tables[name] = _export(shown, folder, name, list(keys))
+    return written_summary(tables)
 
 
 def chart_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -160,7 +148,7 @@ def formatted_state_export(spark: SparkSession, data_dir: str, out_dir: str | No
         percent(F.col("PCT_ENROLLMENT_ALT_SCHOOLS"), 1).alias("PCT_ENROLLMENT_ALT_SCHOOLS"),
     )
     folder = run_folder(spark, "formatted_state_export", out_dir)
-    return _export(spark, shown, folder, "states", [levels.STATE])
+    return _export(shown, folder, "states", [levels.STATE])
 
 
 def top_decile_largest_districts(spark: SparkSession, data_dir: str, k: int = 30, out_dir: str | None = None) -> DataFrame:

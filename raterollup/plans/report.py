@@ -11,64 +11,46 @@ every school row again.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from raterollup.operators.storage import run_folder, write_parquet
-from raterollup.plans import audits, cleaning, exports, levels, models, questions
+from raterollup.plans import audits, cleaning, exports, levels, models, questions, school
+
+
+# Questions answered from the written school and level tables.
+ANSWERS = (
+    levels.all_levels_rollup, levels.level_group_rates, levels.rollup_reconcile,
+    questions.alt_vs_regular_rates, questions.state_alt_rates, questions.national_group_shares,
+    questions.states_share_disproportion, questions.states_rate_above_total, questions.states_double_black_share,
+    questions.states_ranked_native_disparity, questions.states_ranked_disabled_share, questions.states_alt_share_ranked,
+    questions.school_disproportion_share, questions.lunch_share_coverage, questions.lunch_share_over_one, questions.alt_school_totals,
+    questions.large_districts_without_officers, questions.fallback_states, questions.district_group_outliers,
+    questions.rate_by_enrollment_decile, models.district_rate_regression, models.district_rate_factors,
+)
+# Steps that write their own files.
+EXPORTS = (
+    models.district_correlation_matrix, models.school_correlation_matrix, models.grade12_correlation_matrix,
+    exports.top_decile_largest_districts, exports.chart_export, exports.formatted_state_export,
+)
 
 
 def discipline_report_run(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run every step and write every export; returns one row per output (name, folder, columns, rows)."""
-    folder = run_folder(spark, "discipline_report_run", out_dir)
-    outputs: list[tuple[str, str, DataFrame]] = []
+    """Run every step and write every export; returns one row per output (name, folder, columns, rows).
 
-    def keep(name: str, df: DataFrame) -> DataFrame:
-        path = f"{folder}/answers/{name}"
-        table = write_parquet(df, path)
-        outputs.append((name, path, table))
-        return table
-
-    def written(name: str, df: DataFrame) -> None:
-        files = df.inputFiles()
-        outputs.append((name, files[0].rsplit("/", 1)[0] if files else folder, df))
+    A stopped run's folder as ``out_dir`` continues that run.
+    """
+    folder = run_folder(spark, "discipline_report_run", out_dir)
 
-    written("meal_export_parse", cleaning.meal_export_parse(spark, data_dir, out_dir=folder))
-    written("enrollment_clean", cleaning.enrollment_clean(spark, data_dir, out_dir=folder))
-    written("referrals_clean", cleaning.referrals_clean(spark, data_dir, out_dir=folder))
-    keep("survey_key_audit", audits.survey_key_audit(spark, data_dir))
-    keep("sentinel_audit", audits.sentinel_audit(spark, data_dir))
+    def answer(question: Callable[[SparkSession, str], DataFrame]) -> DataFrame:
+        return write_parquet(question(spark, data_dir), f"{folder}/answers/{question.__name__}")
 
-    with levels.written_levels(spark, data_dir, folder) as (rows, table):
-        outputs.append(("schools", f"{folder}/schools", rows))
-        outputs.append(("levels", f"{folder}/levels", table))
-        keep("all_levels_rollup", levels.all_levels_rollup(spark, data_dir))
-        keep("level_group_rates", levels.level_group_rates(spark, data_dir))
-        keep("rollup_reconcile", levels.rollup_reconcile(spark, data_dir))
-        keep("alt_vs_regular_rates", questions.alt_vs_regular_rates(spark, data_dir))
-        keep("state_alt_rates", questions.state_alt_rates(spark, data_dir))
-        keep("national_group_shares", questions.national_group_shares(spark, data_dir))
-        keep("states_share_disproportion", questions.states_share_disproportion(spark, data_dir))
-        keep("states_rate_above_total", questions.states_rate_above_total(spark, data_dir))
-        keep("states_double_black_share", questions.states_double_black_share(spark, data_dir))
-        keep("states_ranked_native_disparity", questions.states_ranked_native_disparity(spark, data_dir))
-        keep("states_ranked_disabled_share", questions.states_ranked_disabled_share(spark, data_dir))
-        keep("states_alt_share_ranked", questions.states_alt_share_ranked(spark, data_dir))
-        keep("school_disproportion_share", questions.school_disproportion_share(spark, data_dir))
-        keep("lunch_share_coverage", questions.lunch_share_coverage(spark, data_dir))
-        keep("lunch_share_over_one", questions.lunch_share_over_one(spark, data_dir))
-        keep("alt_school_totals", questions.alt_school_totals(spark, data_dir))
-        keep("large_districts_without_officers", questions.large_districts_without_officers(spark, data_dir))
-        keep("fallback_states", questions.fallback_states(spark, data_dir))
-        keep("district_group_outliers", questions.district_group_outliers(spark, data_dir))
-        keep("rate_by_enrollment_decile", questions.rate_by_enrollment_decile(spark, data_dir))
-        keep("district_rate_regression", models.district_rate_regression(spark, data_dir))
-        written("district_correlation_matrix", models.district_correlation_matrix(spark, data_dir, folder))
-        written("school_correlation_matrix", models.school_correlation_matrix(spark, data_dir, folder))
-        written("grade12_correlation_matrix", models.grade12_correlation_matrix(spark, data_dir, folder))
-        written("top_decile_largest_districts", exports.top_decile_largest_districts(spark, data_dir, out_dir=folder))
-        written("chart_export", exports.chart_export(spark, data_dir, folder))
-        written("formatted_state_export", exports.formatted_state_export(spark, data_dir, folder))
+    records = cleaning.written_records(spark, data_dir, folder)
+    outputs = {"meal_export_parse": records} | {step.__name__: step(spark, data_dir, out_dir=folder) for step in (cleaning.enrollment_clean, cleaning.referrals_clean)}
+    outputs |= {q.__name__: answer(q) for q in (audits.survey_key_audit, audits.sentinel_audit)}
+    with school.reuse_meal_records(data_dir, records), levels.written_levels(spark, data_dir, folder) as (rows, table):
+        outputs |= {"schools": rows, "levels": table} | {q.__name__: answer(q) for q in ANSWERS}
+        outputs |= {step.__name__: step(spark, data_dir, out_dir=folder) for step in EXPORTS}
         tables = exports.level_tables_export(spark, data_dir, folder)
-    summary = exports.written_summary(spark, outputs)
-    return summary.unionByName(tables).orderBy(F.col("output"))
+    return exports.written_summary(outputs).unionByName(tables).orderBy("output")

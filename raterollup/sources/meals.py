@@ -67,8 +67,8 @@ def split_fields(line: Column) -> Column:
 
 def unquote(field: Column) -> Column:
     """CSV field value: surrounding double quotes removed, doubled quotes undone."""
-    quoted = field.rlike(r'^".*"$') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.regexp_extract(field, r'^"(.*)"$', 1), '""', '"')
+    quoted = field.rlike(r'(?s)^".*"$') & (F.length(field) >= 2)
+    inner = F.regexp_replace(F.regexp_extract(field, r'(?s)^"(.*)"$', 1), '""', '"')
     return F.when(quoted, inner).otherwise(field)
 
 

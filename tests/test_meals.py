@@ -59,3 +59,10 @@ def test_long_and_half_quoted_fields(spark):
     frame = spark.createDataFrame([("f", i + 1, s) for i, s in enumerate(lines)], "file_name string, line_no bigint, line string")
     names = {r["COMBOKEY"]: r["SCH_NAME"] for r in meals.parsed_lines(frame).collect()}
     assert names == {"010000500870": long, "010000500871": '"A" School', "010000500872": 'say "hi", you'}
+
+
+def test_quoted_fields_with_unusual_line_separators(spark):
+    name = 'one\x85two\u2028"three", four'
+    line = 'A,Alpha,ALPHA,"{}",="010000500870"'.format(name.replace('"', '""'))
+    frame = spark.createDataFrame([("f", i + 1, s) for i, s in enumerate([*LINES[:7], line])], "file_name string, line_no bigint, line string")
+    assert [r["SCH_NAME"] for r in meals.parsed_lines(frame).collect()] == [name]

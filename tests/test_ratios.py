@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from raterollup.functions.ratios import null_if_pos_inf, per_thousand, ratio, relative_gap, sum0
+from raterollup.functions.ratios import null_if_pos_inf, per_thousand, ratio, relative_gap_sql, sum0
 
 INF = float("inf")
 
@@ -14,6 +14,10 @@ def _one(spark, expr, a, b):
     return df.select(expr(F.col("a"), F.col("b")).alias("v")).first()["v"]
 
 
+def relative_gap(a, b):
+    return F.expr(relative_gap_sql("a", "b"))
+
+
 def test_ratio_cases(spark):
     assert _one(spark, ratio, 1.0, 4.0) == 0.25
     assert _one(spark, ratio, 3.0, 0.0) == INF

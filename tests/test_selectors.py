@@ -2,7 +2,7 @@
 
 import pytest
 
-from raterollup.functions.selectors import contains, ends_with, family_sum, matches, named, resolve, starts_with
+from raterollup.functions.selectors import contains, ends_with, family_sum_sql, matches, named, resolve, starts_with
 
 COLUMNS = ["REFERRALS_TOTAL", "REFERRALS_TOTAL_PER_THOUSAND", "REFERRALS_DISABLED_PCT", "PCT_FREE_LUNCH", "FREE_LUNCH", "tot_enr_x"]
 
@@ -27,7 +27,7 @@ def test_first_match_order_without_duplicates(frame):
 
 def test_family_sum_propagates_null_and_rejects_typos(spark):
     df = spark.createDataFrame([(1.0, 2.0, 5.0), (1.0, None, 5.0)], "X_REF_BL_M double, X_REF_BL_F double, X_REF_IDEA_BL_M double")
-    got = [r["s"] for r in df.select(family_sum(df, "REF_BL_").alias("s")).collect()]
+    got = [r["s"] for r in df.selectExpr(f"{family_sum_sql(df, 'REF_BL_')} AS s").collect()]
     assert got == [3.0, None]
     with pytest.raises(ValueError):
-        family_sum(df, "REF_XX_")
+        family_sum_sql(df, "REF_XX_")
