@@ -156,3 +156,57 @@ def test_level_tables_export_matches_direct_roll_ups(spark, folder, scratch):
         assert summary[name]["rows"] == want.count()
     district = spark.read.parquet(summary["district"]["path"])
     assert district.count() == levels.district_rollup(spark, folder).count()
+
+
+def test_lookups_by_name_and_key(spark, folder):
+    assert tuple(questions.state_lookup(spark, folder, "ALPHA").first()) == ("ALPHA", 100, 5, 50, 100, 50, 40)
+    assert questions.state_lookup(spark, folder, "alpha").count() == 0
+    found = questions.district_name_search(spark, folder, "ALPHA", "district 0").collect()
+    assert [tuple(r) for r in found] == [("0100001", "DISTRICT 0100001", 0.4, 0.2, 0.4, 0.5)]
+    found = questions.district_name_regex(spark, folder, "^DISTRICT 02").collect()
+    assert [tuple(r)[:5] for r in found] == [("0200002", "BETA", "DISTRICT 0200002", 300, 2)]
+    assert questions.district_name_regex(spark, folder, "^district").count() == 0
+    found = questions.districts_without_alt_ranked(spark, folder, "BETA").collect()
+    assert [tuple(r)[:3] for r in found] == [(1, "0200002", "DISTRICT 0200002")] and math.isclose(found[0][3], 20 / 3)
+    assert questions.districts_without_alt_ranked(spark, folder, "ALPHA").count() == 0
+    row = schools.school_lookup(spark, folder, "010000100001").first()
+    assert tuple(row) == ("010000100001", "ALPHA", "0100001", "S1", 100, 4, 40, 1, 1.5, 0.4)
+
+
+def test_districts_carry_their_state_at_every_level(spark, folder):
+    rows = levels.all_levels_rollup(spark, folder).where("level = 'district'").collect()
+    assert {(r["LEAID"], r["LEA_STATE_NAME"]) for r in rows} == {("0100001", "ALPHA"), ("0200002", "BETA"), (None, None)}
+    groups = levels.level_group_rates(spark, folder).where("level = 'district' and group_name = 'BLACK'").collect()
+    assert {(r["LEAID"], r["LEA_STATE_NAME"], r["referrals"]) for r in groups} == {("0100001", "ALPHA", 2), ("0200002", "BETA", 0), (None, None, 0)}
+
+
+def test_wide_table_holds_all_columns(spark, folder):
+    rows = {r["COMBOKEY"]: r for r in schools.school_wide_table(spark, folder).collect()}
+    assert len(rows) == 5
+    s5, s4 = rows["020000200005"], rows["030000300004"]
+    assert (s5["LEA_STATE_NAME"], s5["TOT_ENR_M"], s5["TOT_DISCWODIS_REF_M"], s5["TOT_DISCWODIS_REF_F"], s5["SCH_STATUS_ALT"]) == ("BETA", 100, 0, 2, "No")
+    assert (s4["LEA_STATE_NAME"], s4["TOT_ENR_M"], s4["FREE_AND_REDUCED_PRICE_LUNCH"], s4["in_meals"], s4["in_enrollment"]) == (None, None, 30, True, False)
+
+
+def test_only_needed_sources_are_joined(spark, folder):
+    plan = schools.school_coverage(spark, folder)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join LeftOuter, (COMBOKEY") == 1
+
+
+def test_exports_for_charts_and_display(spark, folder, scratch):
+    from raterollup.plans import exports
+
+    rows = exports.chart_export(spark, folder, scratch).collect()
+    assert [(r["STATE"], r["SCHOOL"]) for r in rows] == [("ALPHA", "S1"), ("ALPHA", "S2"), ("BETA", "S3"), ("BETA", "S5"), (None, None)]
+    first = rows[0].asDict()
+    assert (first["DISTRICT"], first["REFERRALS_TOTAL"], first["REFERRALS_TOTAL_PER_THOUSAND"], first["PCT_ENROLLMENT_BLACK"]) == ("DISTRICT 0100001", 4, 40, 0.5)
+    shown = exports.formatted_state_export(spark, folder, scratch).collect()
+    assert [tuple(r) for r in shown] == [("ALPHA", "100", "5", "50.0", "100.0", "100.0%"), ("BETA", "300", "2", "6.7", None, "0.0%"), (None, "0", "0", None, None, None)]
+
+
+def test_column_families(spark, folder):
+    from raterollup.plans import audits
+
+    found = {(r["family"], r["column_name"]): (r["table_name"], r["ordinal"]) for r in audits.column_family_catalog(spark, folder).collect()}
+    assert found["TOT_ENR_", "TOT_ENR_F"] == ("enrollment", 10)
+    assert {c for f, c in found if f == "REF_BL_"} == {"SCH_DISCWODIS_REF_BL_M", "SCH_DISCWODIS_REF_BL_F"}
