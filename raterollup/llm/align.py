@@ -171,7 +171,7 @@ def align(docs: DataFrame, one: str, two: str, key: str = "doc_id", text: str =
         pairs, counts = linked(aligned(batch.column("text"), one, two))
         return pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "docs"])
 
-    seen = keep(W.map_texts(docs.select("text"), first, "pair long, docs long", most=P.PIECE_BYTES))
+    seen = keep(W.map_texts(docs.select("text"), first, "pair long, docs long"))
     distinct = keep(seen.select("pair").distinct())
     tables = -(-distinct.count() // most) or 1
     if tables > 1:
@@ -195,7 +195,7 @@ def align(docs: DataFrame, one: str, two: str, key: str = "doc_id", text: str =
     for k in range(tables):
         pairs = np.array(distinct.where(table == k).toArrow().column("pair"), np.int64)
         own = f"id {kind}, row long, " if tables > 1 else f"id {kind}, "
-        out.append(W.map_texts(docs, second(_counted(seen.where(table == k), pairs)), own + columns, most=P.PIECE_BYTES))
+        out.append(W.map_texts(docs, second(_counted(seen.where(table == k), pairs)), own + columns))
     found = out[0]
     if tables > 1:
         for more in out[1:]:

@@ -59,7 +59,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_token: int, key:
         return pa.RecordBatch.from_arrays([batch.column("id").take(pa.array(source)), *columns], ["id", "piece", "start", "length", "ids_crc32"])
 
     rows = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    return W.map_texts(rows, work, f"id {kind}, piece int, start long, length long, ids_crc32 long", most=P.PIECE_BYTES)
+    return W.map_texts(rows, work, f"id {kind}, piece int, start long, length long, ids_crc32 long")
 
 
 def best_fit(items: list[int], lengths: list[int], bins: list[list[int]], capacity: int) -> list[list[int]]:

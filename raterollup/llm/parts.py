@@ -16,8 +16,8 @@ import pyarrow as pa
 
 from raterollup.llm import words as W
 
-#: Bytes of text whose parts are looked at together, parts encoded at a time, and parts remembered (about 40 bytes each).
-PIECE_BYTES, PARTS, REMEMBERED = 8 << 20, 1 << 14, 1 << 20
+#: Parts encoded at a time, and parts remembered (about 40 bytes each).
+PARTS, REMEMBERED = 1 << 12, 1 << 20
 
 _LETTER, _VISIBLE, _STOP = 1, 2, 4
 _KINDS = np.zeros(256, np.uint8)
