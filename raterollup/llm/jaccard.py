@@ -15,6 +15,11 @@ The join works in the metric space of shingle sets, in three steps:
    for a partner. Cells are divided again until they are small, or hold one
    component only.
 
+Regions and cells are worked on inside tasks, a bounded part of one at a time. A task returns
+only links that connect what wasn't connected there, so a group of copies yields no more
+links than it has members. At first each point is looked at in its fullest region only. That
+connects most groups, and their other regions need no look.
+
 Rarity is read off a count sketch of fixed size over all shingles. It only orders
 shingles, so its errors cost time, never links.
 
@@ -27,6 +32,7 @@ Repeated rows are copies of each other; a null key never names a component.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -39,8 +45,8 @@ from raterollup.llm import words as W
 #: Counters of the rarity sketch, as a power of two (8 MB); hot shingles stand out
 #: from the average load, so raise it when the corpus has trillions of words.
 SKETCH_BITS = 20
-#: Regions of at most this many points are joined pair by pair.
-SMALL = 24
+#: Regions of at most this many points are joined pair by pair, and tasks hold about this many shingles at a time.
+SMALL, HELD = 2048, 1 << 20
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -106,12 +112,64 @@ def _sets(docs: DataFrame, members: DataFrame, n: int, kind: str) -> DataFrame:
     return found.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
 
 
-def _distances(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Adds the Jaccard distance of the pairs (a, b), and whether they are linked."""
-    one, two = (sets.select(F.col("id").alias(x), F.col("shingles").alias(f"s{x}")) for x in "ab")
-    shared = pairs.distinct().join(one, "a").join(two, "b").select("a", "b", F.size(F.array_intersect("sa", "sb")).alias("shared"), (F.size("sa") + F.size("sb")).alias("both"))
-    union = F.col("both") - F.col("shared")
-    return shared.select("a", "b", (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= percent * union).alias("linked"))
+def _overlaps(points: pa.Table) -> Callable[[int], np.ndarray]:
+    """A function from the number of a point to the share of the union that each point's set has in common with its own."""
+    sets = points.column("shingles").combine_chunks()
+    sizes = np.diff(sets.offsets.to_numpy())
+    found = pa.chunked_array([sets.flatten()]).dictionary_encode().combine_chunks()
+    which, starts = found.indices.to_numpy(), np.cumsum(sizes) - sizes
+
+    def shared(k: int) -> tuple[np.ndarray, np.ndarray]:
+        own = np.zeros(len(found.dictionary), np.int64)
+        own[which[starts[k] : starts[k] + sizes[k]]] = 1
+        both = np.add.reduceat(own[which], starts)
+        return both, sizes + sizes[k] - both
+
+    return shared
+
+
+def _worked(percent: int, edge: float = 0.5) -> Callable[[pa.Table], pa.Table]:
+    """A function that links the points of a region, or of a part of it, and deals them to the cells of the region's pivots.
+
+    Only pivots that are far from each other get a cell. A point within ``edge`` of a pivot has
+    all its partners within ``edge`` and the radius, so cells reach that far. Points further than
+    ``edge`` from every such pivot stay together in an outer cell. The pivots themselves are done.
+    """
+    reach = edge + 1 - percent / 100 + 1e-9
+
+    def work(points: pa.Table) -> pa.Table:
+        points = points.sort_by("id")
+        ids, early, pivotal = (points.column(c).combine_chunks() for c in ("id", "early", "pivotal"))
+        early, pivots = early.to_numpy(zero_copy_only=False), np.flatnonzero(pivotal.to_numpy(zero_copy_only=False))
+        divide, shared = points.column("divide")[0].as_py(), _overlaps(points)
+        component = np.unique(points.column("component").to_numpy(), return_inverse=True)[1]
+        ends: list[tuple[int, int]] = []
+        near, nearest = [], np.full(len(ids), np.inf)
+        for k in pivots:
+            other = component != component[k]
+            if not divide and not other.any():
+                continue
+            both, union = shared(k)
+            hits = np.flatnonzero(other & (early | early[k]) & (100 * both >= percent * union))
+            merged, at = np.unique(component[hits], return_index=True)
+            ends += [(k, int(hits[i])) for i in at]
+            component[np.isin(component, merged)] = component[k]
+            distance = 1 - both / union
+            if divide and not (distance[pivots[pivots < k]] <= reach).any():
+                near += [(k, int(i)) for i in np.flatnonzero(distance <= reach)]
+                nearest = np.minimum(nearest, distance)
+        pairs = np.array(ends, np.int64).reshape(-1, 2)
+        rest = np.ones(len(ids), bool)
+        rest[pivots] = False
+        cells = np.array([x for x in near if rest[x[1]]], np.int64).reshape(-1, 2)
+        outer = np.flatnonzero(rest & (nearest > edge)) if divide else np.zeros(0, np.int64)
+        one = pa.concat_arrays([ids.take(pa.array(pairs[:, 0])), ids.take(pa.array(cells[:, 0])), pa.nulls(len(outer), ids.type)])
+        two = np.concatenate([pairs[:, 1], cells[:, 1], outer])
+        link = np.arange(len(two)) < len(pairs)
+        region = pa.array(np.full(len(two), points.column("region")[0].as_py(), np.int64))
+        return pa.table([region, one, ids.take(pa.array(two)), pa.array(link), pa.array(early[two])], ["region", "a", "b", "link", "early"])
+
+    return work
 
 
 def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, small: int = SMALL, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -132,18 +190,16 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, small: int =
     regions = keep(spread.withColumn("fits", fits).where("fits").select("region", "id", "early"))
     regions = keep(_crowded(regions, first=True))
     sets = keep(_sets(docs, regions.select("id").distinct(), n, kind))
-    labels, pivots = None, 1
+    labels, pivots, home = None, 16, regions.groupBy("id").agg(F.max_by("region", F.struct("points", "region")).alias("region"))
+    now = regions.join(home, ["id", "region"], "left_semi")  # first a look at each point in its fullest region, which connects most groups
     while not regions.isEmpty():
-        few, large = regions.where(F.col("points") <= small), regions.where(F.col("points") > small)
-        one, two = (few.select("region", F.col("id").alias(x), F.col("component").alias(f"c{x}"), F.col("early").alias(f"e{x}")) for x in "ab")
-        pairs = one.join(two, "region").where("a < b and ca != cb and (ea or eb)").select("a", "b")
-        part = F.pmod(F.hash("id"), F.lit(pivots)).alias("part")
-        chosen = keep(large.where("pivotal").groupBy("region", part).agg(F.min("id").alias("a")).select("region", "a"))
-        reach = large.select("region", F.col("id").alias("b"), "early").join(chosen, "region").where("a != b")
-        tested = keep(_distances(pairs.union(reach.select("a", "b")), sets, percent))
-        labels = _linked(tested.where("linked").select("a", "b"), labels, keep)
-        regions = keep(_crowded(_cells(reach, chosen, tested, 1 - percent / 100), labels))
-        pivots *= 16
+        found = keep(_compared(now, sets, pivots, small, percent, kind, divide=home is None))
+        labels = _linked(found.where("link").select("a", "b"), labels, keep)
+        if home is None:
+            regions = found.where("not link").select(F.xxhash64("region", F.coalesce("a", F.lit(-1))).alias("region"), F.col("b").alias("id"), "early")
+            pivots *= 16
+        now = regions = keep(_crowded(regions.select("region", "id", "early"), labels))
+        home = None
     first = keep(points.where("digest is not null").groupBy("digest").agg(F.min("id").alias("first")))
     out = points.select("id", "n", "digest").join(first, "digest", "left")
     if labels is not None:
@@ -153,6 +209,24 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, small: int =
     return out.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component"))
 
 
+def _compared(regions: DataFrame, sets: DataFrame, pivots: int, small: int, percent: int, kind: str, divide: bool) -> DataFrame:
+    """Links (a, b) inside the regions, and for large regions also their cells, if wanted: pivot a, point b.
+
+    Small regions take every pivotal point for a pivot. Of the others a few are chosen, and
+    stand in each part of their region.
+    """
+    sized = regions.join(sets.select("id", F.size("shingles").alias("n")), "id")
+    few = (F.col("points") <= small) & (F.col("parts") <= 4)
+    parts = sized.groupBy("region").agg(F.ceil(F.sum("n") / HELD).cast("int").alias("parts"))
+    placed = regions.join(parts, "region")
+    chosen = placed.where(~few & F.col("pivotal")).groupBy("region", F.pmod(F.hash("id"), F.lit(pivots))).agg(F.min("id").alias("id")).select("region", "id", F.lit(True).alias("chosen"))
+    dealt = placed.join(chosen, ["region", "id"], "left").withColumn("chosen", F.coalesce("chosen", few & F.col("pivotal")))
+    everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
+    part = F.when(few, F.array(F.lit(0))).when(F.col("chosen"), everywhere).otherwise(F.array(F.pmod(F.hash("id", F.lit(1)), "parts")))
+    rows = dealt.select("region", F.explode(part).alias("part"), "id", "early", "component", F.col("chosen").alias("pivotal"), (~few & F.lit(divide)).alias("divide"))
+    return rows.join(sets, "id").groupBy("region", "part").applyInArrow(_worked(percent), f"region long, a {kind}, b {kind}, link boolean, early boolean")
+
+
 def _linked(links: DataFrame, labels: DataFrame | None, keep: sift.Tables) -> DataFrame | None:
     """The components (id, component) after ``links`` (a, b) are added; only links between components count."""
     if labels is None:
@@ -195,20 +269,3 @@ def _crowded(regions: DataFrame, labels: DataFrame | None = None, first: bool =
     crowded = regions.join(different.where("n_early > 0"), "region")
     outside = F.col("component") != F.col("top.component")
     return crowded.select("region", "id", "early", "points", "component", F.when(F.col("n_early") <= F.col("points") - F.col("top.own"), F.col("early")).otherwise(outside).alias("pivotal"))
-
-
-def _cells(reach: DataFrame, chosen: DataFrame, tested: DataFrame, radius: float) -> DataFrame:
-    """Divide regions among their pivots; the pivots themselves are done.
-
-    Only pivots that are far from each other get a cell. A point within ``edge`` of
-    a pivot has all its partners within ``edge + radius``, so cells reach that far.
-    Points further than ``edge`` from every such pivot stay together in an outer cell.
-    """
-    edge = 0.5
-    at = reach.join(tested.select("a", "b", "distance"), ["a", "b"]).withColumn("near", F.col("distance") <= edge + radius + 1e-9)
-    pivots = chosen.select("region", F.col("a").alias("b"))
-    close = at.where("near and a < b").join(pivots, ["region", "b"], "left_semi").select("region", F.col("b").alias("a")).distinct()
-    others = at.join(pivots, ["region", "b"], "left_anti").join(close.withColumn("close", F.lit(True)), ["region", "a"], "left").withColumn("apart", F.col("close").isNull())
-    cells = others.where("near and apart").select(F.xxhash64("region", "a").alias("region"), F.col("b").alias("id"), "early")
-    outer = others.groupBy("region", "b", "early").agg(F.min(F.when(F.col("apart"), F.col("distance"))).alias("nearest")).where(F.col("nearest") > edge)
-    return cells.union(outer.select(F.xxhash64("region", F.lit("outer")).alias("region"), F.col("b").alias("id"), "early"))
