@@ -10,7 +10,7 @@ is scored; otherwise they would know its rare sequences from the document itself
 The counts grow with the corpus and are never gathered in one place. Documents are dealt
 into blocks of bounded size and sequences into as many shards. Each block sends each
 shard its sorted sequences with their counts, and gets the totals back in the same order.
-Sequences go by 56-bit hashes, of which only the steps from one to the next are sent.
+Sequences go by hashes of ``BITS`` bits, of which only the steps from one to the next are sent.
 
 Defined results: words are runs of characters other than ASCII white space, A-Z folded.
 A null or empty text has no tokens and NULL losses and score. Repeated rows each get a
@@ -31,7 +31,9 @@ from raterollup.llm import words as W
 ORDER = 3
 #: How many observations the prediction from a shorter sequence counts for.
 BACK_OFF = 1.0
-BLOCK_BYTES = 4 << 20
+#: Text in a block, and bits in the hash of a sequence; of 10^13 sequences one in a hundred would share its hash.
+BLOCK_BYTES, BITS = 8 << 20, 50
+_CUT = np.uint64(64 - BITS)
 _SUMS = ("words", "tokens", "good_tokens")
 
 
@@ -46,11 +48,11 @@ def _grams(docs: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         found = W.split(piece.column("text"), W.SPACED_LOWER)
         words, own = W.hashes(found), np.diff(found.first)
         place = np.arange(len(words)) - np.repeat(found.first[:-1], own)
-        rows = [(words >> np.uint64(8)) | np.uint64(1)]
+        rows = [(words >> _CUT) | np.uint64(1)]
         for n in range(2, ORDER + 1):
             rows.append(rows[-1].copy())
             fits = np.flatnonzero(place >= n - 1)
-            rows[-1][fits] = (W.shingles(words, n, seed=n)[fits - n + 1] >> np.uint64(8)) & ~np.uint64(1)
+            rows[-1][fits] = (W.shingles(words, n, seed=n)[fits - n + 1] >> _CUT) & ~np.uint64(1)
         grams.append(np.stack(rows))
         sizes.append(own)
     lengths = np.concatenate(sizes)
@@ -93,7 +95,7 @@ def _count(shards: int):
         some, counts = np.unique(grams[fits & _wanted(docs, target.column("id"))[doc]], return_counts=True)
         good = np.zeros(len(keys), np.int64)
         good[np.searchsorted(keys, some)] = counts
-        ends = np.searchsorted((keys >> np.uint64(24)) * np.uint64(shards) >> np.uint64(32), np.arange(1, shards, dtype=np.uint64))
+        ends = np.searchsorted((keys >> np.uint64(BITS - 32)) * np.uint64(shards) >> np.uint64(32), np.arange(1, shards, dtype=np.uint64))
         own = np.split(keys, ends)
         steps = [np.diff(x, prepend=x[:1]) for x in own]
         cut = [pa.array([_packed(x) for x in parts], pa.binary()) for parts in (steps, np.split(seen, ends), np.split(good, ends))]

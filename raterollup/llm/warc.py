@@ -48,7 +48,9 @@ def write(pages: DataFrame, folder: str, key: str = "page_id", url: str = "url",
         F.lit("\r\n"),
         block,
     )
-    joined = rows.join(shared, "digest", "left").withColumn("revisit", F.coalesce(F.col("holder") != F.col("id"), F.lit(False)))
+    copied = sift.may_hold(shared, "digest")  # only payloads that may have copies are shuffled
+    joined = rows.where(copied).join(shared, "digest", "left").unionByName(rows.where(~copied), allowMissingColumns=True)
+    joined = joined.withColumn("revisit", F.coalesce(F.col("holder") != F.col("id"), F.lit(False)))
     joined.select(record.alias("value")).write.mode("errorifexists").option("lineSep", END).text(folder)
 
 
