@@ -17,7 +17,7 @@ import pyarrow as pa
 from raterollup.llm import words as W
 
 #: Parts encoded at a time, and parts remembered (about 40 bytes each).
-PARTS, REMEMBERED = 1 << 12, 1 << 20
+PARTS, REMEMBERED = 1 << 12, 1 << 19
 
 _LETTER, _VISIBLE, _STOP = 1, 2, 4
 _KINDS = np.zeros(256, np.uint8)
