@@ -18,7 +18,9 @@ The join works in the metric space of shingle sets, in three steps:
 Regions and cells are worked on inside tasks, a bounded part of one at a time. A task returns
 only links that connect what wasn't connected there, so a group of copies yields no more
 links than it has members. At first each point is looked at in its fullest region only. That
-connects most groups, and their other regions need no look.
+connects most groups, and their other regions need no look. Before whole sets are sent to the
+regions, small sketches are: how many shingles a set has in each of 256 classes bounds what two
+sets can share, and points without any partner within that bound stay behind.
 
 Rarity is read off a count sketch of fixed size over all shingles. It only orders
 shingles, so its errors cost time, never links.
@@ -47,6 +49,7 @@ from raterollup.llm import words as W
 SKETCH_BITS = 20
 #: Regions of at most this many points are joined pair by pair, and tasks hold about this many shingles at a time.
 SMALL, HELD = 2048, 1 << 20
+CLASSES = 256
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -82,19 +85,21 @@ def _points(docs: DataFrame, n: int, percent: int, kind: str) -> DataFrame:
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch.column("text"), n)
-        pivots, digests = [], []
+        pivots, digests, sketches = [], [], []
         for own in sets:
             reach = len(own) + (-percent * len(own) // 100) + 1 if len(own) else 0  # all but the least overlap, and one
             rank = level[own >> np.uint64(64 - SKETCH_BITS)] | (own & np.uint64((1 << 44) - 1))
             pivots.append(np.sort(np.partition(rank, reach - 1)[:reach] if 0 < reach < len(own) else rank))
             digests.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if len(own) else None)
+            counts = np.bincount((own & np.uint64(CLASSES - 1)).astype(np.int64), minlength=CLASSES)
+            sketches.append(counts.astype(np.uint8).tobytes() if len(own) and counts.max() < 256 else None)
         flat = np.concatenate(pivots).view(np.int64) if pivots else np.zeros(0, np.int64)
         return pa.RecordBatch.from_arrays(
-            [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), W.lists(flat, np.array([len(p) for p in pivots]), pa.int64())],
-            ["id", "n", "digest", "pivots"],
+            [batch.column("id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary()), W.lists(flat, np.array([len(p) for p in pivots]), pa.int64()), pa.array(sketches, pa.binary())],
+            ["id", "n", "digest", "pivots", "sketch"],
         )
 
-    return W.map_texts(docs, work, f"id {kind}, n long, digest binary, pivots array<long>")
+    return W.map_texts(docs, work, f"id {kind}, n long, digest binary, pivots array<long>, sketch binary")
 
 
 def _sets(docs: DataFrame, members: DataFrame, n: int, kind: str) -> DataFrame:
@@ -142,8 +147,8 @@ def _worked(percent: int, edge: float = 0.5) -> Callable[[pa.Table], pa.Table]:
         ids, early, pivotal = (points.column(c).combine_chunks() for c in ("id", "early", "pivotal"))
         early, pivots = early.to_numpy(zero_copy_only=False), np.flatnonzero(pivotal.to_numpy(zero_copy_only=False))
         divide, shared = points.column("divide")[0].as_py(), _overlaps(points)
-        component = np.unique(points.column("component").to_numpy(), return_inverse=True)[1]
-        ends: list[tuple[int, int]] = []
+        names, component = np.unique(points.column("component").to_numpy(), return_inverse=True)
+        before = component.copy()
         near, nearest = [], np.full(len(ids), np.inf)
         for k in pivots:
             other = component != component[k]
@@ -151,23 +156,22 @@ def _worked(percent: int, edge: float = 0.5) -> Callable[[pa.Table], pa.Table]:
                 continue
             both, union = shared(k)
             hits = np.flatnonzero(other & (early | early[k]) & (100 * both >= percent * union))
-            merged, at = np.unique(component[hits], return_index=True)
-            ends += [(k, int(hits[i])) for i in at]
-            component[np.isin(component, merged)] = component[k]
+            component[np.isin(component, np.append(component[hits], component[k]))] = min(component[hits].min(initial=component[k]), component[k])
             distance = 1 - both / union
             if divide and not (distance[pivots[pivots < k]] <= reach).any():
                 near += [(k, int(i)) for i in np.flatnonzero(distance <= reach)]
                 nearest = np.minimum(nearest, distance)
-        pairs = np.array(ends, np.int64).reshape(-1, 2)
+        pairs = np.unique(np.stack([component, before], axis=1)[component != before], axis=0)
         rest = np.ones(len(ids), bool)
         rest[pivots] = False
         cells = np.array([x for x in near if rest[x[1]]], np.int64).reshape(-1, 2)
         outer = np.flatnonzero(rest & (nearest > edge)) if divide else np.zeros(0, np.int64)
-        one = pa.concat_arrays([ids.take(pa.array(pairs[:, 0])), ids.take(pa.array(cells[:, 0])), pa.nulls(len(outer), ids.type)])
-        two = np.concatenate([pairs[:, 1], cells[:, 1], outer])
-        link = np.arange(len(two)) < len(pairs)
+        named = pa.array(names, ids.type)
+        one = pa.concat_arrays([named.take(pa.array(pairs[:, 0])), ids.take(pa.array(cells[:, 0])), pa.nulls(len(outer), ids.type)])
+        two = pa.concat_arrays([named.take(pa.array(pairs[:, 1])), ids.take(pa.array(np.concatenate([cells[:, 1], outer])))])
+        own = np.concatenate([np.zeros(len(pairs), bool), early[cells[:, 1]], early[outer]])
         region = pa.array(np.full(len(two), points.column("region")[0].as_py(), np.int64))
-        return pa.table([region, one, ids.take(pa.array(two)), pa.array(link), pa.array(early[two])], ["region", "a", "b", "link", "early"])
+        return pa.table([region, one, two, pa.array(np.arange(len(two)) < len(pairs)), pa.array(own)], ["region", "a", "b", "link", "early"])
 
     return work
 
@@ -181,7 +185,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, small: int =
     keep, kind = sift.Tables(docs.sparkSession, "near-duplicates"), docs.schema[key].dataType.simpleString()
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     points = keep(_points(docs, n, percent, kind))
-    distinct = points.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("pivots").alias("pivots"), F.first("n").alias("n"))
+    distinct = points.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("pivots").alias("pivots"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     spread = distinct.where("id is not null").select(F.posexplode("pivots").alias("rarer", "region"), "id", "n")
     spread = spread.select("region", "id", "n", (100 * (F.col("n") - F.col("rarer")) >= percent * (F.col("n") + F.col("rarer"))).alias("early"))
     by_size = Window.partitionBy("region").orderBy("n", F.desc("early"))  # a partner's set is nearly as large, so only neighbours in size matter
@@ -190,9 +194,11 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, small: int =
     regions = keep(spread.withColumn("fits", fits).where("fits").select("region", "id", "early"))
     regions = keep(_crowded(regions, first=True))
     sets = keep(_sets(docs, regions.select("id").distinct(), n, kind))
+    sketches = distinct.select("id", "n", "sketch")
     labels, pivots, home = None, 16, regions.groupBy("id").agg(F.max_by("region", F.struct("points", "region")).alias("region"))
     now = regions.join(home, ["id", "region"], "left_semi")  # first a look at each point in its fullest region, which connects most groups
     while not regions.isEmpty():
+        now = keep(_promising(now, sketches, percent))
         found = keep(_compared(now, sets, pivots, small, percent, kind, divide=home is None))
         labels = _linked(found.where("link").select("a", "b"), labels, keep)
         if home is None:
@@ -209,8 +215,34 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, small: int =
     return out.select(F.col("id").alias(key), F.col("n").alias("n_shingles"), F.coalesce("component", "first", "id").alias("component"))
 
 
+def _promising(regions: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The points that may be linked with one of another component in their region, going by sizes and sketches.
+
+    Regions of more than ``SMALL`` points stay as they are.
+    """
+    columns = ["region", "id", "early", "points", "component", "pivotal"]
+
+    def work(points: pa.Table) -> pa.Table:
+        sketches = points.column("sketch").combine_chunks()
+        unknown = sketches.is_null().to_numpy(zero_copy_only=False)
+        counts = np.frombuffer(b"".join(x or bytes(CLASSES) for x in sketches.to_pylist()), np.uint8).reshape(-1, CLASSES)
+        size, early, pivotal = (points.column(c).to_numpy() for c in ("n", "early", "pivotal"))
+        component, keep = np.unique(points.column("component").to_numpy(), return_inverse=True)[1], np.zeros(len(size), bool)
+        for k in np.flatnonzero(pivotal):
+            other = np.flatnonzero((component != component[k]) & (early | early[k]) & (100 * np.minimum(size, size[k]) >= percent * np.maximum(size, size[k])))
+            shared = np.minimum(counts[other], counts[k]).sum(axis=1, dtype=np.int64)
+            partners = other[unknown[other] | unknown[k] | (100 * shared >= percent * (size[other] + size[k] - shared))]
+            keep[partners] = True
+            keep[k] |= len(partners) > 0
+        return points.filter(pa.array(keep)).select(columns)
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in regions.select(*columns).schema)
+    few = regions.where(F.col("points") <= SMALL).join(sketches, "id").select(*columns, "n", "sketch")
+    return few.groupBy("region").applyInArrow(work, schema).union(regions.where(F.col("points") > SMALL).select(*columns))
+
+
 def _compared(regions: DataFrame, sets: DataFrame, pivots: int, small: int, percent: int, kind: str, divide: bool) -> DataFrame:
-    """Links (a, b) inside the regions, and for large regions also their cells, if wanted: pivot a, point b.
+    """Links between components (a, b), and for large regions also their cells, if wanted: pivot a, point b.
 
     Small regions take every pivotal point for a pivot. Of the others a few are chosen, and
     stand in each part of their region.
@@ -228,15 +260,12 @@ def _compared(regions: DataFrame, sets: DataFrame, pivots: int, small: int, perc
 
 
 def _linked(links: DataFrame, labels: DataFrame | None, keep: sift.Tables) -> DataFrame | None:
-    """The components (id, component) after ``links`` (a, b) are added; only links between components count."""
-    if labels is None:
-        return None if links.isEmpty() else sift.components(links, keep)
-    for end in "ab":
-        links = links.join(labels.withColumnRenamed("id", end), end, "left").withColumn(end, F.coalesce("component", end)).drop("component")
-    links = keep(links.select("a", "b").where("a != b").distinct())
+    """The components (id, component) after ``links`` (a, b) between components are added."""
     if links.isEmpty():
         return labels
     merged = sift.components(links, keep)
+    if labels is None:
+        return merged
     moved = labels.join(merged.select(F.col("id").alias("component"), F.col("component").alias("to")), "component", "left").select("id", F.coalesce("to", "component").alias("component"))
     return keep(moved.union(merged.join(labels, "id", "left_anti").select("id", "component")))
 
