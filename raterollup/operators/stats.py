@@ -9,10 +9,11 @@ nothing divides by a zero variance: such a correlation is NULL.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from raterollup.functions.ratios import null_if_infinite, ratio
+from raterollup.operators.storage import cut_lineage
 
 
 def _finite(name: str) -> Column:
@@ -154,3 +155,23 @@ def joint_least_squares(df: DataFrame, y: str, factors: list[str]) -> DataFrame:
         r2 = float(1 - sse / syy) if syy > 0 else None
     out = [(term, *value, n, r2) for term, value in zip(terms, values)]
     return df.sparkSession.createDataFrame(out, "term string, estimate double, std_error double, t double, n bigint, r2 double")
+
+
+def false_discovery_rates(df: DataFrame, p: str, name: str) -> DataFrame:
+    """Adds ``name``: the smallest share of false finds at which a row counts as one, by Benjamini and Hochberg.
+
+    Different p-values are counted and put in order over many partitions. Ranks and the
+    minimum over all larger p-values are found within partitions first, then a row per
+    partition carries them on.
+    """
+    values = cut_lineage(df.groupBy(F.col(p).alias("_p")).agg(F.count("*").alias("_n")).orderBy("_p").withColumn("_part", F.spark_partition_id()))
+    smaller = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    larger = Window.orderBy("_part").rowsBetween(1, Window.unboundedFollowing)
+    own = Window.partitionBy("_part").orderBy("_p")
+    parts = values.groupBy("_part").agg(F.sum("_n").alias("_own"))
+    parts = parts.select("_part", F.coalesce(F.sum("_own").over(smaller), F.lit(0)).alias("_before"), F.sum("_own").over(Window.partitionBy()).alias("_all"))
+    ranked = values.join(F.broadcast(parts), "_part").withColumn("_rate", F.col("_all") * F.col("_p") / (F.col("_before") + F.sum("_n").over(own)))
+    after = ranked.groupBy("_part").agg(F.min("_rate").alias("_least")).select("_part", F.min("_least").over(larger).alias("_after"))
+    here = F.min("_rate").over(own.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    rates = ranked.withColumn("_here", here).join(F.broadcast(after), "_part").select("_p", F.least("_here", "_after", F.lit(1.0)).alias(name))
+    return df.join(rates, F.col(p) == F.col("_p")).drop("_p")

@@ -79,6 +79,14 @@ def write_csv(df: DataFrame, path: str, single_file: bool = False) -> str:
     return at
 
 
+def write_json(df: DataFrame, path: str) -> str:
+    """Write ``df`` as a JSON document per line, unless that was done before."""
+    at, finished = place(df.sparkSession, path)
+    if not finished:
+        df.write.mode("errorifexists").json(at)
+    return at
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder; survives executor loss."""
     shared_dir(df.sparkSession)
