@@ -103,7 +103,7 @@ def _points(docs: DataFrame, n: int, percent: int, kind: str) -> DataFrame:
 
 
 def _sets(docs: DataFrame, members: DataFrame, n: int, kind: str) -> DataFrame:
-    """The whole shingle sets of the documents among ``members``."""
+    """The whole shingle sets of the documents among ``members``, and of few others."""
     bits = sift.bitmap(members)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch | None:
@@ -113,8 +113,7 @@ def _sets(docs: DataFrame, members: DataFrame, n: int, kind: str) -> DataFrame:
         sets = shingle_sets(kept.column("text"), n)
         return pa.RecordBatch.from_arrays([kept.column("id"), W.lists(np.concatenate(sets).view(np.int64), np.array([len(s) for s in sets]), pa.int64())], ["id", "shingles"])
 
-    found = W.map_texts(docs.withColumn("slot", sift.slot("id")), work, f"id {kind}, shingles array<long>")
-    return found.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
+    return W.map_texts(docs.withColumn("slot", sift.slot("id")), work, f"id {kind}, shingles array<long>")
 
 
 def _overlaps(points: pa.Table) -> Callable[[int], np.ndarray]:
@@ -193,12 +192,14 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, small: int =
     fits = (100 * smaller >= percent * F.col("n")) | (F.col("early") & (100 * F.col("n") >= percent * F.lead("n").over(by_size)))
     regions = keep(spread.withColumn("fits", fits).where("fits").select("region", "id", "early"))
     regions = keep(_crowded(regions, first=True))
-    sets = keep(_sets(docs, regions.select("id").distinct(), n, kind))
-    sketches = distinct.select("id", "n", "sketch")
+    sketches = keep(distinct.select("id", "n", "sketch"))
+    regions = keep(_promising(regions, sketches, percent))
+    sets = keep(_sets(docs, regions, n, kind))
     labels, pivots, home = None, 16, regions.groupBy("id").agg(F.max_by("region", F.struct("points", "region")).alias("region"))
     now = regions.join(home, ["id", "region"], "left_semi")  # first a look at each point in its fullest region, which connects most groups
     while not regions.isEmpty():
-        now = keep(_promising(now, sketches, percent))
+        if home is None:
+            now = keep(_promising(now, sketches, percent))
         found = keep(_compared(now, sets, pivots, small, percent, kind, divide=home is None))
         labels = _linked(found.where("link").select("a", "b"), labels, keep)
         if home is None:
@@ -256,7 +257,7 @@ def _compared(regions: DataFrame, sets: DataFrame, pivots: int, small: int, perc
     everywhere = F.sequence(F.lit(0), F.col("parts") - 1)
     part = F.when(few, F.array(F.lit(0))).when(F.col("chosen"), everywhere).otherwise(F.array(F.pmod(F.hash("id", F.lit(1)), "parts")))
     rows = dealt.select("region", F.explode(part).alias("part"), "id", "early", "component", F.col("chosen").alias("pivotal"), (~few & F.lit(divide)).alias("divide"))
-    return rows.join(sets, "id").groupBy("region", "part").applyInArrow(_worked(percent), f"region long, a {kind}, b {kind}, link boolean, early boolean")
+    return rows.join(sets.where(sift.may_hold(regions)), "id").groupBy("region", "part").applyInArrow(_worked(percent), f"region long, a {kind}, b {kind}, link boolean, early boolean")
 
 
 def _linked(links: DataFrame, labels: DataFrame | None, keep: sift.Tables) -> DataFrame | None:
