@@ -1,6 +1,6 @@
 """License statements found by template markup.
 
-A template is a line of words with marked regions. Each is compiled to an
+A template is a text with marked regions. Each is compiled to an
 automaton over words, which accepts a run of words when the mandatory wording
 matches exactly:
 
@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from raterollup.llm import wordings
 from raterollup.llm import words as W
 
 #: Runs of digits, letters and non-ASCII bytes, A-Z folded.
@@ -36,19 +37,8 @@ PHRASES = {
     "cc by nc": "cc-by-nc",
 }
 
-#: Longer wordings, with the parts that differ between texts marked.
-TEMPLATES = {
-    "gnu general public license [as published by the free software foundation] [either] version 2": "gpl-2",
-    "gnu general public license [as published by the free software foundation] [either] version 3": "gpl-3",
-    "gnu lesser general public license [as published by the free software foundation] [either] version {1-2}": "lgpl",
-    "gnu affero general public license [as published by the free software foundation] [either] version 3": "agpl-3",
-    "permission is hereby granted free of charge to any person obtaining a copy of this software [and associated documentation files] {0-8} to deal in the software without restriction": "mit",
-    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted": "isc",
-    "redistribution and use [of this software] in source and binary forms with or without modification are permitted provided that the following conditions are met": "bsd",
-    "mozilla public license [version] [v] 2": "mpl-2",
-    "creative commons attribution [{0-1} international] [{0-2} unported] license": "cc-by",
-    "spdx license identifier {1-4} only": "spdx",
-}
+#: Whole license texts, notices and names of licenses, with the parts that differ between texts marked.
+TEMPLATES = wordings.templates()
 
 ANY = ""
 
@@ -59,7 +49,7 @@ class Automaton:
     def __init__(self, template: str):
         self.steps: list[list[tuple[str, int]]] = [[]]
         self.skips: list[list[int]] = [[]]
-        parts = re.findall(r"\[|\]|\{\d+-\d+\}|[^\s\[\]{}]+", template)
+        parts = re.findall(r"\[|\]|\{\d+-\d+\}|[0-9a-z\x80-\U0010ffff]+", re.sub("[A-Z]+", lambda m: m[0].lower(), template))
         if len(parts) < 2 or any(p[0] in "[]{" for p in parts[:2]):
             raise ValueError(f"a template starts with two mandatory words: {template!r}")
         self.start = parts[:2]
@@ -117,7 +107,11 @@ def scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mappi
     is shuffled.
     """
     kind = docs.schema[key].dataType.simpleString()
-    automata = [(Automaton(t), label, base) for source, base in ((phrases, True), (templates, False)) for t, label in source.items()]
+    starts: dict[tuple[str, ...], list[tuple[Automaton, str, bool]]] = {}
+    for source, base in ((phrases, True), (templates, False)):
+        for template, label in source.items():
+            automaton = Automaton(template)
+            starts.setdefault(tuple(automaton.start), []).append((automaton, label, base))
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = W.split(batch.column("text"), NAMES)
@@ -125,13 +119,14 @@ def scan(docs: DataFrame, phrases: Mapping[str, str] = PHRASES, templates: Mappi
         word_at = lambda k: found.data[found.begin[k] : found.end[k]].tobytes().decode("utf-8", "replace")
         rows: list[list[dict]] = [[] for _ in range(batch.num_rows)]
         spans: list[list[tuple[int, int]]] = [[] for _ in range(batch.num_rows)]
-        for automaton, label, base in automata:
-            one, two = W.hashes(W.split(pa.array([" ".join(automaton.start)]), NAMES))
+        for start, automata in starts.items():
+            one, two = W.hashes(W.split(pa.array([" ".join(start)]), NAMES))
             for at in np.flatnonzero((hashed[:-1] == one) & (hashed[1:] == two)).tolist():
                 d = int(np.searchsorted(first, at, side="right")) - 1
-                if (end := automaton.match(word_at, at, int(first[d + 1]))) is not None:
-                    rows[d].append({"label": label, "first": at - int(first[d]), "last": end - 1 - int(first[d]), "phrase": base})
-                    spans[d].append((at, end))
+                for automaton, label, base in automata:
+                    if (end := automaton.match(word_at, at, int(first[d + 1]))) is not None:
+                        rows[d].append({"label": label, "first": at - int(first[d]), "last": end - 1 - int(first[d]), "phrase": base})
+                        spans[d].append((at, end))
         covered = []
         for own in spans:
             total = reached = 0

@@ -2,7 +2,7 @@ import re
 
 import pytest
 
-from raterollup.llm import licenses
+from raterollup.llm import licenses, wordings
 from raterollup.llm.queries import license_summary
 
 
@@ -36,6 +36,39 @@ def test_phrases_against_plain_search(spark, rng):
         assert set(r.base_labels.split(",")) <= set(r.labels.split(",") + [""]) and 0 <= r.score <= 1
 
 
+def written(template, optional):
+    """A text that the template stands for, with or without what may be left out."""
+    filled = re.sub(r"\{(\d+)-\d+\}", lambda m: "Some " * int(m[1]), template)
+    while "[" in filled:
+        filled = re.sub(r"\[([^\[\]]*)\]", r"\1" if optional else " ", filled)
+    return filled
+
+
+def test_whole_texts_allow_marked_changes_only(spark):
+    rows = []
+    for label, template in wordings.TEXTS.items():
+        whole = written(template, True)
+        fixed = re.sub(r"\[[^\[\]]*\]|\{[^}]*\}", " ", template).split()
+        word = max(filter(str.isalpha, fixed[len(fixed) // 2 :]), key=len)  # a long mandatory word of the second half
+        rows += [(f"{label} whole", f"Copyright 2001 A. Body\n{whole}\nmore"), (f"{label} changed", written(template, False).upper())]
+        rows.append((f"{label} broken", (" " + " ".join(whole.split()) + " ").replace(f" {word} ", " otherwise ")))
+    docs = spark.createDataFrame(rows, "doc_id string, text string")
+    found = {r.doc_id: {m.label for m in r.matches if m.last - m.first > 20} for r in licenses.scan(docs).collect()}
+    assert len(wordings.TEXTS) >= 15
+    for label in wordings.TEXTS:
+        assert label in found[f"{label} whole"] and label in found[f"{label} changed"], label
+        assert label not in found[f"{label} broken"], label
+
+
+@pytest.mark.parametrize("text, label", [
+    ("Creative Commons Attribution 4.0 International License", "cc-by"), ("SPDX-License-Identifier: MIT", "mit"), ("GNU General Public License v3.0", "gpl-3"),
+    ("Creative Commons Attribution-ShareAlike 3.0 Unported", "cc-by-sa"), ("Creative Commons Attribution License", "cc-by"),
+    ("the GNU Lesser General Public License, version 2.1", "lgpl-2"), ("Creative Commons is an organisation", ""), ("GNU General Public License", ""),
+])
+def test_common_names(spark, text, label):
+    assert license_summary(licenses.scan(spark.createDataFrame([(1, text)], "doc_id long, text string"))).first().labels == label
+
+
 def test_templates(spark):
     texts = ["licensed under the GNU General Public License, version 3.", "GNU General Public License as published by the Free Software Foundation, version 2", "GNU General Public License, some version 3"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
