@@ -15,33 +15,44 @@ from pyspark.sql import DataFrame, SparkSession
 from raterollup.llm import jaccard, language, leaks, packing, repeats, sift
 
 
+def without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` isn't among ``keys``; only those that may be are shuffled."""
+    marked = F.coalesce(sift.may_hold(keys, "doc_id"), F.lit(False))
+    return docs.where(~marked).unionByName(docs.where(marked).join(keys.distinct(), "doc_id", "left_anti"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents whose language can't be told."""
+    """Drop documents whose language can't be told, null and empty ones among them. Repeated rows are judged alike."""
     return docs.where(language.identify(F.col("text"), language.learn(docs))["accepted"])
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each group of near copies."""
-    copies = jaccard.near_duplicates(docs).where("doc_id != component").select("doc_id").distinct()
-    marked = sift.may_hold(copies, "doc_id")
-    return docs.where(~marked).unionByName(docs.where(marked).join(copies, "doc_id", "left_anti"))
+    """Keep one document, that with the smallest id, of each group of near copies.
+
+    A null or empty text is no copy of any other, so it stays, and so do rows that repeat the kept id.
+    """
+    return without(docs, jaccard.near_duplicates(docs).where("doc_id != component").select("doc_id"))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages of 50 words or more that an earlier document holds too; drop what has nothing left."""
-    cut = repeats.cut(docs, repeats.repeats(docs, 50), 50).where("cut.n_removed = 0 or cut.n_removed < cut.n_words")
-    replaced = {"text": F.col("cut.text"), "n_chars": F.length("cut.text").cast("long")}
-    return cut.select(*[replaced[c].alias(c) if c in replaced else F.col(c) for c in docs.columns])
+    """Cut passages of 50 words or more that an earlier document holds too; drop what has nothing left.
+
+    Other texts stay as they are, null and empty ones too. Rows that repeat an id aren't later documents.
+    """
+    into = max(docs.columns, key=len) + "_cut"  # a name that no column has
+    cut = repeats.cut(docs, repeats.repeats(docs, 50), 50, into=into).where(f"{into}.n_removed = 0 or {into}.n_removed < {into}.n_words")
+    shorter = {"text": F.col(f"{into}.text"), "n_chars": F.length(f"{into}.text").cast("long")}
+    changed = F.col(f"{into}.n_removed") > 0
+    return cut.select(*[F.when(changed, shorter[c]).otherwise(F.col(c)).alias(c) if c in shorter else F.col(c) for c in docs.columns])
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    found = leaks.find(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item. Null and empty texts hold none; repeated rows go together."""
+    return without(docs, leaks.find(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenise the documents and pack them into sequences."""
+    """Tokenise the documents and pack them into sequences. A null or empty text is one end token, repeated rows are packed each."""
     return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")).withColumnRenamed("id", "doc_id")
 
 
