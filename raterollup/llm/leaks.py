@@ -12,7 +12,8 @@
 Defined results: words are runs of letters and digits of any script, in lower
 case. A null or empty text has no leaks, and an item of fewer words than a
 sequence is never found. In a document shorter than an item the whole document
-is the window. Repeated rows of either table give one result.
+is the window. Repeated rows of either table give one result. Items with one id but
+different texts are looked for each, and an item without an id is reported with a null. Documents without a key are left out.
 """
 
 from __future__ import annotations
@@ -55,8 +56,8 @@ def _block(fingerprint: str, near: int) -> Column:
 def find(docs: DataFrame, items: DataFrame, n: int = 5, least: float = 0.8, key: str = "doc_id", text: str = "text", item_key: str = "item_id", item_text: str = "text") -> DataFrame:
     """A row per document and item found in it: the best window, its similarity and its fingerprint's distance."""
     keep = sift.Tables(docs.sparkSession, "leaks")
-    items = items.select(F.col(item_key).alias("item"), _words(item_text).alias("words")).where(F.size("words") >= n)
-    items = items.select("item", F.size("words").alias("size"), _weighted("words", n).alias("own"), F.expr(f"transform({_starts('words', n)}, i -> xxhash64(slice(words, i + 1, {n})))").alias("all"))
+    items = items.select(F.col(item_key).alias("name"), _words(item_text).alias("words")).where(F.size("words") >= n)
+    items = items.withColumn("item", F.xxhash64("name", "words")).select("item", "name", F.size("words").alias("size"), _weighted("words", n).alias("own"), F.expr(f"transform({_starts('words', n)}, i -> xxhash64(slice(words, i + 1, {n})))").alias("all"))
     items = keep(items.dropDuplicates(["item"]).withColumn("print", _fingerprint("own")))
     wanted = keep(items.select("size", F.posexplode("all").alias("at", "h")).distinct())
 
@@ -67,15 +68,15 @@ def find(docs: DataFrame, items: DataFrame, n: int = 5, least: float = 0.8, key:
 
     windows = split.join(places, "id").select("id", "size", "start", F.slice("words", F.col("start") + 1, F.col("size")).alias("words"))
     windows = keep(windows.select("id", "size", "start", _weighted("words", n).alias("seen")).dropDuplicates(["id", "size", "start"]).withColumn("seen_print", _fingerprint("seen")))
-    index = items.select("item", "size", "print", F.explode(_block("print", RADIUS // _BLOCKS)).alias("block"))
+    index = keep(items.select("item", "size", "print", F.explode(_block("print", RADIUS // _BLOCKS)).alias("block")))  # written, so that Spark knows its size
     probes = windows.select("id", "size", "start", "seen_print", F.explode(_block("seen_print", 0)).alias("block"))
     distance = F.bit_count(F.col("print").bitwiseXOR(F.col("seen_print")))
     near = probes.join(index, ["size", "block"]).withColumn("distance", distance).where(F.col("distance") <= RADIUS).select("id", "size", "start", "item", "distance").distinct()
     total = lambda array: F.expr(f"aggregate({array}, 0L, (sum, s) -> sum + s.w)")
     similarity = total("array_intersect(own, seen)") / total("array_union(own, seen)")
     pairs = near.join(windows, ["id", "size", "start"]).join(items.select("item", "own"), "item").withColumn("similarity", similarity).where(F.col("similarity") >= least)
-    best = pairs.groupBy("id", "item").agg(F.max(F.struct("similarity", (-F.col("start")).alias("back"), "size", "distance")).alias("x"))
+    best = pairs.join(items.select("item", "name"), "item").groupBy("id", "item").agg(F.first("name").alias("name"), F.max(F.struct("similarity", (-F.col("start")).alias("back"), "size", "distance")).alias("x"))
     return best.select(
-        F.col("id").alias(key), F.col("item").alias("item_id" if key != "item_id" else "benchmark_item_id"), (-F.col("x.back")).alias("first_word"),
+        F.col("id").alias(key), F.col("name").alias("item_id" if key != "item_id" else "benchmark_item_id"), (-F.col("x.back")).alias("first_word"),
         (F.col("x.size") - F.col("x.back") - 1).alias("last_word"), "x.similarity", "x.distance",
     )
