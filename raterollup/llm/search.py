@@ -1,18 +1,22 @@
-"""Exact top-k text search by BM25, with block-max dynamic pruning.
+"""Exact top-k text search by BM25: an inverted index with block-max WAND pruning.
 
-Statistics (document frequencies, mean length) are global, so scores from
-different shards compare. Each task indexes its share of the documents in blocks
-and keeps the highest score any document of a block can give for each term. For a
-query the blocks are visited from the highest possible score down, and the rest is
-skipped once no document there can enter the query's best k. The tasks' results
-are merged by score; nothing is approximated.
+Statistics (document frequencies, mean length) are global, so scores from different shards
+compare. Each task indexes its share of the documents, one shard of bounded size after the
+other: posting lists by word, with the highest score of every list and of every block of it.
+
+A query has a limit, the score of the k-th best document known. Going through its words from the
+lowest maximum up, the word where the sum passes the limit is the pivot: a document needs the pivot
+or a word after it. Of these candidates, those go whose block can't reach the limit either, and
+the rest is scored. A small share of the documents is searched first, so that all tasks start
+with a limit. The shards' results are merged by score; nothing is approximated.
 
 Queries are worked off in batches of bounded size, each against all documents.
 
 Defined results: words are runs of characters other than ASCII white space, A-Z
 folded. Each distinct word of a query counts once. A null or empty text matches
 nothing and is never found; documents without a common word aren't returned. Ties
-go to the smaller key. Repeated rows are found as often as they stand there.
+go to the smaller key. Repeated rows are found as often as they stand there, but repeated
+queries are asked once. An empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -24,13 +28,13 @@ from pyspark.sql import DataFrame, Window
 
 from raterollup.llm import sift
 from raterollup.llm import words as W
+from raterollup.llm.parts import runs
 
 K1, B = 1.2, 0.75
-#: Documents in a block, and bytes of query text in a batch.
-BLOCK = 64
-BATCH_BYTES = 32 << 20
-#: Numbers in one table of scores, documents by words, unless a single block needs more.
-CELLS = 1 << 24
+#: Documents in a block, bytes of text in a shard, and bytes of query text in a batch.
+BLOCK, SHARD_BYTES, BATCH_BYTES = 64, 16 << 20, 32 << 20
+#: The share of documents that is searched first for limits.
+SHARE = 0.02
 
 
 def _terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -57,64 +61,85 @@ def _statistics(docs: DataFrame, wanted: np.ndarray) -> tuple[np.ndarray, float,
         yield pa.RecordBatch.from_arrays([pa.array([np.append(seen, (words, n)).tobytes()], pa.binary())], ["counts"])
 
     partial = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, np.int64))
-    total = partial.treeReduce(np.add, depth=3)
+    total = partial.treeReduce(np.add, depth=3) if partial.getNumPartitions() else np.zeros(len(wanted) + 2, np.int64)
     return total[:-2], total[-2] / max(1, total[-1]), int(total[-1])
 
 
-def _search(queries: list[np.ndarray], wanted: np.ndarray, idf: np.ndarray, mean: float, k: int):
-    """A function over a task's documents that yields each query's best k of them."""
+class Shard:
+    """An index of some documents: for each the scores of its words, and for each word its postings and their maxima."""
+
+    def __init__(self, doc: np.ndarray, word: np.ndarray, score: np.ndarray, docs: int):
+        """``doc`` ascends; words go by their places among those wanted."""
+        self.words, local = np.unique(word, return_inverse=True)
+        self.docs, self.word, self.score = docs, local, score
+        self.first = np.searchsorted(doc, np.arange(docs + 1))
+        order = np.argsort(local, kind="stable")
+        self.posting, self.start = doc[order], np.searchsorted(local[order], np.arange(len(self.words) + 1))
+        new = np.flatnonzero(np.diff(self.posting // BLOCK + local[order] * (docs // BLOCK + 1), prepend=-1))
+        self.block, self.highest = self.posting[new] // BLOCK, np.maximum.reduceat(score[order], new) if len(new) else score[:0]
+        self.block_start = np.searchsorted(new, self.start)
+        self.most = np.maximum.reduceat(self.highest, self.block_start[:-1]) if len(new) else score[:0]
+        self.asked = np.zeros(len(self.words), bool)
+
+    def search(self, terms: np.ndarray, limit: float) -> tuple[np.ndarray, np.ndarray]:
+        """The documents that score ``limit`` or more for sorted ``terms``, and their scores."""
+        at = np.searchsorted(self.words, terms)
+        at = at[at < len(self.words)]
+        at = at[self.words[at] == terms[: len(at)]]
+        at = at[np.argsort(self.most[at])]
+        pivot = int(np.searchsorted(np.cumsum(self.most[at]) + 1e-9, limit))
+        if pivot == len(at):
+            return at[:0], self.score[:0]
+        found = np.zeros(self.docs, bool)
+        found[self.posting[runs(self.start[at[pivot:]], np.diff(self.start)[at[pivot:]])]] = True
+        blocks = runs(self.block_start[at], np.diff(self.block_start)[at])
+        bound = np.bincount(self.block[blocks], self.highest[blocks], minlength=self.docs // BLOCK + 1)
+        found &= np.repeat(bound + 1e-9 >= limit, BLOCK)[: self.docs]
+        docs = np.flatnonzero(found)
+        own = self.first[docs + 1] - self.first[docs]
+        entries = runs(self.first[docs], own)
+        self.asked[at] = True
+        score = np.bincount(np.repeat(np.arange(len(docs)), own), self.score[entries] * self.asked[self.word[entries]], minlength=len(docs))
+        self.asked[at] = False
+        good = score >= max(limit - 1e-9, 1e-12)
+        return docs[good], score[good]
+
+
+def _search(queries: list[np.ndarray], limits: np.ndarray, wanted: np.ndarray, idf: np.ndarray, mean: float, k: int):
+    """A function over a task's documents that yields each query's best k of them, as far as they reach its limit."""
 
     def run(batches):
-        best = np.full((len(queries), k), -1.0)
-        rows = np.empty((len(queries), k), object)
-
-        def visit(ids, doc, at, weight):
-            local, column = np.unique(at, return_inverse=True)
-            table = np.zeros((len(ids), len(local) + 1))  # the last column is for words that no document here has
-            table[doc, column] = weight
-            starts = np.arange(0, len(ids), BLOCK)
-            highest = np.maximum.reduceat(table, starts, axis=0)
-            place = np.full(len(wanted), len(local))
-            place[local] = np.arange(len(local))
-            for q, terms in enumerate(queries):
-                columns = place[terms]
-                columns = columns[columns < len(local)]
-                if not len(columns):
-                    continue
-                bounds = highest[:, columns].sum(axis=1) + 1e-9
-                for block in np.argsort(-bounds):
-                    if bounds[block] < best[q, -1] or bounds[block] <= 1e-9:
-                        break
-                    begin = starts[block]
-                    scores = table[begin : begin + BLOCK, columns].sum(axis=1)
-                    good = np.flatnonzero((scores > 0) & (scores >= best[q, -1]))
-                    if len(good):
-                        joined, owner = np.concatenate((best[q], scores[good])), np.concatenate((rows[q], ids[begin + good]))
-                        order = sorted(range(len(joined)), key=lambda i: (-joined[i], owner[i] is None, owner[i]))[:k]
-                        best[q], rows[q] = joined[order], owner[order]
-
-        for piece in W.pieces(batches, "text", 1 << 20):
-            ids = np.array(piece.column("id").to_pylist(), object)
+        best: list[list[tuple]] = [[] for _ in queries]
+        limit = limits.copy()
+        for piece in W.pieces(batches, "text", SHARD_BYTES):
+            ids = piece.column("id").to_pylist()
             doc, word, count, lengths = _terms(piece.column("text"))
             at = np.minimum(np.searchsorted(wanted, word), len(wanted) - 1)
             known = wanted[at] == word
             doc, at, count = doc[known], at[known], count[known]
-            weight = idf[at] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / mean))
-            rows_at_once = max(1, CELLS // (len(np.unique(at)) + 1) // BLOCK) * BLOCK
-            for low in range(0, len(ids), rows_at_once):
-                part = slice(*np.searchsorted(doc, (low, low + rows_at_once)))
-                visit(ids[low : low + rows_at_once], doc[part] - low, at[part], weight[part])
-        q, r = np.nonzero(best > 0)
-        yield pa.RecordBatch.from_arrays([pa.array(q, pa.int32()), pa.array(rows[q, r].tolist()), pa.array(best[q, r])], ["query", "id", "score"])
+            shard = Shard(doc, at, idf[at] * count * (K1 + 1) / (count + K1 * (1 - B + B * lengths[doc] / mean)), len(ids))
+            for q, terms in enumerate(queries):
+                docs, scores = shard.search(terms, limit[q])
+                if len(docs):
+                    best[q] = sorted(best[q] + [(-s, ids[d] is None, ids[d]) for d, s in zip(docs.tolist(), scores.tolist())], key=_order)[:k]
+                    if len(best[q]) == k:
+                        limit[q] = max(limit[q], -best[q][-1][0])
+        rows = [(q, key, -score) for q, own in enumerate(best) for score, _, key in own]
+        yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows]), pa.array([r[2] for r in rows], pa.float64())], ["query", "id", "score"])
 
     return run
 
 
+def _order(row: tuple) -> tuple:
+    """By score, then key; null keys last."""
+    return row[:2] if row[1] else row
+
+
 def top(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The ``k`` best documents of each query: query_id, rank (from 1), the key and the score."""
     keep, kind = sift.Tables(docs.sparkSession, "search"), docs.schema[key].dataType.simpleString()
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    asked = keep(queries.select(F.col(key).alias("query_id"), F.col(text).alias("text")).where("length(text) > 0"))
+    asked = keep(queries.select(F.col(key).alias("query_id"), F.col(text).alias("text")).where("length(text) > 0").distinct())
     size = asked.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     batches, out = max(1, -(-size // BATCH_BYTES)), None
     asked = asked.withColumn("batch", F.pmod(F.xxhash64("query_id"), F.lit(batches)))
@@ -128,11 +153,15 @@ def top(docs: DataFrame, queries: DataFrame, k: int = 10, key: str = "doc_id", t
         idf = np.log(1 + (n - seen + 0.5) / (seen + 0.5))
         terms = np.split(term, np.flatnonzero(np.diff(q)) + 1)
         names = own.column("query_id").take(pa.array(q[np.unique(q, return_index=True)[1]]))
-        found = docs.mapInArrow(_search(terms, wanted, idf, mean, k), f"query int, id {kind}, score double")
+        search = lambda some, limits: some.mapInArrow(_search(terms, limits, wanted, idf, mean, k), f"query int, id {kind}, score double")
+        place = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"))).alias("place")
+        limits = np.zeros(len(terms))
+        for row in search(docs.sample(SHARE, 1), limits).select("query", "score", place).where(F.col("place") == k).collect():
+            limits[row.query] = row.score
         named = docs.sparkSession.createDataFrame(pa.table({"query": pa.array(np.arange(len(terms)), pa.int32()), "query_id": names}))
-        found = keep(found.join(named, "query").select("query_id", "id", "score"))
+        found = keep(search(docs, limits).join(named, "query").select(F.lit(batch).alias("batch"), "query", "query_id", "id", "score"))
         out = found if out is None else out.union(found)
     if out is None:
         return docs.limit(0).select(F.col("id").alias("query_id"), F.lit(0).alias("rank"), F.col("id").alias(key), F.lit(0.0).alias("score"))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id")).alias("rank")
+    rank = F.row_number().over(Window.partitionBy("batch", "query").orderBy(F.desc("score"), "id")).alias("rank")
     return out.select("query_id", rank, F.col("id").alias(key), "score").where(F.col("rank") <= k)

@@ -1,8 +1,6 @@
 import math
-import tracemalloc
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from raterollup.llm import search
@@ -25,6 +23,7 @@ def brute(docs, queries, k):
 def test_against_every_document(spark, prose, rng, monkeypatch):
     monkeypatch.setattr(search, "BLOCK", 4)
     monkeypatch.setattr(search, "BATCH_BYTES", 2000)
+    monkeypatch.setattr(search, "SHARE", 0.3)
     rows = [(i, prose(rng.randint(0, 40), ("ka", "lo", "mi"))) for i in range(200)] + [(300, None), (301, ""), (302, "ka lo"), (303, "ka lo")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").selectExpr("*", "1 as score").repartition(3)
     got = search.top(docs, docs.where("doc_id % 10 = 0 or doc_id > 299"), 5).collect()
@@ -32,12 +31,24 @@ def test_against_every_document(spark, prose, rng, monkeypatch):
     assert search.top(docs, docs.limit(0)).count() == 0
 
 
-def test_many_short_texts_need_little_memory():
-    texts = pa.array([" ".join(f"w{i}x{j}" for j in range(10)) for i in range(3000)])
-    wanted = np.unique(search._terms(texts)[1])
-    run = search._search([np.searchsorted(wanted, search._terms(texts[2000:2001])[1])], wanted, np.ones(len(wanted)), 10.0, 1)
-    tracemalloc.start()
-    found = list(run(iter([pa.record_batch([pa.array(range(3000)), texts], ["id", "text"])])))[0]
-    peak = tracemalloc.get_traced_memory()[1]
-    tracemalloc.stop()
-    assert found.column("id").to_pylist() == [2000] and peak < 300 << 20
+def test_limits_and_pivots_lose_nothing(rng):
+    """A shard's search with any limit gives what scoring every document gives."""
+    doc, word = np.divmod(np.array(sorted(rng.sample(range(300 * 50), 3000))), 50)
+    score = np.array([rng.random() * (1 + 9 * (w % 7 == 0)) for w in word])
+    shard = search.Shard(doc, word * 2, score, 300)
+    for _ in range(50):
+        terms = np.array(sorted(rng.sample(range(101), rng.randint(1, 30))))
+        every = np.bincount(doc, score * np.isin(word * 2, terms), minlength=300)
+        for limit in (0, float(np.sort(every)[-5]), float(every.max()) + 1):
+            docs, scores = shard.search(terms, limit)
+            assert docs.tolist() == np.flatnonzero(every >= max(limit - 1e-9, 1e-12)).tolist() and np.allclose(scores, every[docs])
+
+
+def test_odd_tables(spark, prose):
+    long = prose(20_000)
+    rows, queries = [(1, "ka lo mi"), (2, "ka lo"), (2, "ka lo"), (3, long), (4, None)], [(9, "lo KA"), (8, long), (7, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    asked = spark.createDataFrame(queries + queries[:1], "doc_id long, text string")
+    found = search.top(docs, asked, 3)
+    assert sorted((r[0], r[1], r[2], pytest.approx(r[3], abs=1e-5)) for r in found.collect()) == brute(rows, queries, 3)
+    assert search.top(docs.limit(0), asked).count() == 0
