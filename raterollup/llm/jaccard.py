@@ -49,7 +49,8 @@ from raterollup.llm import words as W
 SKETCH_BITS = 20
 #: Regions of at most this many points are joined pair by pair, and tasks hold about this many shingles at a time.
 SMALL, HELD = 2048, 1 << 20
-CLASSES = 256
+#: Classes in a sketch, and bytes of a hash by which sets are compared.
+CLASSES, WIDTH = 256, 6
 
 
 def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
@@ -103,7 +104,7 @@ def _points(docs: DataFrame, n: int, percent: int, kind: str) -> DataFrame:
 
 
 def _sets(docs: DataFrame, members: DataFrame, n: int, kind: str) -> DataFrame:
-    """The whole shingle sets of the documents among ``members``, and of few others."""
+    """The whole shingle sets of the documents among ``members``, and of few others, as ``WIDTH`` bytes of each hash."""
     bits = sift.bitmap(members)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch | None:
@@ -111,16 +112,19 @@ def _sets(docs: DataFrame, members: DataFrame, n: int, kind: str) -> DataFrame:
         if not kept.num_rows:
             return None
         sets = shingle_sets(kept.column("text"), n)
-        return pa.RecordBatch.from_arrays([kept.column("id"), W.lists(np.concatenate(sets).view(np.int64), np.array([len(s) for s in sets]), pa.int64())], ["id", "shingles"])
+        short = [own.view(np.uint8).reshape(-1, 8)[:, :WIDTH].tobytes() for own in sets]
+        return pa.RecordBatch.from_arrays([kept.column("id"), pa.array(short, pa.binary())], ["id", "shingles"])
 
-    return W.map_texts(docs.withColumn("slot", sift.slot("id")), work, f"id {kind}, shingles array<long>")
+    return W.map_texts(docs.withColumn("slot", sift.slot("id")), work, f"id {kind}, shingles binary")
 
 
 def _overlaps(points: pa.Table) -> Callable[[int], np.ndarray]:
     """A function from the number of a point to the share of the union that each point's set has in common with its own."""
-    sets = points.column("shingles").combine_chunks()
-    sizes = np.diff(sets.offsets.to_numpy())
-    found = pa.chunked_array([sets.flatten()]).dictionary_encode().combine_chunks()
+    sets = points.column("shingles").to_pylist()
+    sizes = np.array([len(own) // WIDTH for own in sets])
+    every = np.zeros((int(sizes.sum()), 8), np.uint8)
+    every[:, :WIDTH] = np.frombuffer(b"".join(sets), np.uint8).reshape(-1, WIDTH)
+    found = pa.array(every.view(np.uint64).reshape(-1)).dictionary_encode()
     which, starts = found.indices.to_numpy(), np.cumsum(sizes) - sizes
 
     def shared(k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -248,7 +252,7 @@ def _compared(regions: DataFrame, sets: DataFrame, pivots: int, small: int, perc
     Small regions take every pivotal point for a pivot. Of the others a few are chosen, and
     stand in each part of their region.
     """
-    sized = regions.join(sets.select("id", F.size("shingles").alias("n")), "id")
+    sized = regions.join(sets.select("id", (F.octet_length("shingles") / WIDTH).alias("n")), "id")
     few = (F.col("points") <= small) & (F.col("parts") <= 4)
     parts = sized.groupBy("region").agg(F.ceil(F.sum("n") / HELD).cast("int").alias("parts"))
     placed = regions.join(parts, "region")
