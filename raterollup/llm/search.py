@@ -5,9 +5,9 @@ compare. Each task indexes its share of the documents, one shard of bounded size
 other: posting lists by word, with the highest score of every list and of every block of it.
 
 A query has a limit, the score of the k-th best document known. Going through its words from the
-lowest maximum up, the word where the sum passes the limit is the pivot: a document needs the pivot
-or a word after it. Of these candidates, those go whose block can't reach the limit either, and
-the rest is scored. A small share of the documents is searched first, so that all tasks start
+lowest maximum up, the word where the sum passes half the limit is the pivot: a document must get
+the other half from the pivot and the words after it, whose lists are shorter. Of the candidates
+that do, those go whose block can't reach the limit, and the rest is scored. A small share of the documents is searched first, so that all tasks start
 with a limit. The shards' results are merged by score; nothing is approximated.
 
 Queries are worked off in batches of bounded size, each against all documents.
@@ -74,9 +74,9 @@ class Shard:
         self.docs, self.word, self.score = docs, local, score
         self.first = np.searchsorted(doc, np.arange(docs + 1))
         order = np.argsort(local, kind="stable")
-        self.posting, self.start = doc[order], np.searchsorted(local[order], np.arange(len(self.words) + 1))
+        self.posting, self.given, self.start = doc[order], score[order], np.searchsorted(local[order], np.arange(len(self.words) + 1))
         new = np.flatnonzero(np.diff(self.posting // BLOCK + local[order] * (docs // BLOCK + 1), prepend=-1))
-        self.block, self.highest = self.posting[new] // BLOCK, np.maximum.reduceat(score[order], new) if len(new) else score[:0]
+        self.block, self.highest = self.posting[new] // BLOCK, np.maximum.reduceat(self.given, new) if len(new) else score[:0]
         self.block_start = np.searchsorted(new, self.start)
         self.most = np.maximum.reduceat(self.highest, self.block_start[:-1]) if len(new) else score[:0]
         self.asked = np.zeros(len(self.words), bool)
@@ -87,12 +87,16 @@ class Shard:
         at = at[at < len(self.words)]
         at = at[self.words[at] == terms[: len(at)]]
         at = at[np.argsort(self.most[at])]
-        pivot = int(np.searchsorted(np.cumsum(self.most[at]) + 1e-9, limit))
-        if pivot == len(at):
+        below = np.append(0, np.cumsum(self.most[at]))  # what the words before each can give together
+        if below[-1] + 1e-9 < limit:
             return at[:0], self.score[:0]
-        found = np.zeros(self.docs, bool)
-        found[self.posting[runs(self.start[at[pivot:]], np.diff(self.start)[at[pivot:]])]] = True
-        blocks = runs(self.block_start[at], np.diff(self.block_start)[at])
+        pivot = int(np.searchsorted(below, limit / 2, side="right")) - 1
+        postings = runs(self.start[at[pivot:]], self.start[at[pivot:] + 1] - self.start[at[pivot:]])
+        partly = np.bincount(self.posting[postings], self.given[postings], minlength=self.docs)
+        found = (partly > 0) & (partly + below[pivot] + 1e-9 >= limit)
+        if not found.any():
+            return at[:0], self.score[:0]
+        blocks = runs(self.block_start[at], self.block_start[at + 1] - self.block_start[at])
         bound = np.bincount(self.block[blocks], self.highest[blocks], minlength=self.docs // BLOCK + 1)
         found &= np.repeat(bound + 1e-9 >= limit, BLOCK)[: self.docs]
         docs = np.flatnonzero(found)
