@@ -141,6 +141,8 @@ def map_texts(df: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch | N
             out = work(piece)
             if out is not None and out.num_rows:
                 yield out
+        piece = out = None
+        pa.default_memory_pool().release_unused()  # workers wait for their next task, maybe beside others
 
     return df.mapInArrow(run, schema)
 
