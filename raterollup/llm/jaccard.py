@@ -39,6 +39,7 @@ from collections.abc import Callable
 import numpy as np
 import pyarrow as pa
 import pyspark.sql.functions as F
+import zstandard
 from pyspark.sql import DataFrame, Window
 
 from raterollup.llm import sift
@@ -66,23 +67,26 @@ def shingle_sets(texts: pa.Array, n: int) -> list[np.ndarray]:
     return out
 
 
-def _rarity(docs: DataFrame, n: int) -> np.ndarray:
-    """How many shingles fall on each counter, over all documents."""
+def _rarity(docs: DataFrame, n: int, keep: sift.Tables) -> np.ndarray:
+    """How many shingles fall on each counter, over all documents.
+
+    The tasks' counters are written before they are added up, so that no task needs two Python workers at once.
+    """
 
     def count(batches):
         total = np.zeros(1 << SKETCH_BITS, np.int64)
         for piece in W.pieces(batches, "text"):
             runs = W.shingles(W.hashes(W.split(piece.column("text"), W.SPACED_LOWER)), n)
             total += np.bincount((runs >> np.uint64(64 - SKETCH_BITS)).astype(np.int64), minlength=len(total))
-        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
+        yield pa.RecordBatch.from_arrays([pa.array([zstandard.compress(total.tobytes(), 1)], pa.binary())], ["counts"])
 
-    partial = docs.select("text").mapInArrow(count, "counts binary").rdd.map(lambda row: np.frombuffer(row.counts, np.int64))
-    return partial.treeReduce(np.add, depth=3) if partial.getNumPartitions() else np.zeros(1 << SKETCH_BITS, np.int64)
+    partial = keep(docs.select("text").mapInArrow(count, "counts binary")).rdd.map(lambda row: np.frombuffer(zstandard.decompress(row.counts), np.int64))
+    return np.zeros(1 << SKETCH_BITS, np.int64) + partial.treeAggregate(0, np.add, np.add, depth=3)
 
 
-def _points(docs: DataFrame, n: int, percent: int, kind: str) -> DataFrame:
+def _points(docs: DataFrame, n: int, percent: int, kind: str, keep: sift.Tables) -> DataFrame:
     """A row per document: size and digest of its set, and the pivots of the first regions it belongs to, rarest first."""
-    level = np.minimum(_rarity(docs, n), (1 << 19) - 1).astype(np.uint64) << np.uint64(44)
+    level = np.minimum(_rarity(docs, n, keep), (1 << 19) - 1).astype(np.uint64) << np.uint64(44)
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(batch.column("text"), n)
@@ -187,7 +191,7 @@ def near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80, small: int =
     """
     keep, kind = sift.Tables(docs.sparkSession, "near-duplicates"), docs.schema[key].dataType.simpleString()
     docs = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    points = keep(_points(docs, n, percent, kind))
+    points = keep(_points(docs, n, percent, kind, keep))
     distinct = points.where("digest is not null").groupBy("digest").agg(F.min("id").alias("id"), F.first("pivots").alias("pivots"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     spread = distinct.where("id is not null").select(F.posexplode("pivots").alias("rarer", "region"), "id", "n")
     spread = spread.select("region", "id", "n", (100 * (F.col("n") - F.col("rarer")) >= percent * (F.col("n") + F.col("rarer"))).alias("early"))
