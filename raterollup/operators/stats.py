@@ -172,6 +172,7 @@ def false_discovery_rates(df: DataFrame, p: str, name: str) -> DataFrame:
     parts = parts.select("_part", F.coalesce(F.sum("_own").over(smaller), F.lit(0)).alias("_before"), F.sum("_own").over(Window.partitionBy()).alias("_all"))
     ranked = values.join(F.broadcast(parts), "_part").withColumn("_rate", F.col("_all") * F.col("_p") / (F.col("_before") + F.sum("_n").over(own)))
     after = ranked.groupBy("_part").agg(F.min("_rate").alias("_least")).select("_part", F.min("_least").over(larger).alias("_after"))
-    here = F.min("_rate").over(own.rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    falling = Window.partitionBy("_part").orderBy(F.desc("_p")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    here = F.min("_rate").over(falling)  # a frame that ends at the last row would be read anew for every row
     rates = ranked.withColumn("_here", here).join(F.broadcast(after), "_part").select("_p", F.least("_here", "_after", F.lit(1.0)).alias(name))
     return df.join(rates, F.col(p) == F.col("_p")).drop("_p")

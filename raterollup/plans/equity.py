@@ -12,6 +12,7 @@ from pyspark.sql.types import DoubleType
 from raterollup.functions.cleaning import recode_sentinel
 from raterollup.functions.ratios import count_if, ratio, ratio_sql, sum0
 from raterollup.operators.stats import false_discovery_rates
+from raterollup.operators.storage import run_folder, write_parquet
 from raterollup.plans import school
 from raterollup.plans.levels import DISTRICT, STATE
 from raterollup.plans.schools import RATE_SOURCES
@@ -103,7 +104,9 @@ def district_disparity_test(spark: SparkSession, data_dir: str) -> DataFrame:
     tested = sums.where(f"enrollment > 0 and enrollment < all_pupils and all_referrals >= 1 and referrals between 0 and all_referrals and {whole}")
     share = F.col("enrollment") / F.col("all_pupils")
     rows = tested.select(DISTRICT, "group_name", "referrals", F.col("all_referrals").alias("total_referrals"), share.alias("enrollment_share"), (F.col("all_referrals") * share).alias("expected_referrals"))
-    return false_discovery_rates(rows.withColumn("p_value", _tail("referrals", "total_referrals", "enrollment_share")), "p_value", "q_value")
+    rows = rows.withColumn("p_value", _tail("referrals", "total_referrals", "enrollment_share"))
+    rows = write_parquet(rows, f"{run_folder(spark, 'district_disparity_test')}/tested")  # read twice, but merged from all schools once
+    return false_discovery_rates(rows, "p_value", "q_value")
 
 
 def referral_concentration(spark: SparkSession, data_dir: str, share: float = 0.5) -> DataFrame:

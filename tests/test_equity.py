@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -86,6 +87,14 @@ def test_false_discovery_rates_against_a_plain_list(spark):
     assert all(math.isclose(found[i], min(rate(x) for x in values if x >= p)) for i, p in enumerate(values))
 
 
+def test_false_discovery_rates_of_many_values(spark):
+    """The work grows with the number of different p-values, not with its square."""
+    n, began = 150_000, time.monotonic()
+    rows = spark.range(n).selectExpr("id", f"pow((id + 1) / {n}, 2) AS p").coalesce(1)
+    least = false_discovery_rates(rows, "p", "q").selectExpr("count(*) AS n", f"max(abs(q - (id + 1) / {n})) AS off").first()
+    assert least.n == n and least.off < 1e-9 and time.monotonic() - began < 60
+
+
 @pytest.mark.parametrize("cell", [7, 1000])
 def test_neighbours_against_all_pairs(spark, monkeypatch, cell):
     monkeypatch.setattr(nearest, "CELL", cell)
