@@ -54,11 +54,14 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
 
     Files are read in blocks by many tasks. Whether a line break is inside a field depends on
     all quotes before it, so these are counted per block first, and the blocks' counts added up.
-    Only records of several lines are shuffled, to put their lines together.
+    Only records of several lines are shuffled, to put their lines together. If every line has
+    its quotes in pairs, each is a record and nothing has to be counted.
     """
     text = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")
     )
+    if text.where("""(length(line) - length(replace(line, '"', ''))) % 2 = 1""").isEmpty():
+        return text.select("path", "at", F.regexp_replace("line", "\r$", "").alias("record"))
     lines = text.mapInArrow(_quoted, _LINE)
     # A block's last line knows what all of them have: its quotes, and its last even and odd line.
     last = F.max_by(F.struct((F.col("before") + F.col("quotes")).alias("quotes"), "even", "odd"), "at").alias("last")
@@ -66,7 +69,7 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     blocks = lines.groupBy("path", "block").agg(last).select("path", "block", "last.*").withColumn("ahead", F.coalesce(F.sum("quotes").over(earlier), F.lit(0)))
     first = F.when(F.col("ahead") % 2 == 0, F.col("even")).otherwise(F.col("odd"))  # the last line that begins a record
     blocks = blocks.select("path", "block", "ahead", F.last(F.when(first >= 0, first), ignorenulls=True).over(earlier).alias("open"))
-    placed = lines.join(cut_lineage(blocks), ["path", "block"]).withColumn("begins", (F.col("before") + F.col("ahead")) % 2 == 0)
+    placed = lines.join(F.broadcast(cut_lineage(blocks)), ["path", "block"]).withColumn("begins", (F.col("before") + F.col("ahead")) % 2 == 0)
     own = F.when(F.col("ahead") % 2 == 0, F.col("even")).otherwise(F.col("odd"))
     single = placed.where("begins and quotes % 2 = 0").select("path", "at", F.col("line").alias("record"))
     several = placed.where("not begins or quotes % 2 = 1").groupBy("path", F.when(own >= 0, own).otherwise(F.col("open")).alias("first"))
@@ -82,7 +85,7 @@ def survey_csv(spark: SparkSession, path: str) -> DataFrame:
     names = spark.read.csv(path, header=True, multiLine=True, escape='"').columns
     records = csv_records(spark, path).where("record != ''")
     headers = cut_lineage(records.groupBy("path").agg(F.min("at").alias("at")))
-    rows = records.join(headers, ["path", "at"], "left_anti")
+    rows = records.join(F.broadcast(headers), ["path", "at"], "left_anti")
     fields = F.from_csv("record", ", ".join(f"c{k} string" for k in range(len(names))), {"escape": '"'}).alias("f")
     values = {c: f"nullif(nullif(f.c{k}, ''), 'NA')" for k, c in enumerate(names)}
     return rows.select(fields).selectExpr(*[f"{v if is_text(c) else f'try_cast({v} AS DOUBLE)'} AS {quote(c)}" for c, v in values.items()])

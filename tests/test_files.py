@@ -35,6 +35,15 @@ def test_csv_is_read_in_blocks_whatever_stands_in_quotes(spark, scratch):
         spark.conf.set("spark.sql.files.maxPartitionBytes", before)
 
 
+def test_lines_of_csv_files_are_not_shuffled(spark, scratch):
+    """Blocks and headers are few, so they go to the lines, whether or not a field holds a line break."""
+    for name, field in (("plain.csv", '"A ""B"", C"'), ("broken.csv", '"A\nB"')):
+        Path(scratch, name).write_text("COMBOKEY,SCH_NAME\n" + "".join(f"{k:012d},{field}\n" for k in range(50)), encoding="utf-8")
+        found = files.survey_csv(spark, f"{scratch}/{name}")
+        assert found.count() == 50 and found.select("SCH_NAME").distinct().count() == 1
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_lines_are_numbered_across_blocks(spark, scratch):
     texts = {"long + one.csv": [f"line {i}" * (i % 7) for i in range(5000)], "b.csv": ['="01",†,"x ""y"""', "", "  last"]}
     Path(scratch, "in").mkdir()
