@@ -31,11 +31,8 @@ def no_nan(c: Column) -> Column:
 
 
 def ratio(a: Column, b: Column) -> Column:
-    a, b = no_nan(a), no_nan(b)
-    return (
-        F.when(b == 0, F.when(a > 0, F.lit(INF)).when(a < 0, F.lit(-INF)))
-        .otherwise(no_nan(F.try_divide(a, b)))
-    )
+    a, b = a.cast("double"), b.cast("double")
+    return no_nan(F.when(b == 0, a * F.lit(INF)).otherwise(F.try_divide(a, b)))  # 0 * Infinity is NaN
 
 
 def per_thousand(a: Column, b: Column) -> Column:
@@ -76,16 +73,9 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def no_nan_sql(x: str) -> str:
-    return f"nanvl(CAST({x} AS DOUBLE), {NULL_DOUBLE_SQL})"
-
-
 def ratio_sql(a: str, b: str) -> str:
-    a, b = no_nan_sql(a), no_nan_sql(b)
-    return (
-        f"(CASE WHEN {b} = 0 THEN (CASE WHEN {a} > 0 THEN {INF_SQL} WHEN {a} < 0 THEN -{INF_SQL} END) "
-        f"ELSE nanvl(try_divide({a}, {b}), {NULL_DOUBLE_SQL}) END)"
-    )
+    a, b = f"CAST({a} AS DOUBLE)", f"CAST({b} AS DOUBLE)"
+    return f"nanvl(CASE WHEN {b} = 0 THEN {a} * {INF_SQL} ELSE try_divide({a}, {b}) END, {NULL_DOUBLE_SQL})"
 
 
 def per_thousand_sql(a: str, b: str) -> str:
@@ -94,7 +84,7 @@ def per_thousand_sql(a: str, b: str) -> str:
 
 def relative_gap_sql(x: str, base: str) -> str:
     """Relative disparity ``(x - base) / base`` under the ratio contract."""
-    return ratio_sql(f"({no_nan_sql(x)} - {no_nan_sql(base)})", base)
+    return ratio_sql(f"(CAST({x} AS DOUBLE) - CAST({base} AS DOUBLE))", base)
 
 
 def sum0_sql(x: str) -> str:

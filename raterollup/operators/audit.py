@@ -39,32 +39,25 @@ def key_audit(df: DataFrame, key: str, bad_row: Column, label: str) -> DataFrame
 
 
 def code_audit(df: DataFrame, columns: list[str], label: str) -> DataFrame:
-    """Per column: rows, NULLs, reserved codes, other negatives, -9 cells (one scan, then melted).
+    """Per column: rows, NULLs, reserved codes, other negatives, -9 cells.
 
-    All counts are one global aggregate (each task sends one partial row to the
-    final aggregate), written as SQL text so a table of hundreds of columns is
-    planned in two JVM calls rather than thousands.
+    Each row is unfolded into its cells, which are counted by column. So the generated code
+    is short enough to be compiled whatever the number of columns, and every task
+    sends a row per column to the shuffle. A table without rows has counts of 0.
     """
     codes = ", ".join(f"{c}D" for c in SENTINEL_CODES)
-    aggs = ["count(1) AS _rows"]
-    for i, c in enumerate(columns):
-        v = quote(c)
-        aggs += [
-            f"count_if({v} IS NULL) AS _null_{i}",
-            f"count_if({v} IN ({codes})) AS _sent_{i}",
-            f"count_if({v} < 0 AND NOT {v} IN ({codes})) AS _neg_{i}",
-            f"count_if({v} = -9.0D) AS _m9_{i}",
-        ]
-    wide = df.selectExpr(*aggs)
-    cells = ", ".join(
-        f"named_struct('column_name', {sql_text(c)}, 'n_null', CAST(_null_{i} AS BIGINT), "
-        f"'n_sentinel', CAST(_sent_{i} AS BIGINT), 'n_other_negative', CAST(_neg_{i} AS BIGINT), "
-        f"'n_minus9', CAST(_m9_{i} AS BIGINT))"
-        for i, c in enumerate(columns)
+    cells = df.selectExpr(f"posexplode(array({', '.join(map(quote, columns))})) AS (_at, _v)")
+    counts = cells.groupBy("_at").agg(
+        F.count("*").alias("n_rows"),
+        F.expr("count_if(_v IS NULL) AS n_null"),
+        F.expr(f"count_if(_v < 0 AND _v IN ({codes})) AS n_sentinel"),
+        F.expr(f"count_if(_v < 0 AND NOT _v IN ({codes})) AS n_other_negative"),
+        F.expr("count_if(_v = -9.0D) AS n_minus9"),
     )
-    melted = wide.selectExpr("CAST(_rows AS BIGINT) AS n_rows", f"inline(array({cells}))")
-    return melted.selectExpr(
-        f"{sql_text(label)} AS table_name", "column_name", "n_rows", "n_null", "n_sentinel", "n_other_negative", "n_minus9"
+    names = df.sparkSession.range(1).selectExpr(f"posexplode(array({', '.join(map(sql_text, columns))})) AS (_at, column_name)")
+    found = ("n_rows", "n_null", "n_sentinel", "n_other_negative", "n_minus9")
+    return names.join(F.broadcast(counts), "_at", "left").select(
+        F.lit(label).alias("table_name"), "column_name", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in found]
     )
 
 

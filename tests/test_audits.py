@@ -77,3 +77,11 @@ def test_key_audit_matches_brute_force(spark):
         "bad_keys": sum(1 for k in keys if k is not None and k[0] not in "123"),
     }
     assert got == want
+
+
+def test_reserved_codes_are_counted_by_column(spark):
+    nan = float("nan")
+    df = spark.createDataFrame([(-9.0, None), (-3.0, -1.0), (nan, -9.0), (4.0, -0.0)], "a double, `it's b` double")
+    want = [("t", "a", 4, 0, 2, 0, 1), ("t", "it's b", 4, 1, 1, 1, 1)]
+    assert sorted(map(tuple, code_audit(df, df.columns, "t").collect())) == want
+    assert sorted(map(tuple, code_audit(df.where("a > 1e9 AND a < 0"), df.columns, "t").collect())) == [("t", "a", 0, 0, 0, 0, 0), ("t", "it's b", 0, 0, 0, 0, 0)]

@@ -4,7 +4,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from raterollup.functions.ratios import null_if_pos_inf, per_thousand, ratio, relative_gap_sql, sum0
+from raterollup.functions.ratios import null_if_pos_inf, per_thousand, ratio, ratio_sql, relative_gap_sql, sum0
 
 INF = float("inf")
 
@@ -52,3 +52,20 @@ def test_sum0_and_pos_inf(spark):
     df = spark.createDataFrame([(INF,), (-INF,), (1.0,)], "x double")
     got = [r["v"] for r in df.select(null_if_pos_inf(F.col("x")).alias("v")).collect()]
     assert got == [None, -INF, 1.0]
+
+
+def test_sql_text_stays_short_and_agrees(spark):
+    # Ratios of ratios repeat their operands' whole text, so each may stand there only twice.
+    assert ratio_sql("left_side", "right_side").count("left_side") == ratio_sql("left_side", "right_side").count("right_side") == 2
+    values = [None, float("nan"), -INF, -2.0, -0.0, 0.0, 3.0, INF]
+    df = spark.createDataFrame([(a, b) for a in values for b in values], "a double, b double")
+
+    def want(a, b):
+        if a is None or b is None or math.isnan(a) or math.isnan(b):
+            return None
+        if b == 0:
+            return None if a == 0 else math.copysign(INF, a)
+        return None if math.isinf(a) and math.isinf(b) else a / b
+
+    for row in df.select("a", "b", ratio(F.col("a"), F.col("b")).alias("one"), F.expr(ratio_sql("a", "b")).alias("two")).collect():
+        assert row.one == row.two == want(row.a, row.b), row
