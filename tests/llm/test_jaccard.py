@@ -50,13 +50,12 @@ def test_repeated_rows_and_empty_table(spark):
 
 
 def test_counters_add_up_without_more_workers(spark, prose, monkeypatch):
-    rows = [(prose(30),) for _ in range(200)]
-    docs = spark.createDataFrame(rows, "text string")
+    tasks = jaccard.ADDED**2 + 1
+    docs = spark.range(0, 200, 1, tasks).selectExpr(f"'{prose(30)}' AS text")
 
     def unwanted(self):
         raise AssertionError("functions on an RDD start Python workers beside those of the DataFrame")
 
     monkeypatch.setattr(type(docs), "rdd", property(unwanted))
-    tasks = jaccard.ADDED**2 + 1
-    counts = jaccard._rarity(docs.repartition(tasks), 5, sift.Tables(spark, "test"))
+    counts = jaccard._rarity(docs, 5, sift.Tables(spark, "test"))
     assert counts.sum() == 200 * 30 - tasks * 4  # a task's last four words begin no shingle
