@@ -56,7 +56,7 @@ class Aligned(NamedTuple):
     counts: dict[str, np.ndarray]  # of each part
     part: np.ndarray  # of each link
     pair: np.ndarray  # of each link, the first token's id times 2^32 and the second's
-    groups: np.ndarray  # of each part, as text
+    tokens: tuple  # by each tokenizer: the ids, and whether a group ends there
 
     def per_text(self, values: np.ndarray) -> np.ndarray:
         """Values of the parts, summed for each text."""
@@ -94,14 +94,30 @@ def aligned(texts: pa.Array, one: str, two: str) -> Aligned:
     low = np.searchsorted(end_b, end_a - words[0].size[a], side="right")
     links = np.searchsorted(end_b - words[1].size[b], end_a) - low
     last_a, last_b = _among(end_a, end_b), _among(end_b, end_a)
-    shown = [f"{i}|" if last else f"{i}," for i, last in zip(a.tolist(), last_a.tolist())] + [f"{i};" if last else f"{i}," for i, last in zip(b.tolist(), last_b.tolist())]
-    group = np.concatenate([2 * (np.cumsum(last_a) - last_a), 2 * (np.cumsum(last_b) - last_b) + 1])
-    order, ends = np.argsort(group, kind="stable"), np.cumsum(np.bincount(in_a, minlength=n) + np.bincount(in_b, minlength=n)).tolist()
-    shown = np.array(shown, object)[order].tolist()
-    groups = np.array(["".join(shown[i:j]) for i, j in zip([0, *ends], ends)], object)
     part = np.repeat(in_a, links)
     counts = {name: np.bincount(x, minlength=n) for name, x in zip(_COUNTS, (in_a, in_b, in_a[last_a], part))}
-    return Aligned(found, whole, counts, part, np.repeat(a, links) << 32 | b[P.runs(low, links)], groups)
+    return Aligned(found, whole, counts, part, np.repeat(a, links) << 32 | b[P.runs(low, links)], ((a, last_a), (b, last_b)))
+
+
+@lru_cache(maxsize=1)
+def _shown(one: str, two: str) -> tuple[np.ndarray, np.ndarray]:
+    """Every id of both tokenizers as text, with the mark inside a group and with that at its end, and the lengths of these."""
+    sizes = len(P.byte_level(one).size), len(_pieces(two)[1].size)
+    names = [f"{i}{mark}" for size, marks in zip(sizes, (",|", ",;")) for i in range(size) for mark in marks]
+    return np.array(names, object), np.array([len(name) for name in names])
+
+
+def grouped(found: Aligned, one: str, two: str) -> np.ndarray:
+    """The groups of each part, as text."""
+    (a, last_a), (b, last_b) = found.tokens
+    names, sizes = _shown(one, two)
+    before_a, before_b = (np.append(0, np.flatnonzero(last) + 1) for last in (last_a, last_b))  # tokens before each group
+    order = np.empty(len(a) + len(b), np.int64)
+    order[np.arange(len(a)) + before_b[np.cumsum(last_a) - last_a]] = 2 * a + last_a
+    order[np.arange(len(b)) + before_a[np.cumsum(last_b) - last_b + 1]] = 2 * (len(P.byte_level(one).size) + b) + last_b
+    text = "".join(names[order].tolist())
+    ends = np.append(0, np.cumsum(sizes[order]))[np.cumsum(found.counts["n_a"] + found.counts["n_b"])].tolist()
+    return np.array([text[i:j] for i, j in zip([0, *ends], ends)], object)
 
 
 def _distinct(values: np.ndarray) -> np.ndarray:
@@ -114,8 +130,8 @@ def linked(found: Aligned) -> tuple[np.ndarray, np.ndarray]:
     pairs = _distinct(found.pair)
     local = np.searchsorted(pairs, found.pair)
     doc = np.repeat(np.arange(len(found.whole)), np.diff(found.parts.first))
-    held = _distinct((doc * len(found.groups) + found.parts.which)[found.whole[doc]])
-    doc, part = np.divmod(held, max(1, len(found.groups)))
+    held = _distinct((doc * len(found.parts.keys) + found.parts.which)[found.whole[doc]])
+    doc, part = np.divmod(held, max(1, len(found.parts.keys)))
     links = found.counts["n_links"]
     both = np.repeat(doc * len(pairs), links[part]) + local[P.runs((np.cumsum(links) - links)[part], links[part])]
     counts = np.bincount(_distinct(both) % max(1, len(pairs)), minlength=len(pairs))
@@ -181,9 +197,9 @@ def align(docs: DataFrame, one: str, two: str, key: str = "doc_id", text: str =
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             found = aligned(batch.column("text"), one, two)
             count, best = counted.of(found.pair)
-            sums = [found.per_text(x) for x in (*found.counts.values(), *(np.bincount(found.part, x, minlength=len(found.groups)).astype(np.int64) for x in (best, count)))]
-            bounds = found.parts.first.tolist()
-            shown = ("".join(found.groups[found.parts.which[i:j]])[:-1].encode() if ok else None for i, j, ok in zip(bounds, bounds[1:], found.whole))
+            sums = [found.per_text(x) for x in (*found.counts.values(), *(np.bincount(found.part, x, minlength=len(found.parts.keys)).astype(np.int64) for x in (best, count)))]
+            bounds, groups = found.parts.first.tolist(), grouped(found, one, two)
+            shown = ("".join(groups[found.parts.which[i:j]])[:-1].encode() if ok else None for i, j, ok in zip(bounds, bounds[1:], found.whole))
             digests = pa.array(["" if x is None else hashlib.sha256(x).hexdigest() for x in shown], pa.string())
             own = [c for c in batch.schema.names if c != "text"]
             return pa.RecordBatch.from_arrays([*map(batch.column, own), *map(pa.array, sums), digests], [*own, *_COUNTS, "n_best", "count_sum", "groups"])

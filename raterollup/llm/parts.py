@@ -7,8 +7,10 @@ Each worker remembers the tokens of up to ``REMEMBERED`` parts as flat arrays of
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable
 from functools import lru_cache
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -79,7 +81,7 @@ def split(texts: pa.Array, space: bool = True) -> Parts:
 def flat(lists: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
     """All numbers one after the other, and the length of each list."""
     lengths = np.fromiter(map(len, lists), np.int64, len(lists))
-    return np.fromiter((i for own in lists for i in own), np.int64, int(lengths.sum())), lengths
+    return np.fromiter(chain.from_iterable(lists), np.int64, int(lengths.sum())), lengths
 
 
 def runs(start: np.ndarray, length: np.ndarray) -> np.ndarray:
@@ -92,8 +94,10 @@ def runs(start: np.ndarray, length: np.ndarray) -> np.ndarray:
 def tokenizer(path: str, control: tuple[str, ...] | None = None):
     """The tokenizer of a file, whose own control strings and those given are tokens of their own.
 
-    With None they are plain text.
+    With None they are plain text. A task has one core, so unless the environment says otherwise, the
+    library starts no threads, which would also keep memory each.
     """
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     from tokenizers import Tokenizer
 
     out = Tokenizer.from_file(path)
@@ -111,7 +115,8 @@ class Memory:
 
     def tokens(self, found: Parts) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all different parts, one after the other, and how many each has."""
-        at = np.searchsorted(self.keys, found.keys)
+        order, at = np.argsort(found.keys), np.empty(len(found.keys), np.int64)
+        at[order] = np.searchsorted(self.keys, found.keys[order])  # several times faster in order
         known = np.zeros(len(at), bool)
         inside = at < len(self.keys)
         known[inside] = self.keys[at[inside]] == found.keys[inside]

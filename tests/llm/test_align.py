@@ -61,6 +61,16 @@ def test_a_long_text_without_spaces_and_an_empty_table(spark, files):
     assert align.align(docs.limit(0), *files).collect() == []
 
 
+def test_counting_pairs_writes_no_groups(files, monkeypatch):
+    calls, shown = [], align._shown
+    monkeypatch.setattr(align, "_shown", lambda *names: calls.append(names) or shown(*names))
+    found = align.aligned(pa.array(["same text"]), *files)
+    pairs, docs = align.linked(found)
+    assert len(pairs) == found.counts["n_links"].sum() and set(docs) == {1} and not calls
+    text = "".join(align.grouped(found, *files))
+    assert calls and text.count(";") == text.count("|") == found.counts["n_groups"].sum()
+
+
 def test_parts_join_to_the_text(prose):
     texts = [*ODD, prose(100)]
     found = parts.split(pa.array(texts))
