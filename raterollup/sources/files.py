@@ -49,20 +49,14 @@ def _quoted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, *map(pa.array, (counts, before, *marks))], ["path", "block", "at", "line", "quotes", "before", "even", "odd"])
 
 
-def csv_records(spark: SparkSession, path: str) -> DataFrame:
-    """The records of CSV files, a text each, though quoted fields hold line breaks: path, at, record.
+def _records_across_lines(lines: DataFrame) -> DataFrame:
+    """The records of lines some of which end inside a quoted field: path, at, record.
 
-    Files are read in blocks by many tasks. Whether a line break is inside a field depends on
-    all quotes before it, so these are counted per block first, and the blocks' counts added up.
-    Only records of several lines are shuffled, to put their lines together. If every line has
-    its quotes in pairs, each is a record and nothing has to be counted.
+    Whether a line break is inside a field depends on all quotes before it, so these are
+    counted per block first, and the blocks' counts added up. Only records of several lines
+    are shuffled, to put their lines together.
     """
-    text = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")
-    )
-    if text.where("""(length(line) - length(replace(line, '"', ''))) % 2 = 1""").isEmpty():
-        return text.select("path", "at", F.regexp_replace("line", "\r$", "").alias("record"))
-    lines = text.mapInArrow(_quoted, _LINE)
+    lines = lines.mapInArrow(_quoted, _LINE)
     # A block's last line knows what all of them have: its quotes, and its last even and odd line.
     last = F.max_by(F.struct((F.col("before") + F.col("quotes")).alias("quotes"), "even", "odd"), "at").alias("last")
     earlier = Window.partitionBy("path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
@@ -74,7 +68,26 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     single = placed.where("begins and quotes % 2 = 0").select("path", "at", F.col("line").alias("record"))
     several = placed.where("not begins or quotes % 2 = 1").groupBy("path", F.when(own >= 0, own).otherwise(F.col("open")).alias("first"))
     joined = several.agg(F.array_sort(F.collect_list(F.struct("block", "at", "line"))).alias("lines")).select("path", F.col("first").alias("at"), F.array_join("lines.line", "\n"))
-    return single.union(joined).withColumn("record", F.regexp_replace("record", "\r$", ""))
+    return single.union(joined)
+
+
+def csv_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records of CSV files, a text each, though quoted fields hold line breaks: path, at, record, header.
+
+    Files are read in blocks by many tasks. A file's header is its first record that isn't
+    empty. One pass over the lines finds the headers, and whether any line has a quote
+    without its pair. If none has, each line is a record and nothing has to be counted.
+    """
+    lines = spark.read.option("lineSep", "\n").text(path).select(
+        F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")
+    )
+    has_text = F.regexp_replace("line", "\r$", "") != ""
+    unpaired = F.expr("""bool_or((length(line) - length(replace(line, '"', ''))) % 2 = 1)""")
+    found = cut_lineage(lines.groupBy("path").agg(F.min(F.when(has_text, F.col("at"))).alias("at"), unpaired.alias("unpaired")))
+    one_line_each = found.where("unpaired").isEmpty()
+    records = lines.select("path", "at", F.col("line").alias("record")) if one_line_each else _records_across_lines(lines)
+    headers = F.broadcast(found.select("at", F.lit(True).alias("header")))
+    return records.join(headers, "at", "left").select("path", "at", F.regexp_replace("record", "\r$", "").alias("record"), F.col("header").isNotNull().alias("header"))
 
 
 def survey_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -83,9 +96,7 @@ def survey_csv(spark: SparkSession, path: str) -> DataFrame:
     Empty fields and NA are NULL. Large files are read by many tasks, see ``csv_records``.
     """
     names = spark.read.csv(path, header=True, multiLine=True, escape='"').columns
-    records = csv_records(spark, path).where("record != ''")
-    headers = cut_lineage(records.groupBy("path").agg(F.min("at").alias("at")))
-    rows = records.join(F.broadcast(headers), ["path", "at"], "left_anti")
+    rows = csv_records(spark, path).where("record != '' AND NOT header")
     fields = F.from_csv("record", ", ".join(f"c{k} string" for k in range(len(names))), {"escape": '"'}).alias("f")
     values = {c: f"nullif(nullif(f.c{k}, ''), 'NA')" for k, c in enumerate(names)}
     return rows.select(fields).selectExpr(*[f"{v if is_text(c) else f'try_cast({v} AS DOUBLE)'} AS {quote(c)}" for c, v in values.items()])

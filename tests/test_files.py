@@ -44,6 +44,37 @@ def test_lines_of_csv_files_are_not_shuffled(spark, scratch):
         assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_one_pass_finds_headers_and_unpaired_quotes(spark, scratch):
+    """Before the rows themselves are read, each block of a file is read once."""
+    Path(scratch, "t.csv").write_text("COMBOKEY,SCH_NAME\n" + "".join(f"{k:012d},School {k}\n" for k in range(4000)), encoding="utf-8")
+    before, context = spark.conf.get("spark.sql.files.maxPartitionBytes"), spark.sparkContext
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    context.setJobGroup(scratch, "reading a CSV file")
+    try:
+        blocks = spark.read.text(f"{scratch}/t.csv").rdd.getNumPartitions()
+        found = files.survey_csv(spark, f"{scratch}/t.csv")
+        tracker = context.statusTracker()
+        stages = {s for job in tracker.getJobIdsForGroup(scratch) for s in tracker.getJobInfo(job).stageIds}
+        tasks = sum(s.numCompletedTasks for s in map(tracker.getStageInfo, stages) if s)
+        assert blocks > 40 and blocks <= tasks < 1.5 * blocks
+        assert found.count() == 4000
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_empty_lines_and_files_have_no_rows(spark, scratch):
+    # Made-up files: empty lines before the header and among the rows, a repeated header, a line of blanks, no line at all.
+    texts = {"a.csv": "\n\nCOMBOKEY,SCH_NAME\n1,x\r\n\r\n\n1,x\nCOMBOKEY,SCH_NAME\n", "b.csv": "COMBOKEY,SCH_NAME\n  \n2", "c.csv": "\n\n", "d.csv": ""}
+    rows = [("1", "x"), ("1", "x"), ("COMBOKEY", "SCH_NAME"), ("  ", None), ("2", None)]
+    for name, more, added in (("plain", "", []), ("broken", '\n3,"y\n\nz"\n', [("3", "y\n\nz")])):
+        Path(scratch, name).mkdir()
+        for file, text in texts.items():
+            Path(scratch, name, file).write_bytes((text + more * (file == "b.csv")).encode())
+        found = [tuple(r) for r in files.survey_csv(spark, f"{scratch}/{name}").collect()]
+        assert sorted(found, key=str) == sorted(rows + added, key=str)
+
+
 def test_lines_are_numbered_across_blocks(spark, scratch):
     texts = {"long + one.csv": [f"line {i}" * (i % 7) for i in range(5000)], "b.csv": ['="01",†,"x ""y"""', "", "  last"]}
     Path(scratch, "in").mkdir()
