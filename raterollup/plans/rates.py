@@ -33,8 +33,9 @@ def arrest_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     A school's own counts stay NULL where they are unknown; sums above skip them.
     """
     tables = Tables(spark, data_dir)
-    enrolled = school.enrollment_counts(tables).select(KEY, STATE, DISTRICT, "LEA_NAME", "ENROLLMENT_TOTAL", "ENROLLMENT_DISABLED")
+    enrolled = school.enrollment_counts(tables).select(KEY, STATE, DISTRICT, "ENROLLMENT_TOTAL", "ENROLLMENT_DISABLED")
     rows = merge_on_key({"enrollment": enrolled, "arrests": arrest_counts(tables)}, KEY, unique=frozenset({"enrollment"}))
+    rows = rows.withColumn("LEA_NAME", F.lit(None).cast("string"))  # the rates have no names, so none are read or shuffled
     sums = by_level(rows, [F.sum(c).alias(c) for c in ARREST_COUNTS], schools=True)
     counts = [f"CASE WHEN level = 'school' THEN {c} ELSE coalesce({c}, 0.0D) END AS {c}" for c in ARREST_COUNTS]
     rated = sums.selectExpr("level", STATE, DISTRICT, KEY, *counts).selectExpr(

@@ -36,6 +36,25 @@ def test_arrests_at_every_level(spark, folder):
     assert len(got) == 3 + 2 + 3 + 1
 
 
+def test_arrest_rates_read_no_district_names(spark, folder):
+    assert "LEA_NAME#" not in rates.arrest_rates(spark, folder)._jdf.queryExecution().executedPlan().toString()
+
+
+def test_arrests_of_odd_schools(spark, scratch):
+    """Rows without a key don't count; a district has the state of its smallest key, even if that is NULL."""
+    a, b, c = (identity(f"01000010000{k}", state, "0100001", "A") for k, state in ((1, "BETA"), (2, "ALPHA"), (3, "ALPHA")))
+    d, none = identity("020000100001", "GAMMA", "0200001", "D"), {**a, "COMBOKEY": None}
+    enrolled = [{**x, "TOT_ENR_M": 100} for x in (b, a, c, none, {**d, "LEA_STATE_NAME": None}, {**d, "COMBOKEY": "020000100002"})]
+    write_table(spark, scratch, "enrollment", enrolled, ENROLLMENT)
+    arrests = ["TOT_DISCWDIS_ARR_IDEA_M", "SCH_DISCWDIS_ARR_504_F"]
+    write_table(spark, scratch, "referrals_arrests", [{**x, "TOT_DISCWODIS_ARR_M": 1} for x in (a, a, none)], REFERRALS + arrests)
+    rows = rates.arrest_rates(spark, scratch).where("level != 'school'").collect()
+    got = {(r.level, r.LEA_STATE_NAME, r.LEAID): (r.ARRESTS_TOTAL, r.ENROLLMENT_TOTAL) for r in rows}
+    districts = {("district", "BETA", "0100001"): (1, 300), ("district", None, "0200001"): (0, 200)}
+    states = {("state", "ALPHA", None): (0, 200), ("state", "BETA", None): (1, 100), ("state", "GAMMA", None): (0, 100), ("state", None, None): (0, 100)}
+    assert len(rows) == len(got) and got == {("national", None, None): (1, 500)} | districts | states
+
+
 def test_grade_spans(spark, folder):
     rows = rates.school_rates_by_grade_span(spark, folder).where("group_name = 'TOTAL'").collect()
     got = {(r.lowest_grade, r.highest_grade): (r.n_schools, r.referrals, r.enrollment, r.per_thousand) for r in rows}
