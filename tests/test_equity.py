@@ -7,7 +7,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from fixtures import ENROLLMENT, REFERRALS, identity, write_table
+from fixtures import CODES, ENROLLMENT, REFERRALS, identity, mf, write_table
 from raterollup.operators import nearest
 from raterollup.operators.stats import false_discovery_rates
 from raterollup.plans import audits, districts, equity
@@ -68,6 +68,28 @@ def test_counts_by_race_against_totals(spark, folder, scratch):
     assert {(r["COMBOKEY"], r["total_column"]) for r in failing.collect()} == {("010000100002", "TOT_ENR_M"), ("030000300004", "TOT_DISCWODIS_REF_M")}
 
 
+def test_only_failing_schools_are_shuffled_to_write_them(spark, folder, scratch, monkeypatch):
+    written, write = [], audits.write_parquet
+    monkeypatch.setattr(audits, "write_parquet", lambda df, path: written.append(df) or write(df, path))
+    audits.survey_count_checks(spark, folder, scratch)
+    *scans, _ = written[0]._jdf.queryExecution().executedPlan().toString().split("FileScan")
+    assert len(scans) == 3 and all("Filter" in scan.rsplit("Exchange", 1)[1] for scan in scans)
+
+
+def test_count_checks_of_odd_rows(spark, scratch):
+    """Copies count once, also those that differ in a reserved code only; an unknown value spoils its own check alone."""
+    a, b = identity("010000100001", "ALPHA", "0100001", "A"), {**identity("010000100002", "ALPHA", "0100001", "B"), "COMBOKEY": None}
+    wrong = {"TOT_ENR_M": 5, "SCH_ENR_WH_M": 4}
+    rows = [{**a, **wrong, "TOT_ENR_F": -9}, {**a, **wrong, "TOT_ENR_F": -5}, {**b, **wrong, "TOT_ENR_F": None}, {**b, **wrong, "TOT_ENR_F": None}, {**a, "TOT_ENR_M": 5, "SCH_ENR_WH_M": -9}]
+    write_table(spark, scratch, "enrollment", rows, ENROLLMENT)
+    write_table(spark, scratch, "referrals_arrests", [], REFERRALS)
+    write_table(spark, scratch, "suspensions", [], [*mf("TOT_DISCWODIS_ISS_"), *[c for g in CODES for c in mf(f"SCH_DISCWODIS_ISS_{g}_")]])
+    found = {r.total_column: tuple(r)[2:] for r in audits.survey_count_checks(spark, scratch, f"{scratch}/out").collect() if r.table_name == "enrollment"}
+    assert found["TOT_ENR_M"] == (1, 2, 0, 2, 10, 8) and found["TOT_ENR_F"] == (2, 1, 0, 0, 0, 0)
+    failing = spark.read.parquet(f"{scratch}/out/survey_count_checks/*/schools").collect()
+    assert sorted(map(tuple, failing), key=str) == [("enrollment", "010000100001", "TOT_ENR_M", 5, 4), ("enrollment", None, "TOT_ENR_M", 5, 4)]
+
+
 def test_chance(spark, folder):
     for hits, draws, chance in [(1, 1, 0.5), (9, 12, 0.3), (3, 40, 0.2), (40, 40, 0.9), (700, 1000, 0.69), (650, 1000, 0.69)]:
         exact = math.fsum(math.comb(draws, i) * chance**i * (1 - chance) ** (draws - i) for i in range(hits, draws + 1))
